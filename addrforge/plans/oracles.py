@@ -4,7 +4,7 @@ the tests compare every job with its statement."""
 
 from __future__ import annotations
 
-from addrforge.plans import access_jobs
+from addrforge.plans import access_jobs, register_jobs
 
 ORACLES: dict[str, tuple] = {
     "pending_coordinate_keys": (access_jobs.pending_coordinate_keys, access_jobs.PENDING_COORDINATE_KEYS_SQL),
@@ -14,4 +14,11 @@ ORACLES: dict[str, tuple] = {
     "access_match_audit": (access_jobs.access_match_audit, access_jobs.ACCESS_MATCH_AUDIT_SQL),
     "town_code_any_match": (access_jobs.town_code_any_match, access_jobs.TOWN_CODE_ANY_MATCH_SQL),
     "attach_harvest_locations": (access_jobs.attach_harvest_locations, access_jobs.ATTACH_HARVEST_LOCATIONS_SQL),
+    "house_number_sentinels": (register_jobs.house_number_sentinels, register_jobs.HOUSE_NUMBER_SENTINELS_SQL),
+    "enrich_house_streets": (register_jobs.enrich_house_streets, register_jobs.ENRICH_HOUSE_STREETS_SQL),
+    "bilingual_street_labels": (register_jobs.bilingual_street_labels, register_jobs.BILINGUAL_STREET_LABELS_SQL),
+    "merge_language_editions": (register_jobs.merge_language_editions, register_jobs.MERGE_LANGUAGE_EDITIONS_SQL),
+    "latest_unit_versions": (register_jobs.latest_unit_versions, register_jobs.LATEST_UNIT_VERSIONS_SQL),
+    "register_sample_by_date": (register_jobs.register_sample_by_date, register_jobs.REGISTER_SAMPLE_BY_DATE_SQL),
+    "parse_point_text": (register_jobs.parse_point_text, register_jobs.PARSE_POINT_TEXT_SQL),
 }
