@@ -4,7 +4,7 @@ the tests compare every job with its statement."""
 
 from __future__ import annotations
 
-from addrforge.plans import access_jobs, register_jobs
+from addrforge.plans import access_jobs, feature_jobs, register_jobs
 
 ORACLES: dict[str, tuple] = {
     "pending_coordinate_keys": (access_jobs.pending_coordinate_keys, access_jobs.PENDING_COORDINATE_KEYS_SQL),
@@ -21,4 +21,9 @@ ORACLES: dict[str, tuple] = {
     "latest_unit_versions": (register_jobs.latest_unit_versions, register_jobs.LATEST_UNIT_VERSIONS_SQL),
     "register_sample_by_date": (register_jobs.register_sample_by_date, register_jobs.REGISTER_SAMPLE_BY_DATE_SQL),
     "parse_point_text": (register_jobs.parse_point_text, register_jobs.PARSE_POINT_TEXT_SQL),
+    "first_former_code": (feature_jobs.first_former_code, feature_jobs.FIRST_FORMER_CODE_SQL),
+    "split_former_codes": (feature_jobs.split_former_codes, feature_jobs.SPLIT_FORMER_CODES_SQL),
+    "dedupe_source_records": (feature_jobs.dedupe_source_records, feature_jobs.DEDUPE_SOURCE_RECORDS_SQL),
+    "distinct_field_values": (feature_jobs.distinct_field_values, feature_jobs.DISTINCT_FIELD_VALUES_SQL),
+    "harmonize_field_names": (feature_jobs.harmonize_field_names, feature_jobs.HARMONIZE_FIELD_NAMES_SQL),
 }
