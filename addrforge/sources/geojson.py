@@ -68,6 +68,7 @@ _DOC = T.StructType([
     T.StructField("features", T.ArrayType(T.StringType())),
 ])
 _FEATURE = T.StructType([
+    T.StructField("id", T.StringType()),
     T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
     T.StructField("geometry", T.StringType()),
 ])
@@ -80,7 +81,7 @@ _GEOMETRY = T.StructType([
 def read_geojson(spark: SparkSession, paths: str | Sequence[str], whole_files: bool = False) -> DataFrame:
     """Features from GeoJSON files, whether FeatureCollections or one Feature per line.
 
-    Returns ``props`` (property values as text), ``geom_type``, ``geometry_json`` and ``x``,
+    Returns the feature ``id`` (as text, null if absent), ``props`` (property values as text), ``geom_type``, ``geometry_json`` and ``x``,
     ``y`` for points (null for other kinds). Coordinates are kept as raw JSON first and typed
     per geometry kind, so points and polygons can share a file. Line-delimited files split
     across tasks; ``whole_files`` reads pretty-printed collections, one task per file."""
@@ -96,6 +97,7 @@ def read_geojson(spark: SparkSession, paths: str | Sequence[str], whole_files: b
     point = F.from_json(g["coordinates"], "array<double>")
     is_point = g["type"] == "Point"
     return features.select(
+        f["id"].alias("id"),
         f["properties"].alias("props"),
         g["type"].alias("geom_type"),
         f["geometry"].alias("geometry_json"),
