@@ -32,9 +32,13 @@ def _versions(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "unit_versions").dropDuplicates(["unit_id", "valid_from"])
 
 
-def _streets(spark, data_dir) -> DataFrame:
+def distinct_streets(streets: DataFrame) -> DataFrame:
     """Streets, one row per (municipality_code, street_code)."""
-    return read_table(spark, data_dir, "streets").dropDuplicates(["municipality_code", "street_code"])
+    return streets.dropDuplicates(["municipality_code", "street_code"])
+
+
+def _streets(spark, data_dir) -> DataFrame:
+    return distinct_streets(read_table(spark, data_dir, "streets"))
 
 
 def house_number(c: Column | str) -> Column:
@@ -65,6 +69,17 @@ def snapshot_addresses_of(versions: DataFrame, houses: DataFrame, streets: DataF
         "postcode", "place_name", "lon", "lat")
 
 
+def enrich_units(units: DataFrame, houses: DataFrame, streets: DataFrame) -> DataFrame:
+    """Unit rows with their house number (placeholders as null) and street name; a missing
+    house or street keeps the row with nulls. Works on streams too (stream-static joins)."""
+    house = houses.select("house_id", house_number("number_text").alias("number"),
+                          "municipality_code", "street_code")
+    street = streets.select("municipality_code", "street_code", F.col("name").alias("street"))
+    joined = join_small(units.select("unit_id", "house_id", "valid_from", "floor", "door"), house, "house_id", "left")
+    joined = join_small(joined, street, ["municipality_code", "street_code"], "left")
+    return joined.select("unit_id", "house_id", "valid_from", "floor", "door", "number", "street")
+
+
 def register_snapshot_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit register as flat addresses as of one instant, written as a table and returned
     as read back."""

@@ -71,6 +71,8 @@ def spread(df, min_partitions: int | None = None):
     Only applied when the scan yields fewer partitions than the default parallelism (a single
     unsplittable file, say); wide inputs, the normal case at scale, pass through unchanged and
     pay no shuffle."""
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
