@@ -350,3 +350,59 @@ def degrees_to_dms(value: Column, positive: str, negative: str) -> Column:
     s = (total_ms - d * 3600000 - m * 60000) / 1000.0
     q = F.when(value < 0, F.lit(negative)).otherwise(F.lit(positive))
     return F.when(value.isNotNull(), F.format_string("%d %d %.3f %s", d, m, s, q))
+
+
+# ---------------------------------------------------------------- rings to parts
+
+def ring_signed_area(ring: Column) -> Column:
+    """Planar signed area of a ring (shoelace): positive when counter-clockwise with y up."""
+    edges = ring_edges(ring)
+    return F.aggregate(edges, F.lit(0.0), lambda acc, e: acc + (e["ax"] * e["by"] - e["bx"] * e["ay"])) / 2
+
+
+def rings_to_geometry(rings: Column, srid: Column | int | None = None, shells_clockwise: bool = True) -> Column:
+    """Group a flat list of rings (as ESRI JSON and shapefiles store them) into polygon parts.
+
+    Rings wound the shell way (clockwise by default, or every ring when none is) are shells, in
+    their stored order; every other ring is a hole and goes under the smallest shell that
+    contains its first vertex. A hole inside no shell becomes a part of its own, so no vertex
+    is lost. One part gives a Polygon, several a MultiPolygon; vertices keep their order."""
+    tagged = F.transform(rings, lambda r, i: F.struct(i.alias("i"), r.alias("r"), ring_signed_area(r).alias("a")))
+    sign = -1.0 if shells_clockwise else 1.0
+
+    def is_shell(t: Column) -> Column:
+        return t["a"] * sign >= 0
+
+    has_shell = F.exists(tagged, is_shell)
+    shells = F.filter(tagged, lambda t: ~has_shell | is_shell(t))
+    holes = F.filter(tagged, lambda t: has_shell & ~is_shell(t))
+
+    def owner(h: Column) -> Column:
+        p = F.get(h["r"], 0)
+        none = F.struct(F.lit(-1).alias("i"), F.lit(float("inf")).alias("a"))
+
+        def pick(acc: Column, s: Column) -> Column:
+            edges = ring_edges(s["r"])
+            inside = _ring_on_boundary(p["x"], p["y"], edges) | _ring_inside(p["x"], p["y"], edges)
+            better = inside & (F.abs(s["a"]) < acc["a"])
+            return F.when(better, F.struct(s["i"].alias("i"), F.abs(s["a"]).alias("a"))).otherwise(acc)
+        return F.aggregate(shells, none, pick)["i"]
+
+    owned = F.transform(holes, lambda h: F.struct(owner(h).alias("o"), h["r"].alias("r")))
+    parts = F.concat(
+        F.transform(shells, lambda s: F.concat(
+            F.array(s["r"]), F.transform(F.filter(owned, lambda h: h["o"] == s["i"]), lambda h: h["r"]))),
+        F.transform(F.filter(owned, lambda h: h["o"] < 0), lambda h: F.array(h["r"])),
+    )
+    srid_col = srid.cast("int") if isinstance(srid, Column) else F.lit(srid).cast("int")
+    return F.when(rings.isNotNull() & (F.size(rings) > 0), F.struct(
+        F.when(F.size(parts) == 1, F.lit("Polygon")).otherwise(F.lit("MultiPolygon")).alias("type"),
+        srid_col.alias("srid"),
+        parts.alias("parts"),
+    )).cast(GEOMETRY_TYPE)
+
+
+def xy_rings(rings: Column) -> Column:
+    """``[[[x, y], ...], ...]`` coordinate arrays to rings of ``struct<x, y>``."""
+    return F.transform(rings, lambda r: F.transform(
+        r, lambda p: F.struct(F.get(p, 0).cast("double").alias("x"), F.get(p, 1).cast("double").alias("y"))))

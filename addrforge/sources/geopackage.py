@@ -1,0 +1,143 @@
+"""GeoPackage layers: SQLite files with a standard geometry encoding.
+
+Each package is read by one task straight from its bytes (SQLite can open a database image in
+memory), so no machine-local copy is made. A layer is chosen by name, or by its position in
+the package's contents table, and read across all packages under the given paths. Geometries
+are standard WKB behind a small GeoPackage header and become the package's nested geometry
+column."""
+
+from __future__ import annotations
+
+import sqlite3
+import struct
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from addrforge.functions.geometry import GEOMETRY_TYPE
+
+# bytes of the envelope that follows a GeoPackage geometry header, by envelope indicator
+ENVELOPE_BYTES = {0: 0, 1: 32, 2: 48, 3: 48, 4: 64}
+# WKB geometry type codes (2D) of the kinds read here
+WKB_POINT, WKB_LINESTRING, WKB_POLYGON, WKB_MULTIPOINT, WKB_MULTILINESTRING, WKB_MULTIPOLYGON = 1, 2, 3, 4, 5, 6
+_BATCH = 2000
+
+
+def _points(buf: bytes, pos: int, n: int, dims: int, endian: str) -> tuple[list[dict], int]:
+    arr = np.frombuffer(buf, f"{endian}f8", n * dims, pos).reshape(-1, dims)
+    return [{"x": float(p[0]), "y": float(p[1])} for p in arr], pos + 8 * n * dims
+
+
+def _wkb(buf: bytes, pos: int = 0) -> tuple[str, list, int]:
+    """(kind, parts, next position): parts are lists of rings, rings lists of {x, y}."""
+    endian = "<" if buf[pos] == 1 else ">"
+    code = struct.unpack(f"{endian}I", buf[pos + 1:pos + 5])[0]
+    pos += 5
+    flags, code = code & 0xE0000000, code & 0x1FFFFFFF
+    base, dims = code % 1000, 2
+    dims += {1: 1, 2: 1, 3: 2}.get(code // 1000, 0)  # ISO Z, M and ZM families
+    dims += bool(flags & 0x80000000) + bool(flags & 0x40000000)  # extended WKB Z and M flags
+    if flags & 0x20000000:
+        pos += 4  # extended WKB embedded SRID
+    if base == WKB_POINT:
+        pts, pos = _points(buf, pos, 1, dims, endian)
+        return "Point", [[pts]], pos
+    if base == WKB_LINESTRING:
+        n = struct.unpack(f"{endian}I", buf[pos:pos + 4])[0]
+        pts, pos = _points(buf, pos + 4, n, dims, endian)
+        return "LineString", [[pts]], pos
+    if base == WKB_POLYGON:
+        n_rings = struct.unpack(f"{endian}I", buf[pos:pos + 4])[0]
+        pos += 4
+        rings = []
+        for _ in range(n_rings):
+            n = struct.unpack(f"{endian}I", buf[pos:pos + 4])[0]
+            ring, pos = _points(buf, pos + 4, n, dims, endian)
+            rings.append(ring)
+        return "Polygon", [rings], pos
+    if base in (WKB_MULTIPOINT, WKB_MULTILINESTRING, WKB_MULTIPOLYGON):
+        n = struct.unpack(f"{endian}I", buf[pos:pos + 4])[0]
+        pos += 4
+        parts = []
+        for _ in range(n):
+            _, sub, pos = _wkb(buf, pos)
+            parts.extend(sub)
+        kind = {WKB_MULTIPOINT: "MultiPoint", WKB_MULTILINESTRING: "MultiLineString",
+                WKB_MULTIPOLYGON: "MultiPolygon"}[base]
+        return kind, parts, pos
+    raise ValueError(f"unsupported WKB geometry type {code}")
+
+
+def decode_gpkg_geometry(blob: bytes | None) -> tuple[str, int, list] | None:
+    """(kind, srs id, parts) of a GeoPackage geometry blob; None for null or empty ones."""
+    if blob is None or len(blob) < 8 or blob[:2] != b"GP":
+        return None
+    flags = blob[3]
+    endian = "<" if flags & 1 else ">"
+    srs_id = struct.unpack(f"{endian}i", blob[4:8])[0]
+    if flags & 0x10:
+        return None
+    start = 8 + ENVELOPE_BYTES.get((flags >> 1) & 7, 0)
+    kind, parts, _ = _wkb(bytes(blob), start)
+    return kind, srs_id, parts
+
+
+def _layer_table(con: sqlite3.Connection, layer: str | int) -> tuple[str, str | None]:
+    rows = con.execute("SELECT c.table_name, g.column_name FROM gpkg_contents c LEFT JOIN "
+                       "gpkg_geometry_columns g ON g.table_name = c.table_name ORDER BY c.rowid").fetchall()
+    if isinstance(layer, int):
+        return rows[layer] if layer < len(rows) else (None, None)
+    for name, geom in rows:
+        if name == layer:
+            return name, geom
+    return None, None
+
+
+def _reader(layer: str | int, schema: T.StructType):
+    names = [f.name for f in schema.fields]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                con = sqlite3.connect(":memory:")
+                con.deserialize(bytes(content))
+                table, geom_col = _layer_table(con, layer)
+                if table is None:
+                    con.close()
+                    continue
+                cols = ", ".join(f'"{n}"' for n in names)
+                geom_sql = f', "{geom_col}"' if geom_col else ", NULL"
+                rows = []
+                for rec in con.execute(f'SELECT {cols}{geom_sql} FROM "{table}"'):
+                    decoded = decode_gpkg_geometry(rec[-1])
+                    geometry = None
+                    if decoded is not None:
+                        kind, srs_id, parts = decoded
+                        geometry = {"type": kind, "srid": srs_id, "parts": parts}
+                    rows.append((*rec[:-1], path, table, geometry))
+                    if len(rows) >= _BATCH:
+                        yield pd.DataFrame(rows, columns=[*names, "file", "layer", "geometry"])
+                        rows = []
+                if rows:
+                    yield pd.DataFrame(rows, columns=[*names, "file", "layer", "geometry"])
+                con.close()
+    return run
+
+
+def read_geopackage(spark: SparkSession, paths: str | Sequence[str], layer: str | int,
+                    columns: T.StructType | str) -> DataFrame:
+    """Rows of one layer across every ``*.gpkg`` under ``paths``: the requested ``columns``
+    (typed by the given schema; SQL NULL stays null), the ``file`` and ``layer`` they came from
+    and the decoded ``geometry``."""
+    schema = columns if isinstance(columns, T.StructType) else T.StructType.fromDDL(columns)
+    out = T.StructType(list(schema.fields) + [
+        T.StructField("file", T.StringType()), T.StructField("layer", T.StringType()),
+        T.StructField("geometry", T.DataType.fromDDL(GEOMETRY_TYPE)),
+    ])
+    roots = [paths] if isinstance(paths, str) else list(paths)
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.gpkg")
+             .option("recursiveFileLookup", "true").load(roots).select("path", "content"))
+    return files.mapInPandas(_reader(layer, schema), out)

@@ -1,0 +1,164 @@
+"""Shapefiles: geometry from ``.shp``, attributes from ``.dbf`` and the CRS from ``.prj``.
+
+Each member file is decoded by one task (a shapefile part is at most 2 GB by its format), the
+three are joined on (file stem, record number) by Spark, and polygon rings are regrouped into
+parts by winding with the same column expressions as every other ring source. Python only
+unpacks the binary records; the rest is DataFrame work."""
+
+from __future__ import annotations
+
+import os
+import struct
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from addrforge.functions.geometry import GEOMETRY_TYPE, rings_to_geometry
+
+# shape type codes of the format, by geometry kind
+POINT_TYPES = (1, 11, 21)
+POLYLINE_TYPES = (3, 13, 23)
+POLYGON_TYPES = (5, 15, 25)
+# well-known names of WGS 84 in .prj text, mapped to its EPSG code
+WGS84_NAMES = ("GCS_WGS_1984", "WGS 84", "WGS_1984")
+
+_SHP_SCHEMA = T.StructType([
+    T.StructField("stem", T.StringType()), T.StructField("rec", T.IntegerType()),
+    T.StructField("shape_type", T.IntegerType()),
+    T.StructField("rings", T.ArrayType(T.ArrayType(T.StructType([
+        T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])))),
+])
+_DBF_SCHEMA = T.StructType([
+    T.StructField("stem", T.StringType()), T.StructField("rec", T.IntegerType()),
+    T.StructField("deleted", T.BooleanType()),
+    T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
+])
+_BATCH = 2000
+
+
+def _stem(path: str) -> str:
+    return os.path.splitext(path)[0]
+
+
+def decode_shp(content: bytes) -> Iterator[tuple[int, int, list]]:
+    """(record number, shape type, parts as lists of (x, y)) for every record of a .shp file."""
+    end = min(len(content), struct.unpack(">i", content[24:28])[0] * 2)
+    pos = 100
+    while pos + 8 <= end:
+        rec, words = struct.unpack(">ii", content[pos:pos + 8])
+        body = content[pos + 8:pos + 8 + words * 2]
+        pos += 8 + words * 2
+        shape_type = struct.unpack("<i", body[:4])[0] if len(body) >= 4 else 0
+        if shape_type in POINT_TYPES:
+            x, y = struct.unpack("<2d", body[4:20])
+            yield rec, shape_type, [[(x, y)]]
+        elif shape_type in POLYGON_TYPES + POLYLINE_TYPES:
+            n_parts, n_points = struct.unpack("<2i", body[36:44])
+            starts = list(np.frombuffer(body, "<i4", n_parts, 44)) + [n_points]
+            pts = np.frombuffer(body, "<f8", n_points * 2, 44 + 4 * n_parts).reshape(-1, 2)
+            yield rec, shape_type, [[(float(x), float(y)) for x, y in pts[starts[i]:starts[i + 1]]]
+                                    for i in range(n_parts)]
+        else:
+            yield rec, shape_type, None
+
+
+def decode_dbf(content: bytes, encoding: str) -> Iterator[tuple[int, bool, dict]]:
+    """(record number, deleted flag, {field: stripped text}) for every record of a .dbf file."""
+    n_records, header_len, record_len = struct.unpack("<IHH", content[4:12])
+    fields, pos = [], 32
+    while pos < header_len - 1 and content[pos] != 0x0D:
+        name = content[pos:pos + 11].split(b"\x00")[0].decode("ascii", "replace")
+        fields.append((name, content[pos + 16]))
+        pos += 32
+    for i in range(n_records):
+        start = header_len + i * record_len
+        raw = content[start:start + record_len]
+        if len(raw) < record_len:
+            break
+        values, off = {}, 1
+        for name, length in fields:
+            text = raw[off:off + length].decode(encoding, "replace").strip()
+            values[name] = text
+            off += length
+        yield i + 1, raw[:1] == b"*", values
+
+
+_EPSG_AUTHORITY = r'AUTHORITY\s*\[\s*"EPSG"\s*,\s*"?(\d+)"?\s*\]'
+
+
+def srid_from_prj(text) -> F.Column:
+    """The EPSG code a .prj text names: its last (outermost) EPSG authority, else 4326 when it
+    is an unprojected WGS 84 definition, else null."""
+    codes = F.regexp_extract_all(text, F.lit(_EPSG_AUTHORITY), 1)
+    wgs84 = F.lit(False)
+    for name in WGS84_NAMES:
+        wgs84 = wgs84 | F.contains(text, F.lit(name))
+    geographic = ~F.startswith(F.upper(F.ltrim(text)), F.lit("PROJCS"))
+    return F.coalesce(F.try_element_at(codes, F.lit(-1)).cast("int"),
+                      F.when(wgs84 & geographic, F.lit(4326)))
+
+
+def _shp_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            rows = []
+            for rec, shape_type, parts in decode_shp(bytes(content)):
+                rings = None if parts is None else [[{"x": x, "y": y} for x, y in ring] for ring in parts]
+                rows.append((_stem(path), rec, shape_type, rings))
+                if len(rows) >= _BATCH:
+                    yield pd.DataFrame(rows, columns=_SHP_SCHEMA.names)
+                    rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=_SHP_SCHEMA.names)
+
+
+def _dbf_batches(encoding: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                rows = []
+                for rec, deleted, values in decode_dbf(bytes(content), encoding):
+                    rows.append((_stem(path), rec, deleted, values))
+                    if len(rows) >= _BATCH:
+                        yield pd.DataFrame(rows, columns=_DBF_SCHEMA.names)
+                        rows = []
+                if rows:
+                    yield pd.DataFrame(rows, columns=_DBF_SCHEMA.names)
+    return run
+
+
+def _files(spark: SparkSession, paths: str | Sequence[str], ext: str) -> DataFrame:
+    roots = [paths] if isinstance(paths, str) else list(paths)
+    # the scan packs small files into tasks and gives a large file a task of its own
+    return (spark.read.format("binaryFile").option("pathGlobFilter", f"*.{ext}")
+            .option("recursiveFileLookup", "true").load(roots))
+
+
+def read_shapefile(spark: SparkSession, paths: str | Sequence[str], encoding: str = "utf-8",
+                   srs: int | None = None) -> DataFrame:
+    """Records of every shapefile under ``paths``: ``file`` (path stem), ``record``, the .dbf
+    attributes as text (``attrs`` map) and ``geometry`` (Point, Polygon or MultiPolygon, or a
+    line as one ring per part). The SRID is ``srs`` when given, else from each ``.prj``."""
+    shp = _files(spark, paths, "shp").select("path", "content").mapInPandas(_shp_batches, _SHP_SCHEMA)
+    dbf = _files(spark, paths, "dbf").select("path", "content").mapInPandas(_dbf_batches(encoding), _DBF_SCHEMA)
+    prj = (_files(spark, paths, "prj").select(
+        F.regexp_replace("path", r"\.prj$", "").alias("stem"),
+        srid_from_prj(F.decode("content", "UTF-8")).alias("prj_srid")))
+    srid = F.lit(srs) if srs is not None else F.col("prj_srid")
+    joined = (shp.join(dbf, ["stem", "rec"], "left")
+              .join(F.broadcast(prj), "stem", "left"))  # one row per shapefile
+    is_point = F.col("shape_type").isin(*POINT_TYPES)
+    point = F.get(F.get(F.col("rings"), 0), 0)
+    geometry = F.when(
+        is_point,
+        F.struct(F.lit("Point").alias("type"), srid.cast("int").alias("srid"),
+                 F.array(F.array(F.array(point))).alias("parts")),
+    ).otherwise(rings_to_geometry(F.col("rings"), srid))
+    return joined.filter(~F.coalesce(F.col("deleted"), F.lit(False))).select(
+        F.col("stem").alias("file"), F.col("rec").alias("record"), "attrs",
+        geometry.cast(GEOMETRY_TYPE).alias("geometry"),
+    )
