@@ -1,0 +1,98 @@
+"""Members of zip and gzip archives.
+
+Archives are opened by the tasks that scan them (one archive's bytes per row of a
+``binaryFile`` scan); chosen members are decompressed there, nested zips included, and come
+out as numbered text lines. Spark then parses the lines as delimited records, so everything
+after decompression is ordinary DataFrame work."""
+
+from __future__ import annotations
+
+import gzip
+import io
+import os
+import zipfile
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_LINES = T.StructType([
+    T.StructField("member", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+_BATCH = 5000
+
+
+def member_wanted(name: str, suffixes: Sequence[str], folder: str | None, exclude: Sequence[str],
+                  top_level: bool = False) -> bool:
+    """True for a member whose name ends with one of ``suffixes``, lies under ``folder`` (unless
+    it is a standalone file) and contains none of the ``exclude`` texts (case-insensitive)."""
+    low = name.lower()
+    if any(x.lower() in low for x in exclude):
+        return False
+    if not any(low.endswith(s.lower()) for s in suffixes):
+        return False
+    return top_level or folder is None or name.startswith(folder)
+
+
+def _zip_members(data: bytes, prefix: str, suffixes, folder, exclude, recursive):
+    with zipfile.ZipFile(io.BytesIO(data)) as zf:
+        for info in zf.infolist():
+            if info.is_dir():
+                continue
+            name = info.filename
+            if recursive and name.lower().endswith(".zip"):
+                yield from _zip_members(zf.read(info), f"{prefix}{name}/", suffixes, folder, exclude, recursive)
+            elif member_wanted(name, suffixes, folder, exclude):
+                yield f"{prefix}{name}", zf.read(info)
+
+
+def archive_members(path: str, data: bytes, suffixes, folder, exclude, recursive=True):
+    """(member path, bytes) of the wanted members of one archive file."""
+    base = os.path.basename(path)
+    if base.lower().endswith(".zip"):
+        yield from _zip_members(data, f"{base}/", suffixes, folder, exclude, recursive)
+    elif base.lower().endswith(".gz"):
+        inner = base[:-3]
+        if member_wanted(inner, suffixes, folder, exclude, top_level=True):
+            yield base, gzip.decompress(data)
+    elif member_wanted(base, suffixes, folder, exclude, top_level=True):
+        yield base, data
+
+
+def read_archive_lines(spark: SparkSession, paths: str | Sequence[str], suffixes: Sequence[str] = (".csv",),
+                       folder: str | None = None, exclude: Sequence[str] = (), recursive: bool = True,
+                       encoding: str = "utf-8") -> DataFrame:
+    """(member, line_no, line) for every line of every wanted member of the archives under
+    ``paths``; ``line_no`` counts from 0 within its member."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                for member, data in archive_members(path, bytes(content), suffixes, folder, exclude, recursive):
+                    lines = data.decode(encoding).splitlines()
+                    for start in range(0, len(lines), _BATCH):
+                        chunk = lines[start:start + _BATCH]
+                        yield pd.DataFrame({"member": member, "line_no": range(start, start + len(chunk)),
+                                            "line": chunk})
+    roots = [paths] if isinstance(paths, str) else list(paths)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(roots)
+    return files.select("path", "content").mapInPandas(run, _LINES)
+
+
+def read_archived_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = ",",
+                            suffixes: Sequence[str] = (".csv",), folder: str | None = None,
+                            exclude: Sequence[str] = (), recursive: bool = True) -> DataFrame:
+    """Delimited members with a header line, as ``member`` plus text columns named by the header
+    of the first member; every data line of every wanted member appears once."""
+    lines = read_archive_lines(spark, paths, suffixes, folder, exclude, recursive)
+    head = lines.filter(F.col("line_no") == 0).orderBy("member").select("line").limit(1).collect()
+    if not head:
+        return spark.createDataFrame([], "member string")
+    names = [n.strip().strip('"') for n in head[0]["line"].split(sep)]
+    schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
+    parsed = F.from_csv("line", schema, {"sep": sep, "quote": '"', "escape": '"'})
+    data = lines.filter((F.col("line_no") > 0) & (F.col("line") != ""))
+    return data.select("member", parsed.alias("r")).select(
+        "member", *[F.coalesce(F.col(f"r.c{i}"), F.lit("")).alias(n) for i, n in enumerate(names)])
