@@ -406,3 +406,47 @@ def xy_rings(rings: Column) -> Column:
     """``[[[x, y], ...], ...]`` coordinate arrays to rings of ``struct<x, y>``."""
     return F.transform(rings, lambda r: F.transform(
         r, lambda p: F.struct(F.get(p, 0).cast("double").alias("x"), F.get(p, 1).cast("double").alias("y"))))
+
+
+# ---------------------------------------------------------------- delta-encoded rings
+
+_POLY_TAG = r"<poly>([^<]*)</poly>"
+
+
+def decode_delta_rings(text: Column | str, zoom: int = 19) -> Column:
+    """Geometry from ``<poly>style,width,x0,y0,dx1,dy1,...</poly>`` elements in world pixel units.
+
+    The two style tokens are skipped; the first pair is absolute and every later pair a step
+    from the running position (a prefix sum, folded with ``aggregate``). Pixels convert to
+    degrees at ``zoom``. Rings of fewer than three points are dropped and each ring is closed.
+    One ring gives a Polygon, several a MultiPolygon with one part per ring; none gives null."""
+    polys = F.regexp_extract_all(_c(text), F.lit(_POLY_TAG), 1)
+
+    def ring(poly: Column) -> Column:
+        coords = F.transform(F.slice(F.split(poly, ","), 3, 1 << 30), lambda t: F.trim(t).cast("long"))
+        n = (F.size(coords) / 2).cast("int")
+        steps = F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1),
+                                          lambda i: F.struct(F.get(coords, i * 2).alias("dx"),
+                                                             F.get(coords, i * 2 + 1).alias("dy"))))
+        start = F.struct(F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y"),
+                         F.array().cast("array<struct<x:long,y:long>>").alias("pts"))
+
+        def step(acc: Column, s: Column) -> Column:
+            x, y = acc["x"] + s["dx"], acc["y"] + s["dy"]
+            return F.struct(x.alias("x"), y.alias("y"),
+                            F.concat(acc["pts"], F.array(F.struct(x.alias("x"), y.alias("y")))).alias("pts"))
+        pixels = F.aggregate(F.coalesce(steps, F.array().cast("array<struct<dx:long,dy:long>>")), start, step)["pts"]
+
+        def to_degrees(p: Column) -> Column:
+            lon, lat = pixels_to_lonlat(p["x"].cast("double"), p["y"].cast("double"), zoom)
+            return F.struct(lon.alias("x"), lat.alias("y"))
+        pts = F.transform(pixels, to_degrees)
+        closed = F.when(F.get(pts, 0) == F.element_at(pts, -1), pts).otherwise(F.concat(pts, F.slice(pts, 1, 1)))
+        return F.when(F.size(pts) >= 3, closed)
+
+    rings = F.filter(F.transform(polys, ring), lambda r: r.isNotNull())
+    return F.when(F.size(rings) > 0, F.struct(
+        F.when(F.size(rings) == 1, F.lit("Polygon")).otherwise(F.lit("MultiPolygon")).alias("type"),
+        F.lit(4326).alias("srid"),
+        F.transform(rings, lambda r: F.array(r)).alias("parts"),
+    )).cast(GEOMETRY_TYPE)
