@@ -1,0 +1,134 @@
+"""A paged feature service as a Spark data source, scanned in parallel.
+
+The driver asks the service for its feature count once and plans one input partition per page
+(offset and size); executors fetch their pages independently, so a national service is read
+by as many tasks as the cluster has, and a failed task refetches only its own page. Each row
+is one feature as raw JSON with the offset of its page; parsing is left to Spark's JSON
+functions, in the JVM.
+
+Three paging dialects are understood: ``esri`` (``resultOffset``/``resultRecordCount``),
+``ogc`` (OGC API Features ``offset``/``limit``) and ``odata`` (``$skip``/``$top``). The
+transport is chosen by the URL: ``http(s)://`` fetches over the network, ``file://`` replays
+responses recorded in a folder (one file per request, named by :func:`recorded_name`), which
+is how the reader is tested without a server.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+import urllib.parse
+import urllib.request
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+FORMAT = "feature_service"
+DEFAULT_PAGE_SIZE = 1000
+SCHEMA = "page_offset bigint, feature string"
+
+
+def count_params(dialect: str, where: str) -> dict[str, str]:
+    if dialect == "esri":
+        return {"where": where, "returnCountOnly": "true", "f": "json"}
+    if dialect == "ogc":
+        return {"limit": "0"}
+    if dialect == "odata":
+        return {"$count": "true", "$top": "0"}
+    raise ValueError(f"unknown dialect {dialect}")
+
+
+def page_params(dialect: str, offset: int, size: int, where: str, fields: str) -> dict[str, str]:
+    if dialect == "esri":
+        return {"where": where, "outFields": fields, "resultOffset": str(offset),
+                "resultRecordCount": str(size), "f": "json"}
+    if dialect == "ogc":
+        return {"offset": str(offset), "limit": str(size)}
+    if dialect == "odata":
+        return {"$skip": str(offset), "$top": str(size)}
+    raise ValueError(f"unknown dialect {dialect}")
+
+
+def count_of(dialect: str, doc: dict) -> int:
+    key = {"esri": "count", "ogc": "numberMatched", "odata": "@odata.count"}[dialect]
+    return int(doc[key])
+
+
+def features_of(dialect: str, doc: dict) -> list:
+    return doc.get("value", []) if dialect == "odata" else doc.get("features", [])
+
+
+def recorded_name(params: dict[str, str]) -> str:
+    """The file name under which the response to ``params`` is recorded."""
+    query = urllib.parse.urlencode(sorted(params.items()))
+    return urllib.parse.quote(query, safe="") + ".json"
+
+
+def fetch(url: str, params: dict[str, str], headers: dict[str, str], timeout: float = 60.0) -> dict:
+    """One request: over HTTP(S), or from a folder of recorded responses for ``file://``."""
+    if url.startswith("file://"):
+        with open(os.path.join(url[len("file://"):], recorded_name(params)), encoding="utf-8") as fh:
+            return json.load(fh)
+    full = f"{url}?{urllib.parse.urlencode(params)}"
+    req = urllib.request.Request(full, headers=headers)
+    with urllib.request.urlopen(req, timeout=timeout) as resp:
+        return json.loads(resp.read().decode("utf-8"))
+
+
+class PagePartition(InputPartition):
+    def __init__(self, offset: int, size: int):
+        super().__init__((offset, size))
+        self.offset, self.size = offset, size
+
+
+class FeatureServiceReader(DataSourceReader):
+    def __init__(self, options: dict[str, str]):
+        self.url = options["url"]
+        self.dialect = options.get("dialect", "esri")
+        self.page_size = int(options.get("page_size", DEFAULT_PAGE_SIZE))
+        self.where = options.get("where", "1=1")
+        self.fields = options.get("fields", "*")
+        self.headers = json.loads(options.get("headers", "{}"))
+
+    def partitions(self) -> list[InputPartition]:
+        total = count_of(self.dialect, fetch(self.url, count_params(self.dialect, self.where), self.headers))
+        return [PagePartition(o, min(self.page_size, total - o)) for o in range(0, total, self.page_size)]
+
+    def read(self, partition: PagePartition) -> Iterator[tuple]:
+        doc = fetch(self.url, page_params(self.dialect, partition.offset, partition.size, self.where, self.fields),
+                    self.headers)
+        for feature in features_of(self.dialect, doc)[: partition.size]:
+            yield partition.offset, json.dumps(feature, ensure_ascii=False)
+
+
+class FeatureServiceSource(DataSource):
+    """``spark.read.format("feature_service")`` with options ``url``, ``dialect``, ``page_size``,
+    ``where``, ``fields`` and ``headers`` (a JSON object)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def reader(self, schema) -> DataSourceReader:
+        return FeatureServiceReader(self.options)
+
+
+def read_feature_service(spark: SparkSession, url: str, dialect: str = "esri", page_size: int = DEFAULT_PAGE_SIZE,
+                         where: str = "1=1", fields: str = "*", headers: dict[str, str] | None = None) -> DataFrame:
+    """Every feature of the service: ``page_offset`` and the feature's JSON text."""
+    spark.dataSource.register(FeatureServiceSource)
+    return (spark.read.format(FORMAT).option("url", url).option("dialect", dialect)
+            .option("page_size", str(page_size)).option("where", where).option("fields", fields)
+            .option("headers", json.dumps(headers or {})).load())
+
+
+def esri_points(features: DataFrame, attributes: str = "map<string,string>") -> DataFrame:
+    """ESRI point features as ``attributes`` plus ``x``, ``y``."""
+    parsed = F.from_json("feature", f"attributes {attributes}, geometry struct<x:double,y:double>")
+    return features.select("page_offset", parsed["attributes"].alias("attributes"),
+                           parsed["geometry"]["x"].alias("x"), parsed["geometry"]["y"].alias("y"))
