@@ -35,6 +35,13 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value`` evaluated once. A lambda that mentions a
+    computed array directly re-evaluates it for every element it visits; binding it to a lambda
+    variable first keeps the work linear."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 # ---------------------------------------------------------------- WKT
 
 def wkt_point(text: Column | str) -> Column:
@@ -367,17 +374,17 @@ def rings_to_geometry(rings: Column, srid: Column | int | None = None, shells_cl
     their stored order; every other ring is a hole and goes under the smallest shell that
     contains its first vertex. A hole inside no shell becomes a part of its own, so no vertex
     is lost. One part gives a Polygon, several a MultiPolygon; vertices keep their order."""
-    tagged = F.transform(rings, lambda r, i: F.struct(i.alias("i"), r.alias("r"), ring_signed_area(r).alias("a")))
     sign = -1.0 if shells_clockwise else 1.0
 
     def is_shell(t: Column) -> Column:
         return t["a"] * sign >= 0
 
-    has_shell = F.exists(tagged, is_shell)
-    shells = F.filter(tagged, lambda t: ~has_shell | is_shell(t))
-    holes = F.filter(tagged, lambda t: has_shell & ~is_shell(t))
+    def grouped(tagged: Column) -> Column:
+        has_shell = F.exists(tagged, is_shell)
+        return F.struct(F.filter(tagged, lambda t: ~has_shell | is_shell(t)).alias("shells"),
+                        F.filter(tagged, lambda t: has_shell & ~is_shell(t)).alias("holes"))
 
-    def owner(h: Column) -> Column:
+    def owner(shells: Column, h: Column) -> Column:
         p = F.get(h["r"], 0)
         none = F.struct(F.lit(-1).alias("i"), F.lit(float("inf")).alias("a"))
 
@@ -388,18 +395,31 @@ def rings_to_geometry(rings: Column, srid: Column | int | None = None, shells_cl
             return F.when(better, F.struct(s["i"].alias("i"), F.abs(s["a"]).alias("a"))).otherwise(acc)
         return F.aggregate(shells, none, pick)["i"]
 
-    owned = F.transform(holes, lambda h: F.struct(owner(h).alias("o"), h["r"].alias("r")))
-    parts = F.concat(
-        F.transform(shells, lambda s: F.concat(
-            F.array(s["r"]), F.transform(F.filter(owned, lambda h: h["o"] == s["i"]), lambda h: h["r"]))),
-        F.transform(F.filter(owned, lambda h: h["o"] < 0), lambda h: F.array(h["r"])),
-    )
+    def assemble(g: Column) -> Column:
+        shells = g["shells"]
+        owned = F.transform(g["holes"], lambda h: F.struct(owner(shells, h).alias("o"), h["r"].alias("r")))
+
+        def parts(owned: Column) -> Column:
+            return F.concat(
+                F.transform(shells, lambda s: F.concat(
+                    F.array(s["r"]), F.transform(F.filter(owned, lambda h: h["o"] == s["i"]), lambda h: h["r"]))),
+                F.transform(F.filter(owned, lambda h: h["o"] < 0), lambda h: F.array(h["r"])),
+            )
+        return let(owned, parts)
+
     srid_col = srid.cast("int") if isinstance(srid, Column) else F.lit(srid).cast("int")
-    return F.when(rings.isNotNull() & (F.size(rings) > 0), F.struct(
-        F.when(F.size(parts) == 1, F.lit("Polygon")).otherwise(F.lit("MultiPolygon")).alias("type"),
-        srid_col.alias("srid"),
-        parts.alias("parts"),
-    )).cast(GEOMETRY_TYPE)
+
+    def geometry(parts: Column) -> Column:
+        return F.struct(
+            F.when(F.size(parts) == 1, F.lit("Polygon")).otherwise(F.lit("MultiPolygon")).alias("type"),
+            srid_col.alias("srid"),
+            parts.alias("parts"),
+        )
+
+    def build(rs: Column) -> Column:
+        tagged = F.transform(rs, lambda r, i: F.struct(i.alias("i"), r.alias("r"), ring_signed_area(r).alias("a")))
+        return F.when(F.size(rs) > 0, let(let(let(tagged, grouped), assemble), geometry))
+    return F.when(rings.isNotNull(), let(rings, build)).cast(GEOMETRY_TYPE)
 
 
 def xy_rings(rings: Column) -> Column:
@@ -423,26 +443,29 @@ def decode_delta_rings(text: Column | str, zoom: int = 19) -> Column:
     polys = F.regexp_extract_all(_c(text), F.lit(_POLY_TAG), 1)
 
     def ring(poly: Column) -> Column:
-        coords = F.transform(F.slice(F.split(poly, ","), 3, 1 << 30), lambda t: F.trim(t).cast("long"))
-        n = (F.size(coords) / 2).cast("int")
-        steps = F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1),
-                                          lambda i: F.struct(F.get(coords, i * 2).alias("dx"),
-                                                             F.get(coords, i * 2 + 1).alias("dy"))))
-        start = F.struct(F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y"),
-                         F.array().cast("array<struct<x:long,y:long>>").alias("pts"))
-
-        def step(acc: Column, s: Column) -> Column:
-            x, y = acc["x"] + s["dx"], acc["y"] + s["dy"]
-            return F.struct(x.alias("x"), y.alias("y"),
-                            F.concat(acc["pts"], F.array(F.struct(x.alias("x"), y.alias("y")))).alias("pts"))
-        pixels = F.aggregate(F.coalesce(steps, F.array().cast("array<struct<dx:long,dy:long>>")), start, step)["pts"]
+        def from_coords(coords: Column) -> Column:
+            n = (F.size(coords) / 2).cast("int")
+            steps = F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1),
+                                              lambda i: F.struct(F.get(coords, i * 2).alias("dx"),
+                                                                 F.get(coords, i * 2 + 1).alias("dy"))))
+            start = F.struct(F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y"),
+                             F.array().cast("array<struct<x:long,y:long>>").alias("pts"))
+
+            def step(acc: Column, s: Column) -> Column:
+                x, y = acc["x"] + s["dx"], acc["y"] + s["dy"]
+                return F.struct(x.alias("x"), y.alias("y"),
+                                F.concat(acc["pts"], F.array(F.struct(x.alias("x"), y.alias("y")))).alias("pts"))
+            return F.aggregate(F.coalesce(steps, F.array().cast("array<struct<dx:long,dy:long>>")), start, step)["pts"]
 
         def to_degrees(p: Column) -> Column:
             lon, lat = pixels_to_lonlat(p["x"].cast("double"), p["y"].cast("double"), zoom)
             return F.struct(lon.alias("x"), lat.alias("y"))
-        pts = F.transform(pixels, to_degrees)
-        closed = F.when(F.get(pts, 0) == F.element_at(pts, -1), pts).otherwise(F.concat(pts, F.slice(pts, 1, 1)))
-        return F.when(F.size(pts) >= 3, closed)
+
+        def closed(pts: Column) -> Column:
+            ring_pts = F.when(F.get(pts, 0) == F.element_at(pts, -1), pts).otherwise(F.concat(pts, F.slice(pts, 1, 1)))
+            return F.when(F.size(pts) >= 3, ring_pts)
+        coords = F.transform(F.slice(F.split(poly, ","), 3, 1 << 30), lambda t: F.trim(t).cast("long"))
+        return let(F.transform(let(coords, from_coords), to_degrees), closed)
 
     rings = F.filter(F.transform(polys, ring), lambda r: r.isNotNull())
     return F.when(F.size(rings) > 0, F.struct(

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from addrforge.functions.geometry import all_vertices, bbox, decode_delta_rings
 from addrforge.operators.cleaning import promote_block_lot, split_comma_address
 from addrforge.operators.joins import locate_by_segment
-from addrforge.sources.pages import first_line, labeled_fields
+from addrforge.session import spread
+from addrforge.sources.pages import first_line, with_labeled_fields
 
 
 def decoded_outlines(shapes: DataFrame, key: str = "building_id", text: str = "shape") -> DataFrame:
     """Building outlines decoded from delta-encoded pixel rings, with their kind, ring and
     vertex counts and bounding box; outlines with no usable ring keep a null geometry."""
     g = decode_delta_rings(F.col(text))
-    out = shapes.select(key, g.alias("geometry"))
+    out = spread(shapes).select(key, g.alias("geometry"))
     box = bbox(F.col("geometry"))
     return out.select(
         key, "geometry", F.col("geometry.type").alias("type"),
@@ -61,7 +62,6 @@ def promote_notes(records: DataFrame) -> DataFrame:
 def extract_page_fields(pages: DataFrame, address_label: str = "Property Address") -> DataFrame:
     """Attribute maps from stored assessor pages, with the address's first line pulled out;
     pages that report no record give no row."""
-    fields = labeled_fields(F.col("html"))
-    out = pages.select("page_id", fields.alias("fields")).filter(F.col("fields").isNotNull())
+    out = with_labeled_fields(spread(pages).select("page_id", "html")).filter(F.col("fields").isNotNull())
     return out.select("page_id", "fields", first_line(F.col("fields")[address_label]).alias("address"),
                       F.size("fields").alias("labels"))

@@ -52,7 +52,7 @@ def scrub_coordinates(spark: SparkSession, data_dir: str, source: str = STATEWID
 def drop_invalid_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features whose WKT is a point or polygon with every coordinate finite, with the
     geometry kind and vertex count; missing, empty, unparseable and NaN geometry is dropped."""
-    g = _features(spark, data_dir).select("feature_id", wkt_geometry(F.col("geom_wkt")).alias("g"))
+    g = spread(_features(spark, data_dir)).select("feature_id", wkt_geometry(F.col("geom_wkt")).alias("g"))
     verts = F.flatten(F.flatten(F.col("g.parts")))
     return (g.filter(F.col("g").isNotNull())
             .select("feature_id", F.col("g.type").alias("geom_type"), verts.alias("v"))

@@ -5,7 +5,7 @@ regular-expression array functions: no per-page Python and no shuffle."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Label/value cells in the two table layouts such record viewers use:
@@ -24,16 +24,25 @@ def _value_text(v: Column) -> Column:
     return F.array_join(lines, "\n")
 
 
-def labeled_fields(html: Column) -> Column:
-    """``map<label, value>`` of every label/value pair on a page; a repeated label keeps its last
-    value. Null for pages that report no record."""
-    labels = F.transform(F.regexp_extract_all(html, F.lit(FIELD_PATTERN), 1),
-                         lambda s: F.trim(F.regexp_replace(s, "&nbsp;", " ")))
-    values = F.transform(F.regexp_extract_all(html, F.lit(FIELD_PATTERN), 2), _value_text)
-    pairs = F.reverse(F.transform(labels, lambda k, i: F.struct(k.alias("k"), F.get(values, i).alias("v"))))
-    last = F.filter(pairs, lambda p, i: F.array_position(F.transform(pairs, lambda q: q["k"]), p["k"]) == i + 1)
-    return F.when(html.isNotNull() & ~html.rlike(NOT_FOUND),
-                  F.map_from_entries(F.reverse(last)))
+def with_labeled_fields(pages: DataFrame, html: str = "html", out: str = "fields") -> DataFrame:
+    """Add ``out`` = ``map<label, value>`` of every label/value pair on a page; a repeated label
+    keeps its last value. Null for pages that report no record.
+
+    Labels and cleaned values are computed in one projection and paired up in the next, so each
+    page's cells are parsed once (a lambda that referred back to the parsing expressions would
+    re-run them for every element)."""
+    page = F.col(html)
+    staged = pages.withColumns({
+        "_labels": F.transform(F.regexp_extract_all(page, F.lit(FIELD_PATTERN), 1),
+                               lambda s: F.trim(F.regexp_replace(s, "&nbsp;", " "))),
+        "_values": F.transform(F.regexp_extract_all(page, F.lit(FIELD_PATTERN), 2), _value_text),
+    })
+    staged = staged.withColumn("_pairs", F.reverse(F.arrays_zip(F.col("_labels").alias("k"), F.col("_values").alias("v"))))
+    staged = staged.withColumn("_keys", F.transform(F.col("_pairs"), lambda q: q["k"]))
+    keys = F.col("_keys")
+    last = F.filter(F.col("_pairs"), lambda p, i: F.array_position(keys, p["k"]) == i + 1)
+    return staged.withColumn(out, F.when(page.isNotNull() & ~page.rlike(NOT_FOUND),
+                                         F.map_from_entries(F.reverse(last)))).drop("_labels", "_values", "_pairs", "_keys")
 
 
 def first_line(text: Column) -> Column:

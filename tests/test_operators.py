@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from addrforge.functions.geometry import decode_delta_rings, rings_to_geometry, xy_rings
 from addrforge.operators.cleaning import promote_block_lot, split_comma_address
 from addrforge.operators.joins import locate_by_segment
-from addrforge.sources.pages import labeled_fields
+from addrforge.sources.pages import with_labeled_fields
 
 
 def test_split_comma_address(spark):
@@ -39,7 +39,7 @@ def test_labeled_fields(spark):
             '<td class=ftrfld>Site Address</td><td class=ftrval>5 MAIN ST<br>  HAVANA IL <br/><br></td>'
             '<th class="leftheader">Owner</th><td>A</td><th class="leftheader">Owner</th><td><b>B</b></td>')
     df = spark.createDataFrame([(page,), ("<p>None Found</p>",), (None,), ("<p>nothing</p>",)], "html string")
-    got = [r[0] for r in df.select(labeled_fields(F.col("html"))).collect()]
+    got = [r["fields"] for r in with_labeled_fields(df).collect()]
     assert got[0] == {"Parcel Number": "12-3", "Site Address": "5 MAIN ST\nHAVANA IL", "Owner": "B"}
     assert got[1] is None and got[2] is None and got[3] == {}
 
