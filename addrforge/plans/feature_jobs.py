@@ -322,3 +322,75 @@ SELECT source_path, field, normalized,
             WHEN normalized = 'x' THEN 'lon' WHEN normalized = 'y' THEN 'lat' END AS standard
 FROM n
 """
+
+# Python's str.strip() for the SQL below: white space, including the Unicode spaces.
+_SQL_STRIP = "regexp_replace({v}, '^[\\s\\x{{85}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}\\x{{1c}}-\\x{{1f}}\\x0b]+|[\\s\\x{{85}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}\\x{{1c}}-\\x{{1f}}\\x0b]+$', '', 'g')"
+
+
+def _sql_strip(v: str) -> str:
+    return _SQL_STRIP.format(v=v)
+
+
+SCRUB_COORDINATES_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT feature_id, {_sql_strip("props['X']")} AS xs, {_sql_strip("props['Y']")} AS ys
+  FROM source_features WHERE source_path = 'sources/xa/r01/statewide.json'
+), p AS (
+  SELECT feature_id,
+         CASE WHEN regexp_full_match(xs, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(xs AS DOUBLE) END AS x,
+         CASE WHEN regexp_full_match(ys, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(ys AS DOUBLE) END AS y
+  FROM f WHERE xs IS NOT NULL AND xs <> '' AND ys IS NOT NULL AND ys <> ''
+), k AS (
+  SELECT feature_id, x, y,
+         coalesce(x BETWEEN -10 AND -2 AND y BETWEEN 40 AND 48 AND NOT (x = floor(x) AND y = floor(y)), false) AS ok
+  FROM p
+)
+SELECT feature_id, CASE WHEN ok THEN x END AS x, CASE WHEN ok THEN y END AS y, NOT ok AS blanked FROM k
+"""
+
+REQUIRE_FIELDS_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT feature_id, coalesce({_sql_strip("props['HOUSENUM']")}, '') AS n,
+         coalesce({_sql_strip("props['STNAME']")}, '') AS s
+  FROM source_features WHERE map_contains(props, 'HOUSENUM')
+)
+SELECT feature_id, n <> '' AND s <> '' AS kept,
+       CASE WHEN n = '' THEN 'HOUSENUM' WHEN s = '' THEN 'STNAME' END AS reason
+FROM f
+"""
+
+SWAP_MISPLACED_UNIT_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT feature_id, coalesce({_sql_strip("props['HOUSENUM']")}, '') AS n,
+         coalesce({_sql_strip("props['UNIT']")}, '') AS u
+  FROM source_features WHERE map_contains(props, 'HOUSENUM')
+), s AS (
+  SELECT *, n <> '' AND u <> '' AND NOT regexp_matches(n, '^[0-9]') AND regexp_matches(u, '^[0-9]') AS swap FROM f
+)
+SELECT feature_id, CASE WHEN swap THEN u ELSE n END AS number, CASE WHEN swap THEN n ELSE u END AS unit FROM s
+"""
+
+NORMALIZE_POSTCODE_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT feature_id, coalesce({_sql_strip("props['ZIP']")}, '') AS z
+  FROM source_features WHERE map_contains(props, 'ZIP')
+)
+SELECT feature_id, CASE WHEN regexp_full_match(z, '[0-9]+') AND length(z) < 5 THEN lpad(z, 5, '0') ELSE z END AS postcode
+FROM f
+"""
+
+SPLIT_CITY_STATE_ZIP_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT feature_id,
+         trim(regexp_replace(coalesce({_sql_strip("props['TOWN']")}, '') || ', XA ' || coalesce({_sql_strip("props['ZIP']")}, ''),
+                             '[, ]+', ' ', 'g')) AS line
+  FROM source_features WHERE map_contains(props, 'ZIP')
+), m AS (
+  SELECT feature_id, regexp_extract(line, '^(.*) ([A-Z]{{2}})(?: ([0-9]{{5}}(?:-[0-9]{{4}})?))?$', ['c', 's', 'z']) AS r,
+         regexp_full_match(line, '(.*) ([A-Z]{{2}})(?: ([0-9]{{5}}(?:-[0-9]{{4}})?))?') AS ok
+  FROM f
+)
+SELECT feature_id, CASE WHEN ok THEN r.c END AS city, CASE WHEN ok THEN r.s END AS state,
+       CASE WHEN ok AND r.z <> '' THEN r.z END AS zip
+FROM m
+"""

@@ -26,4 +26,9 @@ ORACLES: dict[str, tuple] = {
     "dedupe_source_records": (feature_jobs.dedupe_source_records, feature_jobs.DEDUPE_SOURCE_RECORDS_SQL),
     "distinct_field_values": (feature_jobs.distinct_field_values, feature_jobs.DISTINCT_FIELD_VALUES_SQL),
     "harmonize_field_names": (feature_jobs.harmonize_field_names, feature_jobs.HARMONIZE_FIELD_NAMES_SQL),
+    "scrub_coordinates": (feature_jobs.scrub_coordinates, feature_jobs.SCRUB_COORDINATES_SQL),
+    "require_fields": (feature_jobs.require_fields, feature_jobs.REQUIRE_FIELDS_SQL),
+    "swap_misplaced_unit": (feature_jobs.swap_misplaced_unit, feature_jobs.SWAP_MISPLACED_UNIT_SQL),
+    "normalize_postcode": (feature_jobs.normalize_postcode, feature_jobs.NORMALIZE_POSTCODE_SQL),
+    "split_city_state_zip": (feature_jobs.split_city_state_zip, feature_jobs.SPLIT_CITY_STATE_ZIP_SQL),
 }

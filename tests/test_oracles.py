@@ -1,4 +1,5 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job with reference SQL returns the same rows as DuckDB running that SQL, on the sample
+tables and on the odd tables (nulls, repeated rows and repeated keys)."""
 
 import os
 
@@ -9,20 +10,26 @@ from addrforge.plans.oracles import ORACLES
 from addrforge.tables import TABLES
 from tests.compare import assert_same_rows
 
+FOLDERS = ("sf0.01", "odd")
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
 
 @pytest.fixture(scope="module")
-def duck(sf_dir):
+def duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf_dir, t + '.parquet')}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     return con
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql(spark, sf_dir, duck, name):
+def test_job_matches_reference_sql(spark, folder, duck, name):
     job, sql = ORACLES[name]
-    df = job(spark, sf_dir)
-    actual = df.collect()
+    actual = job(spark, folder).collect()
     expected = duck.execute(sql).fetchall()
     assert_same_rows(actual, expected, name)
