@@ -394,3 +394,49 @@ SELECT feature_id, CASE WHEN ok THEN r.c END AS city, CASE WHEN ok THEN r.s END
        CASE WHEN ok AND r.z <> '' THEN r.z END AS zip
 FROM m
 """
+
+COMPOSE_HOUSE_NUMBER_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT feature_id, coalesce({_sql_strip("props['NUM']")}, '') AS m,
+         coalesce({_sql_strip("props['SUB']")}, '') AS s, coalesce({_sql_strip("props['SUFFIX']")}, '') AS l
+  FROM source_features WHERE map_contains(props, 'NUM')
+)
+SELECT feature_id,
+       CASE WHEN m = '' THEN '' WHEN s = '' OR regexp_full_match(s, '0+') THEN m ELSE m || '-' || s END AS main_sub,
+       CASE WHEN m = '' THEN '' ELSE m || l END AS with_letter
+FROM f
+"""
+
+GET_ADDRESS_TOKEN_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT feature_id, string_split(coalesce({_sql_strip("props['FULL_ADDR']")}, ''), ' ') AS parts
+  FROM source_features WHERE map_contains(props, 'FULL_ADDR')
+)
+SELECT feature_id, coalesce(parts[2], '') AS token, CAST(len(parts) AS INTEGER) AS pieces FROM f
+"""
+
+MPH_TO_KPH_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT feature_id, {_sql_strip("props['NUM']")} AS s
+  FROM source_features WHERE map_contains(props, 'NUM')
+)
+SELECT feature_id,
+       CASE WHEN regexp_full_match(s, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+            THEN CAST(CAST(round_even(CAST(s AS DOUBLE) * 1.60934, 0) AS BIGINT) AS VARCHAR) ELSE '' END AS kph
+FROM f
+"""
+
+FORMAT_JOIN_FIELDS_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT feature_id,
+         coalesce({_sql_strip("props['NUM']")}, '') AS n, coalesce({_sql_strip("props['SUFFIX']")}, '') AS x,
+         coalesce({_sql_strip("props['SUB']")}, '') AS s, coalesce({_sql_strip("props['ROAD']")}, '') AS r,
+         coalesce({_sql_strip("props['ROADTYPE']")}, '') AS t, coalesce({_sql_strip("props['LOCALITY']")}, '') AS l,
+         coalesce({_sql_strip("props['DISTRICT']")}, '') AS d
+  FROM source_features WHERE map_contains(props, 'NUM')
+)
+SELECT feature_id, n || x || CASE WHEN s <> '' THEN '-' || s ELSE '' END AS number,
+       concat_ws(' ', nullif(r, ''), nullif(t, '')) AS street,
+       coalesce(nullif(l, ''), nullif(d, ''), '') AS city
+FROM f
+"""

@@ -4,7 +4,7 @@ the tests compare every job with its statement."""
 
 from __future__ import annotations
 
-from addrforge.plans import access_jobs, feature_jobs, register_jobs
+from addrforge.plans import access_jobs, conform_jobs, feature_jobs, register_jobs
 
 ORACLES: dict[str, tuple] = {
     "pending_coordinate_keys": (access_jobs.pending_coordinate_keys, access_jobs.PENDING_COORDINATE_KEYS_SQL),
@@ -14,6 +14,8 @@ ORACLES: dict[str, tuple] = {
     "access_match_audit": (access_jobs.access_match_audit, access_jobs.ACCESS_MATCH_AUDIT_SQL),
     "town_code_any_match": (access_jobs.town_code_any_match, access_jobs.TOWN_CODE_ANY_MATCH_SQL),
     "attach_harvest_locations": (access_jobs.attach_harvest_locations, access_jobs.ATTACH_HARVEST_LOCATIONS_SQL),
+    "backfill_access_coordinates": (access_jobs.backfill_access_coordinates, access_jobs.BACKFILL_ACCESS_COORDINATES_SQL),
+    "coordinate_completeness": (access_jobs.coordinate_completeness, access_jobs.COORDINATE_COMPLETENESS_SQL),
     "house_number_sentinels": (register_jobs.house_number_sentinels, register_jobs.HOUSE_NUMBER_SENTINELS_SQL),
     "enrich_house_streets": (register_jobs.enrich_house_streets, register_jobs.ENRICH_HOUSE_STREETS_SQL),
     "bilingual_street_labels": (register_jobs.bilingual_street_labels, register_jobs.BILINGUAL_STREET_LABELS_SQL),
@@ -26,6 +28,10 @@ ORACLES: dict[str, tuple] = {
     "dedupe_source_records": (feature_jobs.dedupe_source_records, feature_jobs.DEDUPE_SOURCE_RECORDS_SQL),
     "distinct_field_values": (feature_jobs.distinct_field_values, feature_jobs.DISTINCT_FIELD_VALUES_SQL),
     "harmonize_field_names": (feature_jobs.harmonize_field_names, feature_jobs.HARMONIZE_FIELD_NAMES_SQL),
+    "compose_house_number": (feature_jobs.compose_house_number, feature_jobs.COMPOSE_HOUSE_NUMBER_SQL),
+    "format_join_fields": (conform_jobs.format_join_fields, feature_jobs.FORMAT_JOIN_FIELDS_SQL),
+    "get_address_token": (conform_jobs.get_address_token, feature_jobs.GET_ADDRESS_TOKEN_SQL),
+    "mph_to_kph": (conform_jobs.mph_to_kph, feature_jobs.MPH_TO_KPH_SQL),
     "scrub_coordinates": (feature_jobs.scrub_coordinates, feature_jobs.SCRUB_COORDINATES_SQL),
     "require_fields": (feature_jobs.require_fields, feature_jobs.REQUIRE_FIELDS_SQL),
     "swap_misplaced_unit": (feature_jobs.swap_misplaced_unit, feature_jobs.SWAP_MISPLACED_UNIT_SQL),
