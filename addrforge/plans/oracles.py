@@ -22,6 +22,8 @@ ORACLES: dict[str, tuple] = {
     "merge_language_editions": (register_jobs.merge_language_editions, register_jobs.MERGE_LANGUAGE_EDITIONS_SQL),
     "latest_unit_versions": (register_jobs.latest_unit_versions, register_jobs.LATEST_UNIT_VERSIONS_SQL),
     "register_sample_by_date": (register_jobs.register_sample_by_date, register_jobs.REGISTER_SAMPLE_BY_DATE_SQL),
+    "pivot_unit_designators": (register_jobs.pivot_unit_designators, register_jobs.PIVOT_UNIT_DESIGNATORS_SQL),
+    "county_name_match": (access_jobs.county_name_match, register_jobs.COUNTY_NAME_MATCH_SQL),
     "parse_point_text": (register_jobs.parse_point_text, register_jobs.PARSE_POINT_TEXT_SQL),
     "first_former_code": (feature_jobs.first_former_code, feature_jobs.FIRST_FORMER_CODE_SQL),
     "split_former_codes": (feature_jobs.split_former_codes, feature_jobs.SPLIT_FORMER_CODES_SQL),

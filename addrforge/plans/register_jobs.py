@@ -332,3 +332,37 @@ WITH m AS (
 )
 SELECT house_id, CAST(nullif(p.x, '') AS DOUBLE) AS x, CAST(nullif(p.y, '') AS DOUBLE) AS y FROM m
 """
+
+WEB_MERCATOR_POINTS_SQL = """
+WITH p AS (""" + PARSE_POINT_TEXT_SQL + """), m AS (
+  SELECT house_id, 6378137.0 * radians(x) AS mx, 6378137.0 * ln(tan(pi() / 4 + radians(y) / 2)) AS my
+  FROM p WHERE x IS NOT NULL AND y IS NOT NULL
+)
+SELECT house_id, mx, my, (mx + pi() * 6378137.0) / (2 * pi() * 6378137.0) * 256 * 2 ^ 19 AS px,
+       (pi() * 6378137.0 - my) / (2 * pi() * 6378137.0) * 256 * 2 ^ 19 AS py
+FROM m
+"""
+
+PIVOT_UNIT_DESIGNATORS_SQL = """
+WITH v AS (SELECT DISTINCT ON (unit_id, valid_from) * FROM unit_versions),
+j AS (SELECT v.unit_id, v.valid_from, h.number_text, v.floor, v.door FROM v LEFT JOIN house_numbers h USING (house_id))
+SELECT unit_id, valid_from, number_text AS house, floor, coalesce(upper(door), door) AS door FROM j
+"""
+
+COUNTY_NAME_MATCH_SQL = """
+WITH g AS (SELECT DISTINCT region_code, county_name, county_fips FROM localities),
+norm AS (
+  SELECT region_code, county_fips,
+         trim(replace(replace(replace(regexp_replace(lower(county_name), ' (county|parish|municipality)$', ''),
+                                      'st.', 'saint'), '-', ' '), 'ñ', 'n')) AS n
+  FROM g
+), f AS (
+  SELECT locality_code, region_code,
+         trim(replace(replace(replace(regexp_replace(lower(upper(municipality_name) || ' COUNTY'), ' (county|parish|municipality)$', ''),
+                                      'st.', 'saint'), '-', ' '), 'ñ', 'n')) AS n
+  FROM localities
+)
+SELECT f.locality_code, min(norm.county_fips) AS fips, count(DISTINCT norm.county_fips) AS matches
+FROM f LEFT JOIN norm ON f.region_code = norm.region_code AND f.n = norm.n
+GROUP BY f.locality_code
+"""
