@@ -4,7 +4,7 @@ the tests compare every job with its statement."""
 
 from __future__ import annotations
 
-from addrforge.plans import access_jobs, conform_jobs, feature_jobs, register_jobs
+from addrforge.plans import access_jobs, catalog_jobs, conform_jobs, feature_jobs, parcel_jobs, register_jobs
 
 ORACLES: dict[str, tuple] = {
     "pending_coordinate_keys": (access_jobs.pending_coordinate_keys, access_jobs.PENDING_COORDINATE_KEYS_SQL),
@@ -22,6 +22,8 @@ ORACLES: dict[str, tuple] = {
     "merge_language_editions": (register_jobs.merge_language_editions, register_jobs.MERGE_LANGUAGE_EDITIONS_SQL),
     "latest_unit_versions": (register_jobs.latest_unit_versions, register_jobs.LATEST_UNIT_VERSIONS_SQL),
     "register_sample_by_date": (register_jobs.register_sample_by_date, register_jobs.REGISTER_SAMPLE_BY_DATE_SQL),
+    "counts_by_region": (catalog_jobs.counts_by_region, catalog_jobs.COUNTS_BY_REGION_SQL),
+    "parcel_extent": (parcel_jobs.parcel_extent, parcel_jobs.PARCEL_EXTENT_SQL),
     "pivot_unit_designators": (register_jobs.pivot_unit_designators, register_jobs.PIVOT_UNIT_DESIGNATORS_SQL),
     "county_name_match": (access_jobs.county_name_match, register_jobs.COUNTY_NAME_MATCH_SQL),
     "parse_point_text": (register_jobs.parse_point_text, register_jobs.PARSE_POINT_TEXT_SQL),

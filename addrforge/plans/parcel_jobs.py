@@ -163,3 +163,12 @@ def write_parcels_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
         "parcel_id", "pid", "municipality_code", "area_text", "geometry").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PARCEL_EXTENT_SQL = """
+WITH v AS (SELECT parcel_id, unnest(flatten(flatten(geometry.parts))) AS p FROM parcels)
+SELECT parcel_id, min(p.x) AS x_min, min(p.y) AS y_min, max(p.x) AS x_max, max(p.y) AS y_max
+FROM v GROUP BY GROUPING SETS ((parcel_id), ())
+"""
