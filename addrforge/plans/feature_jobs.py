@@ -440,3 +440,22 @@ SELECT feature_id, n || x || CASE WHEN s <> '' THEN '-' || s ELSE '' END AS numb
        coalesce(nullif(l, ''), nullif(d, ''), '') AS city
 FROM f
 """
+
+FIELD_PREVIEW_SQL = f"""
+WITH f AS (SELECT DISTINCT source_path, feature_id, props FROM source_features),
+r AS (SELECT source_path, count(DISTINCT feature_id) AS n FROM f GROUP BY source_path),
+k AS (SELECT source_path, list_sort(list(DISTINCT key)) AS fields
+      FROM (SELECT source_path, unnest(map_keys(props)) AS key FROM f) GROUP BY source_path),
+q AS (
+  SELECT source_path, feature_id, props FROM f
+  WHERE NOT coalesce(list_bool_or(list_transform(map_values(props), lambda v: coalesce({_sql_strip("v")}, '') = '')), false)
+), d AS (SELECT DISTINCT ON (source_path, feature_id) * FROM q),
+s AS (
+  SELECT source_path, feature_id,
+         CAST(to_json(map_from_entries(list_sort(map_entries(props)))) AS VARCHAR) AS props_json,
+         row_number() OVER (PARTITION BY source_path ORDER BY feature_id) AS slot
+  FROM d
+)
+SELECT r.source_path, r.n AS rows, k.fields, CAST(coalesce(s.slot, 0) AS INTEGER) AS slot, s.feature_id, s.props_json
+FROM r JOIN k USING (source_path) LEFT JOIN (SELECT * FROM s WHERE slot <= 3) s USING (source_path)
+"""

@@ -33,6 +33,7 @@ ORACLES: dict[str, tuple] = {
     "distinct_field_values": (feature_jobs.distinct_field_values, feature_jobs.DISTINCT_FIELD_VALUES_SQL),
     "harmonize_field_names": (feature_jobs.harmonize_field_names, feature_jobs.HARMONIZE_FIELD_NAMES_SQL),
     "compose_house_number": (feature_jobs.compose_house_number, feature_jobs.COMPOSE_HOUSE_NUMBER_SQL),
+    "field_preview": (feature_jobs.field_preview, feature_jobs.FIELD_PREVIEW_SQL),
     "format_join_fields": (conform_jobs.format_join_fields, feature_jobs.FORMAT_JOIN_FIELDS_SQL),
     "get_address_token": (conform_jobs.get_address_token, feature_jobs.GET_ADDRESS_TOKEN_SQL),
     "mph_to_kph": (conform_jobs.mph_to_kph, feature_jobs.MPH_TO_KPH_SQL),
