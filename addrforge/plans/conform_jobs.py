@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from addrforge.functions import conform as cf
@@ -219,13 +219,15 @@ def split_by_region(spark: SparkSession, data_dir: str, known: tuple[str, ...] =
     for the dropped ones."""
     out = scratch_dir(spark, "by_country")
     rows = _collection_rows(spark, data_dir)
-    is_known = F.col("country").isin(*known)
-    tagged = rows.withColumn("_known", F.coalesce(is_known, F.lit(False)))
+    is_known = F.coalesce(F.col("country").isin(*known), F.lit(False))
+    # the dropped rows are counted while the known ones are written: one pass over the data
+    dropped = Observation("dropped_regions")
+    tagged = rows.withColumn("_known", is_known).observe(dropped, F.count_if(~F.col("_known")).alias("rows"))
     tagged.filter("_known").drop("_known").write.mode("overwrite").partitionBy("country").parquet(out)
     written = spark.read.parquet(out).groupBy("country").agg(F.count("*").alias("rows"))
-    dropped = tagged.filter(~F.col("_known")).agg(F.count("*").alias("rows")).filter(F.col("rows") > 0) \
-        .select(F.lit(None).cast("string").alias("country"), "rows")
-    return written.unionByName(dropped)
+    n_dropped = int(dropped.get["rows"] or 0)
+    lost = spark.createDataFrame([(None, n_dropped)] if n_dropped else [], "country string, rows long")
+    return written.unionByName(lost)
 
 
 def conflate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
