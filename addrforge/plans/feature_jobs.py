@@ -459,3 +459,63 @@ s AS (
 SELECT r.source_path, r.n AS rows, k.fields, CAST(coalesce(s.slot, 0) AS INTEGER) AS slot, s.feature_id, s.props_json
 FROM r JOIN k USING (source_path) LEFT JOIN (SELECT * FROM s WHERE slot <= 3) s USING (source_path)
 """
+
+_UNIT_RE2 = "(?is)\\s((?:unit|apartment|apt|suite|ste|building|bldg|lot)\\b.*|#.*)$"
+
+SPLIT_FULL_ADDRESS_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT feature_id, coalesce({_sql_strip("props['FULL_ADDR']")}, '') AS a
+  FROM source_features WHERE map_contains(props, 'FULL_ADDR')
+), p AS (
+  SELECT feature_id, regexp_extract(a, '^([0-9]+)', 1) AS number,
+         {_sql_strip("regexp_replace(a, '^[0-9]+', '')")} AS s1,
+         {_sql_strip(f"regexp_extract(a, '{_UNIT_RE2}', 1)")} AS unit
+  FROM f
+)
+SELECT feature_id, number,
+       CASE WHEN unit <> '' AND ends_with(s1, unit) THEN {_sql_strip("left(s1, length(s1) - length(unit))")} ELSE s1 END AS street,
+       unit
+FROM p
+"""
+
+AFFIX_CHAIN_STREET_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT feature_id, coalesce({_sql_strip("props['FULL_ADDR']")}, '') AS a
+  FROM source_features WHERE map_contains(props, 'FULL_ADDR')
+), p AS (
+  SELECT feature_id, a, regexp_extract(a, '^([0-9]+)', 1) AS number,
+         {_sql_strip("regexp_replace(a, '^[0-9]+', '')")} AS s1,
+         {_sql_strip(f"regexp_extract(a, '{_UNIT_RE2}', 1)")} AS unit
+  FROM f
+)
+SELECT feature_id,
+       CASE WHEN number <> '' AND starts_with(a, number) THEN {_sql_strip("substr(a, length(number) + 1)")} ELSE a END AS after_number,
+       CASE WHEN unit <> '' AND ends_with(s1, unit) THEN {_sql_strip("left(s1, length(s1) - length(unit))")} ELSE s1 END AS chained_street
+FROM p
+"""
+
+MAP_STREET_TYPES_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT feature_id, coalesce({_sql_strip("props['STTYPE']")}, '') AS t,
+         upper(coalesce({_sql_strip("geom_wkt")}, '')) AS g
+  FROM source_features WHERE map_contains(props, 'STTYPE')
+)
+SELECT feature_id,
+       coalesce(map {{'St': 'Street', 'Ave': 'Avenue', 'Rd': 'Road', 'Ln': 'Lane', 'Dr': 'Drive', 'Ct': 'Court',
+                      'Blvd': 'Boulevard', 'Way': 'Way', 'Pl': 'Place', 'Trl': 'Trail'}}[t], '') AS street_type,
+       CASE WHEN starts_with(g, 'POINT (') AND g <> 'POINT EMPTY' THEN 1 WHEN starts_with(g, 'POLYGON') THEN 2 ELSE 5 END AS accuracy,
+       'xx' AS country
+FROM f
+"""
+
+REGEXP_FIELDS_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT feature_id, coalesce({_sql_strip("props['ADDRESS']")}, '') AS a,
+         coalesce({_sql_strip("props['PLZ']")}, '') AS z
+  FROM source_features WHERE map_contains(props, 'ADDRESS')
+)
+SELECT feature_id, regexp_extract(a, '^([0-9]+)', 1) AS number,
+       regexp_replace(a, '^(?:[0-9]+ )(.*)', '\\1') AS street,
+       regexp_replace(z, '^([\\p{{Nd}}]{{3}})([\\p{{Nd}}]{{2}})$', '\\1 \\2') AS postcode
+FROM f
+"""

@@ -34,6 +34,10 @@ ORACLES: dict[str, tuple] = {
     "harmonize_field_names": (feature_jobs.harmonize_field_names, feature_jobs.HARMONIZE_FIELD_NAMES_SQL),
     "compose_house_number": (feature_jobs.compose_house_number, feature_jobs.COMPOSE_HOUSE_NUMBER_SQL),
     "field_preview": (feature_jobs.field_preview, feature_jobs.FIELD_PREVIEW_SQL),
+    "split_full_address": (conform_jobs.split_full_address, feature_jobs.SPLIT_FULL_ADDRESS_SQL),
+    "affix_chain_street": (conform_jobs.affix_chain_street, feature_jobs.AFFIX_CHAIN_STREET_SQL),
+    "map_street_types": (conform_jobs.map_street_types, feature_jobs.MAP_STREET_TYPES_SQL),
+    "regexp_fields": (conform_jobs.regexp_fields, feature_jobs.REGEXP_FIELDS_SQL),
     "format_join_fields": (conform_jobs.format_join_fields, feature_jobs.FORMAT_JOIN_FIELDS_SQL),
     "get_address_token": (conform_jobs.get_address_token, feature_jobs.GET_ADDRESS_TOKEN_SQL),
     "mph_to_kph": (conform_jobs.mph_to_kph, feature_jobs.MPH_TO_KPH_SQL),
