@@ -84,3 +84,70 @@ def test_catalog_violations(spark, data_root, folder):
             want |= violations(r["path"], r["body"])
     got = {tuple(r) for r in cat.catalog_violations(read_table(spark, data_dir, "manifests")).collect()}
     assert got == want
+
+
+def entries(body):
+    try:
+        doc = json.loads(body, object_pairs_hook=_no_duplicates, parse_constant=_reject_constant)
+    except ValueError:
+        return None, []
+    if not isinstance(doc, dict) or not isinstance(doc.get("layers"), dict):
+        return doc, []
+    out = []
+    for layer, items in doc["layers"].items():
+        if layer in LAYERS and isinstance(items, list):
+            out += [(layer, e) for e in items if isinstance(e, dict)]
+    return doc, out
+
+
+def compact(v):
+    return json.dumps(v, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+
+
+def text(v):
+    return None if v is None else (v if isinstance(v, str) else compact(v))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_read_catalog(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    want = []
+    for r in pq.read_table(os.path.join(data_dir, "manifests.parquet")).to_pylist():
+        if r["snapshot"] != "current":
+            continue
+        doc, items = entries(r["body"])
+        cov = doc.get("coverage") if isinstance(doc, dict) and isinstance(doc.get("coverage"), dict) else {}
+        for layer, e in items:
+            conform = e.get("conform")
+            lic = e.get("license")
+            if isinstance(lic, dict) and isinstance(lic.get("attribution"), bool):
+                attribution = lic["attribution"]
+            else:
+                attribution = isinstance(lic, dict) and any(k.startswith("attribution") and k != "attribution" for k in lic)
+            want.append((r["path"], layer, text(e.get("name")), text(cov.get("country")), text(cov.get("state")),
+                         text(e.get("protocol")), text(e.get("data")),
+                         text(conform.get("format")) if isinstance(conform, dict) else None,
+                         isinstance(conform, dict), e["skip"] if isinstance(e.get("skip"), bool) else False,
+                         text(e.get("language")), attribution, text(e.get("frequency")) or "weekly", compact(e)))
+    got = [tuple(r) for r in cat.read_catalog(read_table(spark, data_dir, "manifests")).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_changed_entries(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    snaps = {"current": {}, "previous": {}}
+    for r in pq.read_table(os.path.join(data_dir, "manifests.parquet")).to_pylist():
+        _, items = entries(r["body"])
+        for layer, e in items:
+            snaps[r["snapshot"]].setdefault((r["path"], layer, text(e.get("name"))), []).append(compact(e))
+    want = {}
+    for key, jsons in snaps["current"].items():
+        prev = snaps["previous"].get(key)
+        changed = [j for j in jsons if prev is None or j not in prev]
+        if changed:
+            want[key] = ("new" if prev is None else "changed", set(changed))
+    got = {tuple(r[:3]): (r["change"], r["entry_json"]) for r in cat.changed_entries(read_table(spark, data_dir, "manifests")).collect()}
+    assert got.keys() == want.keys()
+    for key, (change, j) in got.items():
+        assert change == want[key][0] and j in want[key][1]
