@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from addrforge.functions.geometry import all_vertices, bbox, decode_delta_rings
 from addrforge.operators.cleaning import promote_block_lot, split_comma_address
-from addrforge.operators.joins import locate_by_segment
+from addrforge.operators.joins import locate_by_segment, resolve_references
 from addrforge.session import spread
 from addrforge.sources.pages import first_line, with_labeled_fields
 
@@ -65,3 +65,10 @@ def extract_page_fields(pages: DataFrame, address_label: str = "Property Address
     out = with_labeled_fields(spread(pages).select("page_id", "html")).filter(F.col("fields").isNotNull())
     return out.select("page_id", "fields", first_line(F.col("fields")[address_label]).alias("address"),
                       F.size("fields").alias("labels"))
+
+
+def resolve_address_links(records: DataFrame, entities: DataFrame) -> DataFrame:
+    """Street names and postcodes of address records that link to street and postal entities
+    of their own file by ``#id``; the first link of each kind wins."""
+    resolved = resolve_references(records, ["house_id"], "refs", entities, ["street", "postal"])
+    return resolved.select("file", "house_id", "street", F.col("postal").alias("postcode"))
