@@ -473,3 +473,23 @@ def decode_delta_rings(text: Column | str, zoom: int = 19) -> Column:
         F.lit(4326).alias("srid"),
         F.transform(rings, lambda r: F.array(r)).alias("parts"),
     )).cast(GEOMETRY_TYPE)
+
+
+# ---------------------------------------------------------------- GML positions
+
+_SRS_CODE = r"(?i)EPSG(?::|::|/0/|\.xml#)?([0-9]+)$"
+
+
+def gml_position(pos: Column, srs_name: Column, axis_swap: Column | bool = False) -> Column:
+    """``struct<x, y, srid>`` from a GML ``pos`` text ('x y', blank-separated, extra dimensions
+    ignored) and its ``srsName`` ('EPSG:25833', 'urn:ogc:def:crs:EPSG::25833',
+    'http://www.opengis.net/def/crs/EPSG/0/25833'); ``axis_swap`` reads latitude-first
+    positions. Null when the text does not hold two numbers."""
+    parts = F.split(F.trim(pos), r"\s+")
+    a = F.get(parts, 0).try_cast("double")
+    b = F.get(parts, 1).try_cast("double")
+    swap = axis_swap if isinstance(axis_swap, Column) else F.lit(axis_swap)
+    srid = F.regexp_extract(srs_name, _SRS_CODE, 1)
+    return F.when(a.isNotNull() & b.isNotNull(), F.struct(
+        F.when(swap, b).otherwise(a).alias("x"), F.when(swap, a).otherwise(b).alias("y"),
+        F.when(srid != "", srid.cast("int")).alias("srid")))

@@ -86,3 +86,57 @@ def null_if_in(c: Column | str, placeholders: list[str], case_insensitive: bool
     probe = F.lower(s) if case_insensitive else s
     values = [p.lower() for p in placeholders] if case_insensitive else list(placeholders)
     return F.when((s != "") & ~probe.isin(values), s)
+
+
+# ---------------------------------------------------------------- house numbers
+
+def number_range(first: Column, last: Column, lot: Column | None = None) -> Column:
+    """'first-last' (or 'first' alone), else 'LOT n' from a lot number, else null. Null means
+    absent; the parts are used as given."""
+    lot_text = F.concat(F.lit("LOT "), lot) if lot is not None else F.lit(None).cast("string")
+    return F.trim(F.when(first.isNotNull(), F.when(last.isNotNull(), F.concat(first, F.lit("-"), last)).otherwise(first))
+                  .otherwise(lot_text))
+
+
+def number_from_to(start: Column, end: Column) -> Column:
+    """'from-to' when both are non-empty, else 'from', else null."""
+    s, e = blank_to_null(start), blank_to_null(end)
+    return F.when(s.isNotNull() & e.isNotNull(), F.concat(s, F.lit("-"), e)).otherwise(s)
+
+
+def conscription_number(conscription: Column, orientation: Column, letter: Column) -> Column:
+    """'conscription/orientation' plus the orientation letter, or the conscription number
+    alone when there is no orientation number; null without a conscription number."""
+    c = blank_to_null(conscription)
+    o = F.coalesce(strip(orientation), F.lit(""))
+    return F.when(c.isNotNull(), F.when(o != "", F.concat(c, F.lit("/"), o, F.coalesce(strip(letter), F.lit(""))))
+                  .otherwise(c))
+
+
+def number_with_modifier(number: Column, modifier: Column) -> Column:
+    """A stripped number, prefixed 'KM ' for kilometre addresses (modifier 'KM') or replaced by
+    'S/N' for addresses without a number (modifier 'SN')."""
+    n = strip(number)
+    return F.when(modifier == "KM", F.concat(F.lit("KM "), n)).when(modifier == "SN", F.lit("S/N")).otherwise(n)
+
+
+def number_with_suffix(number: Column, suffix: Column) -> Column:
+    """A number followed by its suffix (a missing suffix adds nothing)."""
+    return F.concat(number, F.coalesce(suffix, F.lit("")))
+
+
+# ---------------------------------------------------------------- codes
+
+def spaces_to_zeros(c: Column | str) -> Column:
+    """Blanks inside a fixed-width code read as zeros ('35 0012' → '3500012')."""
+    return F.translate(col_of(c), " ", "0")
+
+
+def area_code(c: Column | str) -> Column:
+    """A 7-digit area code: shorter codes are zero-filled to 7 characters, and an 8-character
+    code with '00' in its third and fourth places loses them and gains a trailing '0'
+    ('63000010' → '6300100'). Null stays null."""
+    v = col_of(c)
+    padded = F.lpad(v, F.greatest(F.length(v), F.lit(7)), "0")
+    return F.when((F.length(padded) == 8) & (F.substring(padded, 3, 2) == "00"),
+                  F.concat(F.substring(padded, 1, 2), F.substring(padded, 5, 4), F.lit("0"))).otherwise(padded)
