@@ -104,3 +104,31 @@ def read_geojson(spark: SparkSession, paths: str | Sequence[str], whole_files: b
         F.when(is_point, F.get(point, 0)).alias("x"),
         F.when(is_point, F.get(point, 1)).alias("y"),
     )
+
+
+def write_geojson_collections(df: DataFrame, path: str, x: str = "lon", y: str = "lat") -> None:
+    """Write FeatureCollection files: one collection per partition of ``df``, so collections
+    are written in parallel and each stays as large as one partition. Feature JSON is built by
+    Spark; the task only joins its features into one document."""
+    props = [c for c in df.columns if c not in (x, y)]
+    features = df.select(point_feature_json(props, x, y).alias("f"))
+
+    def collect_partition(batches):
+        import pandas as pd
+
+        parts = [b["f"] for b in batches]
+        texts = pd.concat(parts) if parts else pd.Series([], dtype=object)
+        yield pd.DataFrame({"value": ['{"type":"FeatureCollection","features":[' + ",".join(texts) + "]}"]})
+    features.mapInPandas(collect_partition, "value string").write.mode("overwrite").text(path)
+
+
+def read_geojson_collections(spark: SparkSession, path: str) -> DataFrame:
+    """Point features from FeatureCollection files, one collection per line or per file."""
+    doc = T.StructType([T.StructField("features", T.ArrayType(_POINT_FEATURE))])
+    raw = spark.read.schema(doc).json(path)
+    f = F.explode("features").alias("f")
+    return raw.select(f).select(
+        "f.properties.*",
+        F.get(F.col("f.geometry.coordinates"), 0).alias("lon"),
+        F.get(F.col("f.geometry.coordinates"), 1).alias("lat"),
+    )
