@@ -26,35 +26,45 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
 
 
 def merge_intervals(df: DataFrame, lo: str, hi: str, buckets: int = 0) -> DataFrame:
-    """Merge intervals that overlap or touch, transitively, into ``(lo, hi)`` rows.
-
-    Intervals are first merged per range bucket of ``lo`` (no single partition ever holds the
-    raw rows), then the much smaller set of per-bucket runs is merged globally the same way."""
-    def merge(frame: DataFrame, part: list[str]) -> DataFrame:
-        w = Window.partitionBy(*part).orderBy(lo, hi).rowsBetween(Window.unboundedPreceding, -1)
-        marked = frame.withColumn("_prev_hi", F.max(hi).over(w)).withColumn(
-            "_start", F.when(F.col("_prev_hi").isNull() | (F.col(lo) > F.col("_prev_hi")), 1).otherwise(0))
-        w2 = Window.partitionBy(*part).orderBy(lo, hi).rowsBetween(Window.unboundedPreceding, 0)
-        grouped = marked.withColumn("_run", F.sum("_start").over(w2))
-        return grouped.groupBy(*part, "_run").agg(F.min(lo).alias(lo), F.max(hi).alias(hi)).drop("_run")
-
-    base = df.select(lo, hi).filter(F.col(lo).isNotNull() & F.col(hi).isNotNull())
-    if buckets > 1:
-        # Range buckets of lo: runs inside a bucket merge locally, in parallel; runs that cross
-        # buckets are joined in the final pass over the (much smaller) per-bucket runs.
-        a, b = base.agg(F.min(lo), F.max(lo)).first()
-        if a is not None and b is not None and b > a:
-            width = (b - a) / buckets
-            tagged = base.withColumn("_bucket", F.floor((F.col(lo) - F.lit(a)) / F.lit(width)))
-            base = merge(tagged, ["_bucket"]).drop("_bucket")
-    return merge(base.withColumn("_all", F.lit(0)), ["_all"]).drop("_all")
-
-
-def interval_gaps(merged: DataFrame, lo: str, hi: str) -> DataFrame:
-    """Gaps between consecutive merged intervals: (gap_lo, gap_hi)."""
-    w = Window.orderBy(lo)
-    return (
-        merged.withColumn("_next", F.lead(lo).over(w))
-        .filter(F.col("_next").isNotNull())
-        .select(F.col(hi).alias("gap_lo"), F.col("_next").alias("gap_hi"))
-    )
+    """Merge intervals that overlap or touch, transitively, into ``(run, lo, hi)`` rows, where
+    ``run`` numbers the merged intervals 0, 1, 2, ... in order.
+
+    This is a sequential sweep made parallel: intervals sharing a start are first reduced to
+    the longest (partial aggregation, so a hot start value costs nothing), then split into
+    ``buckets`` ranges of ``lo`` by approximate quantiles. Each bucket is swept on its own,
+    seeded with the largest end of all earlier buckets (a prefix maximum over a one-row-per-
+    bucket summary), and run numbers are offset by the run starts of earlier buckets (a prefix
+    sum over the same kind of summary). No step holds more than one bucket's intervals."""
+    spark = df.sparkSession
+    n = buckets if buckets > 1 else int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    base = (df.select(lo, hi).filter(F.col(lo).isNotNull() & F.col(hi).isNotNull())
+            .groupBy(lo).agg(F.max(hi).alias(hi)))
+    cuts = sorted(set(base.approxQuantile(lo, [i / n for i in range(1, n)], 0.001))) if n > 1 else []
+    bucket = F.size(F.filter(F.array(*[F.lit(float(c)) for c in cuts]), lambda c: c <= F.col(lo))) if cuts \
+        else F.lit(0)
+    tagged = base.withColumn("_b", bucket.cast("int"))
+
+    # largest end of all earlier buckets, from a one-row-per-bucket summary
+    ends = tagged.groupBy("_b").agg(F.max(hi).alias("_bmax"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select("_b", F.max("_bmax").over(before).alias("_carry"))
+    tagged = tagged.join(F.broadcast(carry), "_b")
+
+    inside = Window.partitionBy("_b").orderBy(lo, hi).rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.greatest(F.max(hi).over(inside), F.col("_carry"))
+    marked = tagged.withColumn("_start", F.when(prev.isNull() | (F.col(lo) > prev), 1).otherwise(0))
+    upto = Window.partitionBy("_b").orderBy(lo, hi).rowsBetween(Window.unboundedPreceding, 0)
+    marked = marked.withColumn("_local", F.sum("_start").over(upto))
+
+    # run numbers continue from the run starts of earlier buckets
+    starts = marked.groupBy("_b").agg(F.sum("_start").alias("_n"))
+    offsets = starts.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    runs = marked.join(F.broadcast(offsets), "_b").withColumn("run", F.col("_offset") + F.col("_local") - 1)
+    return runs.groupBy("run").agg(F.min(lo).alias(lo), F.max(hi).alias(hi))
+
+
+def interval_gaps(merged: DataFrame, lo: str, hi: str, run: str = "run") -> DataFrame:
+    """Gaps between consecutive merged intervals, ``(gap_lo, gap_hi)``: each run's end paired
+    with the start of the run numbered one higher (an equi-join, not a global ordering)."""
+    nxt = merged.select((F.col(run) - 1).alias(run), F.col(lo).alias("gap_hi"))
+    return merged.join(nxt, run).select(F.col(hi).alias("gap_lo"), "gap_hi")

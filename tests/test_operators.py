@@ -81,3 +81,40 @@ def test_locate_by_segment(spark):
     got = {r["id"]: (r["located_by"], r["lon"], r["lat"]) for r in out.collect()}
     assert got == {"a": ("fix", 1.0, 2.0), "b": ("face", 2.0, 0.0), "c": ("malformed", None, None),
                    "d": ("face", 0.0, 2.0), "e": ("none", None, None), "f": ("none", None, None)}
+
+
+def test_merge_intervals_and_gaps(spark):
+    from addrforge.operators.windows import interval_gaps, merge_intervals
+
+    rows = [(0.0, 2.0), (2.0, 3.0), (1.0, 1.5), (5.0, 6.0), (5.0, 5.5), (None, 1.0), (10.0, 10.0), (7.0, 9.0),
+            (8.0, 8.5), (0.0, 0.5)]
+    df = spark.createDataFrame(rows, "lo double, hi double")
+    for buckets in (0, 2, 3, 50):
+        merged = merge_intervals(df, "lo", "hi", buckets=buckets)
+        got = sorted(tuple(r) for r in merged.collect())
+        assert got == [(0, 0.0, 3.0), (1, 5.0, 6.0), (2, 7.0, 9.0), (3, 10.0, 10.0)]
+        gaps = sorted(tuple(r) for r in interval_gaps(merged, "lo", "hi").collect())
+        assert gaps == [(3.0, 5.0), (6.0, 7.0), (9.0, 10.0)]
+
+
+def test_merge_intervals_brute_force(spark):
+    import random
+
+    from addrforge.operators.windows import merge_intervals
+
+    rnd = random.Random(7)
+    rows = []
+    for _ in range(400):
+        a = rnd.randint(0, 300) / 2
+        rows.append((a, a + rnd.choice([0, 0.5, 1, 3])))
+    rows += [(42.0, 42.5)] * 50  # one start held by many intervals
+    want, cur = [], None
+    for a, b in sorted(rows):
+        if cur and a <= cur[1]:
+            cur[1] = max(cur[1], b)
+        else:
+            cur = [a, b]
+            want.append(cur)
+    df = spark.createDataFrame(rows, "lo double, hi double")
+    got = sorted(tuple(r) for r in merge_intervals(df, "lo", "hi", buckets=7).collect())
+    assert got == [(i, a, b) for i, (a, b) in enumerate(want)]
