@@ -87,7 +87,15 @@ def read_archived_delimited(spark: SparkSession, paths: str | Sequence[str], sep
     """Delimited members with a header line, as ``member`` plus text columns named by the header
     of the first member; every data line of every wanted member appears once."""
     lines = read_archive_lines(spark, paths, suffixes, folder, exclude, recursive)
-    head = lines.filter(F.col("line_no") == 0).orderBy("member").select("line").limit(1).collect()
+    # the column names come from the header of the first archive that has a wanted member;
+    # probing archive by archive keeps the probe from decompressing everything twice
+    roots = [paths] if isinstance(paths, str) else list(paths)
+    head = []
+    for archive in sorted(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(roots).inputFiles()):
+        head = (read_archive_lines(spark, archive, suffixes, folder, exclude, recursive)
+                .filter(F.col("line_no") == 0).orderBy("member").select("line").limit(1).collect())
+        if head:
+            break
     if not head:
         return spark.createDataFrame([], "member string")
     names = [n.strip().strip('"') for n in head[0]["line"].split(sep)]
