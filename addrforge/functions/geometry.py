@@ -59,38 +59,42 @@ def wkt_point(text: Column | str) -> Column:
 
 def wkt_polygon_rings(text: Column | str) -> Column:
     """Rings of WKT 'POLYGON ((x y, ...), (...))' text as arrays of points; null when any
-    coordinate pair is malformed or the text is not a polygon."""
+    coordinate pair is malformed or the text is not a polygon. The ring texts are split once
+    and bound to a lambda variable, so validation and parsing share them."""
     t = _c(text)
     body = F.regexp_extract(t, _POLYGON_BODY_RE, 1)
-    rings_text = F.regexp_extract_all(body, F.lit(_RING_RE), 1)
-    pairs = F.transform(rings_text, lambda r: F.split(r, ","))
-    all_ok = F.forall(pairs, lambda ring: (F.size(ring) > 0) & F.forall(ring, lambda p: p.rlike(_PAIR_RE)))
-    rings = F.transform(
-        pairs,
-        lambda ring: F.transform(
-            ring,
-            lambda p: F.struct(
-                F.regexp_extract(p, _PAIR_RE, 1).cast("double").alias("x"),
-                F.regexp_extract(p, _PAIR_RE, 2).cast("double").alias("y"),
+    split_rings = F.transform(F.regexp_extract_all(body, F.lit(_RING_RE), 1), lambda r: F.split(r, ","))
+
+    def parse(pairs: Column) -> Column:
+        all_ok = F.forall(pairs, lambda ring: (F.size(ring) > 0) & F.forall(ring, lambda p: p.rlike(_PAIR_RE)))
+        rings = F.transform(
+            pairs,
+            lambda ring: F.transform(
+                ring,
+                lambda p: F.struct(
+                    F.regexp_extract(p, _PAIR_RE, 1).cast("double").alias("x"),
+                    F.regexp_extract(p, _PAIR_RE, 2).cast("double").alias("y"),
+                ),
             ),
-        ),
-    )
-    return F.when(t.rlike(_POLYGON_BODY_RE) & (F.size(rings_text) > 0) & all_ok, rings)
+        )
+        return F.when((F.size(pairs) > 0) & all_ok, rings)
+    return F.when(t.rlike(_POLYGON_BODY_RE), let(split_rings, parse))
 
 
 def wkt_geometry(text: Column | str, srid: Column | int | None = None) -> Column:
-    """A geometry struct (Point or Polygon) from WKT text; null when unparseable."""
+    """A geometry struct (Point or Polygon) from WKT text; null when unparseable. The polygon
+    parse runs only for text that is not a point, once (bound with :func:`let`)."""
     t = _c(text)
-    pt = wkt_point(t)
-    rings = wkt_polygon_rings(t)
     srid_col = F.lit(srid).cast("int") if not isinstance(srid, Column) else srid.cast("int")
-    return (
-        F.when(pt.isNotNull(), F.struct(F.lit("Point").alias("type"), srid_col.alias("srid"),
-                                        F.array(F.array(F.array(pt))).alias("parts")))
-        .when(rings.isNotNull(), F.struct(F.lit("Polygon").alias("type"), srid_col.alias("srid"),
-                                          F.array(rings).alias("parts")))
-        .cast(GEOMETRY_TYPE)
-    )
+
+    def polygon(rings: Column) -> Column:
+        return F.when(rings.isNotNull(), F.struct(F.lit("Polygon").alias("type"), srid_col.alias("srid"),
+                                                  F.array(rings).alias("parts")).cast(GEOMETRY_TYPE))
+
+    pt = wkt_point(t)
+    return F.when(pt.isNotNull(), F.struct(F.lit("Point").alias("type"), srid_col.alias("srid"),
+                                           F.array(F.array(F.array(pt))).alias("parts")).cast(GEOMETRY_TYPE)) \
+        .otherwise(let(wkt_polygon_rings(t), polygon)).cast(GEOMETRY_TYPE)
 
 
 def all_vertices(geometry: Column | str) -> Column:
