@@ -151,3 +151,72 @@ def test_changed_entries(spark, data_root, folder):
     assert got.keys() == want.keys()
     for key, (change, j) in got.items():
         assert change == want[key][0] and j in want[key][1]
+
+
+def _features(data_dir):
+    counts, filled = {}, {}
+    for f in pq.read_table(os.path.join(data_dir, "source_features.parquet")).to_pylist():
+        key = (f["source_path"], f["layer_name"])
+        counts.setdefault(key, set()).add(f["feature_id"])
+        any_value = any(v not in (None, "") for v in dict(f["props"] or {}).values())
+        filled[key] = filled.get(key, False) or any_value
+    return counts, filled
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_run_status(spark, data_root, folder):
+    from addrforge.plans import catalog_jobs
+
+    data_dir = os.path.join(data_root, folder)
+    counts, _ = _features(data_dir)
+    want = []
+    for r in pq.read_table(os.path.join(data_dir, "manifests.parquet")).to_pylist():
+        if r["snapshot"] != "current":
+            continue
+        broken = violations(r["path"], r["body"])
+        doc, items = entries(r["body"])
+        if doc is None:
+            want.append((r["path"], "addresses", None, 0, "failed"))
+            continue
+        file_level = any(not p.startswith("/layers/") for _, p, _ in broken)
+        index = {}
+        for layer, e in items:
+            i = index.get(layer, 0)
+            # position of this entry among the layer's items, objects or not
+            raw = json.loads(r["body"])["layers"][layer]
+            while not isinstance(raw[i], dict):
+                i += 1
+            index[layer] = i + 1
+            ptr = f"/layers/{layer}/{i}"
+            failed = file_level or any(p == ptr or p.startswith(ptr + "/") for _, p, _ in broken)
+            name = text(e.get("name"))
+            n = len(counts.get((r["path"], name), ()))
+            verdict = ("failed" if failed else "no features" if n == 0
+                       else "skipped" if e.get("skip") is True
+                       else "source problem" if not isinstance(e.get("conform"), dict) else "success")
+            want.append((r["path"], layer, name, n, verdict))
+    got = [tuple(r) for r in catalog_jobs.run_status(spark, data_dir).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_audit_delivery(spark, data_root, folder):
+    from addrforge.plans import catalog_jobs
+
+    data_dir = os.path.join(data_root, folder)
+    counts, filled = _features(data_dir)
+    expected = set()
+    for r in pq.read_table(os.path.join(data_dir, "manifests.parquet")).to_pylist():
+        if r["snapshot"] == "current":
+            _, items = entries(r["body"])
+            expected |= {(r["path"], text(e.get("name"))) for _, e in items if e.get("skip") is not True}
+    want = set()
+    for key in expected | set(counts):
+        if key not in counts:
+            want.add((*key, "missing"))
+        elif key not in expected:
+            want.add((*key, "unexpected"))
+        elif not filled[key]:
+            want.add((*key, "empty"))
+    got = {tuple(r) for r in catalog_jobs.audit_delivery(spark, data_dir).collect()}
+    assert got == want
