@@ -7,7 +7,8 @@ is one feature as raw JSON with the offset of its page; parsing is left to Spark
 functions, in the JVM.
 
 Three paging dialects are understood: ``esri`` (``resultOffset``/``resultRecordCount``),
-``ogc`` (OGC API Features ``offset``/``limit``) and ``odata`` (``$skip``/``$top``). The
+``ogc`` (OGC API Features ``offset``/``limit``) and ``odata`` (``$skip``/``$top``); ESRI
+services can also be paged by ranges of object ids between the smallest and largest id. The
 transport is chosen by the URL: ``http(s)://`` fetches over the network, ``file://`` replays
 responses recorded in a folder (one file per request, named by :func:`recorded_name`), which
 is how the reader is tested without a server.
@@ -15,6 +16,7 @@ is how the reader is tested without a server.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import urllib.parse
@@ -51,6 +53,18 @@ def page_params(dialect: str, offset: int, size: int, where: str, fields: str) -
     raise ValueError(f"unknown dialect {dialect}")
 
 
+def id_range_params(id_field: str, where: str) -> dict[str, str]:
+    """ESRI statistics request for the smallest and largest object id."""
+    stats = [{"statisticType": "min", "onStatisticField": id_field, "outStatisticFieldName": "lo"},
+             {"statisticType": "max", "onStatisticField": id_field, "outStatisticFieldName": "hi"}]
+    return {"where": where, "outStatistics": json.dumps(stats, separators=(",", ":")), "f": "json"}
+
+
+def id_page_params(id_field: str, lo: int, hi: int, where: str, fields: str) -> dict[str, str]:
+    """ESRI request for the features whose object id lies in ``[lo, hi]``."""
+    return {"where": f"({where}) AND {id_field} >= {lo} AND {id_field} <= {hi}", "outFields": fields, "f": "json"}
+
+
 def count_of(dialect: str, doc: dict) -> int:
     key = {"esri": "count", "ogc": "numberMatched", "odata": "@odata.count"}[dialect]
     return int(doc[key])
@@ -61,9 +75,10 @@ def features_of(dialect: str, doc: dict) -> list:
 
 
 def recorded_name(params: dict[str, str]) -> str:
-    """The file name under which the response to ``params`` is recorded."""
+    """The file name under which the response to ``params`` is recorded: a digest of the
+    canonical (sorted) query string, since queries can be longer than a file name may be."""
     query = urllib.parse.urlencode(sorted(params.items()))
-    return urllib.parse.quote(query, safe="") + ".json"
+    return hashlib.sha1(query.encode("utf-8")).hexdigest() + ".json"
 
 
 def fetch(url: str, params: dict[str, str], headers: dict[str, str], timeout: float = 60.0) -> dict:
@@ -78,9 +93,9 @@ def fetch(url: str, params: dict[str, str], headers: dict[str, str], timeout: fl
 
 
 class PagePartition(InputPartition):
-    def __init__(self, offset: int, size: int):
-        super().__init__((offset, size))
-        self.offset, self.size = offset, size
+    def __init__(self, offset: int, size: int, id_range: tuple[int, int] | None = None):
+        super().__init__((offset, size, id_range))
+        self.offset, self.size, self.id_range = offset, size, id_range
 
 
 class FeatureServiceReader(DataSourceReader):
@@ -91,14 +106,29 @@ class FeatureServiceReader(DataSourceReader):
         self.where = options.get("where", "1=1")
         self.fields = options.get("fields", "*")
         self.headers = json.loads(options.get("headers", "{}"))
+        self.paging = options.get("paging", "offset")
+        self.id_field = options.get("id_field", "OBJECTID")
 
     def partitions(self) -> list[InputPartition]:
+        if self.paging == "ids":
+            # only the id bounds come to the driver; each range of page_size ids is one page
+            doc = fetch(self.url, id_range_params(self.id_field, self.where), self.headers)
+            feats = doc.get("features") or [{}]
+            lo, hi = feats[0].get("attributes", {}).get("lo"), feats[0].get("attributes", {}).get("hi")
+            if lo is None or hi is None:
+                return []
+            lo, hi = int(lo), int(hi)
+            return [PagePartition(a, self.page_size, (a, min(a + self.page_size - 1, hi)))
+                    for a in range(lo, hi + 1, self.page_size)]
         total = count_of(self.dialect, fetch(self.url, count_params(self.dialect, self.where), self.headers))
         return [PagePartition(o, min(self.page_size, total - o)) for o in range(0, total, self.page_size)]
 
     def read(self, partition: PagePartition) -> Iterator[tuple]:
-        doc = fetch(self.url, page_params(self.dialect, partition.offset, partition.size, self.where, self.fields),
-                    self.headers)
+        if partition.id_range is not None:
+            params = id_page_params(self.id_field, *partition.id_range, self.where, self.fields)
+        else:
+            params = page_params(self.dialect, partition.offset, partition.size, self.where, self.fields)
+        doc = fetch(self.url, params, self.headers)
         for feature in features_of(self.dialect, doc)[: partition.size]:
             yield partition.offset, json.dumps(feature, ensure_ascii=False)
 
@@ -119,12 +149,17 @@ class FeatureServiceSource(DataSource):
 
 
 def read_feature_service(spark: SparkSession, url: str, dialect: str = "esri", page_size: int = DEFAULT_PAGE_SIZE,
-                         where: str = "1=1", fields: str = "*", headers: dict[str, str] | None = None) -> DataFrame:
-    """Every feature of the service: ``page_offset`` and the feature's JSON text."""
+                         where: str = "1=1", fields: str = "*", headers: dict[str, str] | None = None,
+                         paging: str = "offset", id_field: str = "OBJECTID") -> DataFrame:
+    """Every feature of the service: ``page_offset`` (the page's first offset, or first id when
+    paging by id ranges) and the feature's JSON text. ``paging='ids'`` (ESRI) splits the
+    object-id span into ranges of ``page_size`` ids, for services whose offset paging is slow
+    or unsupported."""
     spark.dataSource.register(FeatureServiceSource)
     return (spark.read.format(FORMAT).option("url", url).option("dialect", dialect)
             .option("page_size", str(page_size)).option("where", where).option("fields", fields)
-            .option("headers", json.dumps(headers or {})).load())
+            .option("headers", json.dumps(headers or {})).option("paging", paging).option("id_field", id_field)
+            .load())
 
 
 def esri_points(features: DataFrame, attributes: str = "map<string,string>") -> DataFrame:
