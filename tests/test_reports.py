@@ -61,3 +61,48 @@ def test_source_quality_report(spark, setup):
     def norm(found):
         return {r[:7] + ((round(r[7], 9) if r[7] is not None else None),) for r in found}
     assert norm(got) == norm(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_register_snapshot_addresses(spark, data_root, folder):
+    import datetime
+    import re
+
+    from addrforge.plans import register_jobs
+
+    data_dir = os.path.join(data_root, folder)
+    at = datetime.datetime(2024, 1, 1)
+
+    def naive(t):
+        return t.astimezone(datetime.timezone.utc).replace(tzinfo=None) if t is not None and t.tzinfo else t
+
+    def table(name):
+        return pq.read_table(os.path.join(data_dir, f"{name}.parquet")).to_pylist()
+    best = {}
+    for v in table("unit_versions"):
+        vf, vt = naive(v["valid_from"]), naive(v["valid_to"])
+        if vf <= at and (vt is None or at < vt) and v["registered_to"] is None and v["status"] == "active":
+            if v["unit_id"] not in best or vf > naive(best[v["unit_id"]]["valid_from"]):
+                best[v["unit_id"]] = v
+    houses = {h["house_id"]: h for h in table("house_numbers")}
+    streets = {}
+    for s in table("streets"):
+        streets.setdefault((s["municipality_code"], s["street_code"]), s["name"])
+    point = re.compile(r"^\s*POINT\s*\(\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s+"
+                       r"([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\)\s*$", re.I)
+    want = set()
+    for u, v in best.items():
+        h = houses.get(v["house_id"])
+        number = street = postcode = place = lon = lat = None
+        if h is not None:
+            n = h["number_text"].strip()
+            number = None if n == "" or n.lower() in ("0", "n/a") else n
+            street = streets.get((h["municipality_code"], h["street_code"]))
+            postcode, place = h["postcode"], h["place_name"]
+            m = point.match(h["point_wkt"] or "")
+            lon, lat = (float(m.group(1)), float(m.group(2))) if m else (None, None)
+        parts = [p.strip() for p in (v["floor"], v["door"]) if p is not None and p.strip() != ""]
+        unit = " ".join(parts) if parts else None
+        want.add((u, v["house_id"], number, street, unit, postcode, place, lon, lat))
+    got = {tuple(r) for r in register_jobs.register_snapshot_addresses(spark, data_dir).collect()}
+    assert got == want
