@@ -56,3 +56,36 @@ def test_parcel_address_join(spark, data_root, folder):
             want[(house, pid, num)] += 1
     got = Counter(tuple(r) for r in parcel_jobs.parcel_address_join(spark, data_dir).collect())
     assert got == want
+
+
+def ring_sums(ring, ox, oy):
+    """Signed area and first moments of a ring, relative to (ox, oy) for precision."""
+    s = cx = cy = 0.0
+    for i in range(len(ring)):
+        a, b = ring[i], ring[(i + 1) % len(ring)]
+        ax, ay, bx, by = a["x"] - ox, a["y"] - oy, b["x"] - ox, b["y"] - oy
+        c = ax * by - bx * ay
+        s, cx, cy = s + c, cx + (ax + bx) * c, cy + (ay + by) * c
+    return s / 2, cx / 6, cy / 6
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parcel_centroids(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = {r["parcel_id"]: (r["x"], r["y"], r["area"]) for r in parcel_jobs.parcel_centroids(spark, data_dir).collect()}
+    for p in pq.read_table(os.path.join(data_dir, "parcels.parquet")).to_pylist():
+        area = mx = my = 0.0
+        origin = p["geometry"]["parts"][0][0][0]
+        ox, oy = origin["x"], origin["y"]
+        for part in p["geometry"]["parts"]:
+            for k, ring in enumerate(part):
+                a, cx, cy = ring_sums(ring, ox, oy)
+                w = 1.0 if k == 0 else -1.0
+                sign = 1.0 if a > 0 else -1.0 if a < 0 else 0.0
+                area, mx, my = area + w * abs(a), mx + w * sign * cx, my + w * sign * cy
+        x, y, got_area = got[p["parcel_id"]]
+        assert got_area == pytest.approx(area, rel=1e-9, abs=1e-18)
+        if area == 0:
+            assert x is None and y is None
+        else:
+            assert x == pytest.approx(ox + mx / area, rel=1e-9) and y == pytest.approx(oy + my / area, rel=1e-9)
