@@ -89,3 +89,53 @@ def test_parcel_centroids(spark, data_root, folder):
             assert x is None and y is None
         else:
             assert x == pytest.approx(ox + mx / area, rel=1e-9) and y == pytest.approx(oy + my / area, rel=1e-9)
+
+
+def _orient(a, b, c):
+    v = (b["x"] - a["x"]) * (c["y"] - a["y"]) - (b["y"] - a["y"]) * (c["x"] - a["x"])
+    return (v > 0) - (v < 0)
+
+
+def _on_segment(a, b, c):
+    return min(a["x"], b["x"]) <= c["x"] <= max(a["x"], b["x"]) and min(a["y"], b["y"]) <= c["y"] <= max(a["y"], b["y"])
+
+
+def segments_touch(a, b, c, d):
+    o1, o2, o3, o4 = _orient(a, b, c), _orient(a, b, d), _orient(c, d, a), _orient(c, d, b)
+    if o1 != o2 and o3 != o4:
+        return True
+    return ((o1 == 0 and _on_segment(a, b, c)) or (o2 == 0 and _on_segment(a, b, d))
+            or (o3 == 0 and _on_segment(c, d, a)) or (o4 == 0 and _on_segment(c, d, b)))
+
+
+def edges(parts):
+    return [(r[i], r[(i + 1) % len(r)]) for part in parts for r in part for i in range(len(r))]
+
+
+def intersects(pa, pb):
+    ea, eb = edges(pa), edges(pb)
+    if any(segments_touch(a, b, c, d) for a, b in ea for c, d in eb):
+        return True
+    return contains(pb, pa[0][0][0]["x"], pa[0][0][0]["y"]) or contains(pa, pb[0][0][0]["x"], pb[0][0][0]["y"])
+
+
+def box(parts):
+    xs = [v["x"] for part in parts for r in part for v in r]
+    ys = [v["y"] for part in parts for r in part for v in r]
+    return min(xs), max(xs), min(ys), max(ys)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_building_parcel_join(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    parcels = [(p["parcel_id"], p["geometry"]["parts"], box(p["geometry"]["parts"]))
+               for p in pq.read_table(os.path.join(data_dir, "parcels.parquet")).to_pylist()]
+    want = {}
+    for b in pq.read_table(os.path.join(data_dir, "buildings.parquet")).to_pylist():
+        parts = b["geometry"]["parts"]
+        x0, x1, y0, y1 = box(parts)
+        hits = [pid for pid, pp, (a0, a1, c0, c1) in parcels
+                if a0 <= x1 and x0 <= a1 and c0 <= y1 and y0 <= c1 and intersects(parts, pp)]
+        want[b["building_id"]] = (min(hits) if hits else None, len(hits))
+    got = {r["building_id"]: (r["parcel_id"], r["parcels"]) for r in parcel_jobs.building_parcel_join(spark, data_dir).collect()}
+    assert got == want
