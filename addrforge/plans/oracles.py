@@ -15,6 +15,7 @@ ORACLES: dict[str, tuple] = {
     "town_code_any_match": (access_jobs.town_code_any_match, access_jobs.TOWN_CODE_ANY_MATCH_SQL),
     "attach_harvest_locations": (access_jobs.attach_harvest_locations, access_jobs.ATTACH_HARVEST_LOCATIONS_SQL),
     "backfill_access_coordinates": (access_jobs.backfill_access_coordinates, access_jobs.BACKFILL_ACCESS_COORDINATES_SQL),
+    "export_access_csv": (access_jobs.export_access_csv, access_jobs.EXPORT_ACCESS_CSV_SQL),
     "coordinate_completeness": (access_jobs.coordinate_completeness, access_jobs.COORDINATE_COMPLETENESS_SQL),
     "house_number_sentinels": (register_jobs.house_number_sentinels, register_jobs.HOUSE_NUMBER_SENTINELS_SQL),
     "enrich_house_streets": (register_jobs.enrich_house_streets, register_jobs.ENRICH_HOUSE_STREETS_SQL),
