@@ -139,3 +139,13 @@ def test_building_parcel_join(spark, data_root, folder):
         want[b["building_id"]] = (min(hits) if hits else None, len(hits))
     got = {r["building_id"]: (r["parcel_id"], r["parcels"]) for r in parcel_jobs.building_parcel_join(spark, data_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_write_parcels_parquet_round_trip(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    src = pq.read_table(os.path.join(data_dir, "parcels.parquet")).to_pylist()
+    back = [r.asDict(recursive=True) for r in parcel_jobs.write_parcels_parquet(spark, data_dir).collect()]
+    def by_id(r):
+        return r["parcel_id"]
+    assert sorted(back, key=by_id) == sorted(src, key=by_id)
