@@ -106,3 +106,35 @@ def test_register_snapshot_addresses(spark, data_root, folder):
         want.add((u, v["house_id"], number, street, unit, postcode, place, lon, lat))
     got = {tuple(r) for r in register_jobs.register_snapshot_addresses(spark, data_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_split_by_gazetteer(spark, data_root, folder):
+    from addrforge.plans import register_jobs
+
+    data_dir = os.path.join(data_root, folder)
+
+    def table(name):
+        return pq.read_table(os.path.join(data_dir, f"{name}.parquet")).to_pylist()
+    names = {}
+    for loc in table("localities"):
+        names.setdefault(loc["name"].lower(), loc["name"])
+    streets = {}
+    for s in table("streets"):
+        streets.setdefault((s["municipality_code"], s["street_code"]), s["name"])
+    want = set()
+    for h in table("house_numbers"):
+        name = streets.get((h["municipality_code"], h["street_code"]))
+        if name is None:
+            continue
+        text = name if h["place_name"] is None else f"{name} {h['place_name']}"
+        words = text.split(" ")
+        best = None
+        for k in range(1, len(words)):
+            suffix, prefix = " ".join(words[k:]), " ".join(words[:k])
+            if suffix.lower() in names and prefix.strip() and (best is None or len(suffix) > len(best[1])):
+                best = (prefix.strip(), suffix)
+        want.add((h["house_id"], best[0], best[1]) if best else (h["house_id"], text, None))
+    got = {tuple(r) for r in register_jobs.split_by_gazetteer(spark, data_dir).collect()}
+    got_loc = {(h, s, (l.lower() if l else None)) for h, s, l in got}
+    assert got_loc == {(h, s, (l.lower() if l else None)) for h, s, l in want}
