@@ -138,3 +138,23 @@ def test_split_by_gazetteer(spark, data_root, folder):
     got = {tuple(r) for r in register_jobs.split_by_gazetteer(spark, data_dir).collect()}
     got_loc = {(h, s, (l.lower() if l else None)) for h, s, l in got}
     assert got_loc == {(h, s, (l.lower() if l else None)) for h, s, l in want}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_join_with_fallback_keeps_rows_and_keys(spark, data_root, folder):
+    from addrforge.plans import access_jobs
+
+    data_dir = os.path.join(data_root, folder)
+    locs = {}
+    for loc in pq.read_table(os.path.join(data_dir, "localities.parquet")).to_pylist():
+        locs.setdefault(loc["town_code"], set()).add(loc["locality_code"])
+    access = pq.read_table(os.path.join(data_dir, "civic_access.parquet")).to_pylist()
+    rows = access_jobs.join_with_fallback(spark, data_dir).collect()
+    assert {r["access_id"] for r in rows} == {a["access_id"] for a in access}
+    for r in rows:
+        if r["match_stage"] == "direct":
+            assert r["matched_key"] == r["town_code"] and r["locality_code"] in locs[r["town_code"]]
+        elif r["match_stage"] == "fallback":
+            assert r["town_code"] not in locs and r["locality_code"] in locs[r["matched_key"]]
+        else:
+            assert r["match_stage"] == "unmatched" and r["locality_code"] is None and r["town_code"] not in locs
