@@ -158,3 +158,25 @@ def test_join_with_fallback_keeps_rows_and_keys(spark, data_root, folder):
             assert r["town_code"] not in locs and r["locality_code"] in locs[r["matched_key"]]
         else:
             assert r["match_stage"] == "unmatched" and r["locality_code"] is None and r["town_code"] not in locs
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_locality_hierarchy_levels(spark, data_root, folder):
+    from addrforge.plans import access_jobs
+
+    data_dir = os.path.join(data_root, folder)
+    locs = pq.read_table(os.path.join(data_dir, "localities.parquet")).to_pylist()
+    names = {loc["locality_code"]: loc["name"] for loc in locs}
+    municipalities = {}
+    for loc in locs:
+        municipalities.setdefault(loc["locality_code"][:5], set()).add(loc["municipality_name"])
+    rows = access_jobs.locality_hierarchy(spark, data_dir).collect()
+    assert len({r["access_id"] for r in rows}) == len(rows)
+    for r in rows:
+        code = r["locality_code"]
+        if code is None:
+            assert r["municipality_code"] is None and r["locality_name"] is None
+            continue
+        assert r["locality_name"] == names.get(code)
+        assert r["municipality_code"] == code[:5] and r["region_code"] == code[:2]
+        assert r["municipality_name"] in municipalities[code[:5]]
