@@ -38,7 +38,7 @@ LEAST_TIMES = 20
 REMEMBERED = 1_000_000
 
 #: Fragments of documents that are scored at once.
-BATCH_FRAGMENTS = 1_000_000
+BATCH_FRAGMENTS = 500_000
 
 #: Character classes: end marks, a to z, others by code, and everything that is no letter.
 CLASSES = 48
@@ -271,37 +271,56 @@ def train(rows: Iterable[tuple[str | None, int]]) -> ToxicityModel:
     return model
 
 
+def _scorer(model: ToxicityModel):
+    """A function from a column of texts to their scores, which remembers fragments it has met."""
+    known: dict[str, float] = {}
+
+    def scores(texts: pa.Array) -> np.ndarray:
+        told, waiting, held = [], [], 0
+
+        def judge() -> None:
+            if len(known) > REMEMBERED:
+                known.clear()
+            new = list(set().union(*waiting) - known.keys())
+            known.update(zip(new, model.decide(new).tolist()))
+            told.extend(evidence(list(map(known.__getitem__, words))) for words in waiting)
+            waiting.clear()
+
+        for text in texts:
+            waiting.append(set(fragments(text.as_py() or "")))
+            held += len(waiting[-1])
+            if held > BATCH_FRAGMENTS:
+                judge()
+                held = 0
+        judge()
+        return model.probability(np.array(told).reshape(-1, 3))
+
+    return scores
+
+
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score)`` per row of ``docs``: the probability, from 0 to 1, that the whole text
     is toxic. A null or empty text has no fragment and scores as an empty one. Repeated rows score
     alike; other columns are not read."""
 
     def batches(parts):
-        known: dict[str, float] = {}
+        scores = _scorer(model)
+        for part in parts:
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores(part.column(1)), pa.float64())], names=["doc_id", "score"])
 
-        def scored(ids: list, texts: list[set[str]]):
-            new = set().union(*texts)
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = list(new - known.keys())
-            known.update(zip(new, model.decide(new).tolist()))
-            told = np.array([evidence(list(map(known.__getitem__, words))) for words in texts])
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(model.probability(told), pa.float64())],
-                                              names=["doc_id", "score"])
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(batches, "doc_id long, score double")
 
-        ids, texts, held = [], [], 0
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text is not toxic (a score below one half)."""
+    column = docs.columns.index("text")
+
+    def batches(parts):
+        scores = _scorer(model)
         for part in parts:
-            for doc_id, text in zip(*part.columns):
-                ids.append(doc_id.as_py())
-                texts.append(set(fragments(text.as_py() or "")))
-                held += len(texts[-1])
-                if held > BATCH_FRAGMENTS:
-                    yield scored(ids, texts)
-                    ids, texts, held = [], [], 0
-        if ids:
-            yield scored(ids, texts)
+            yield part.filter(pa.array(scores(part.column(column)) < 0.5))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(batches, "doc_id long, score double")
+    return docs.mapInArrow(batches, docs.schema)
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> list[tuple[str | None, int]]:
@@ -318,16 +337,13 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def keep_clean(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that a machine trained on ``labels`` finds toxic."""
-    model = train(training_sample(docs, labels.filter(~held_out())))
-    toxic = score_documents(docs, model).filter("score >= 0.5").select("doc_id").distinct()
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["doc_id"]), "left_anti")
+def trained_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The machine fitted on those ``labels`` that are not held out."""
+    return train(training_sample(docs, labels.filter(~held_out())))
 
 
 def score_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity scores of all ``documents``, with ``labels`` of four fifths as training data."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    model = train(training_sample(docs, labels.filter(~held_out())))
-    return score_documents(docs, model).select("doc_id", held_out().alias("held_out"), "score",
+    return score_documents(docs, trained_model(docs, labels)).select("doc_id", held_out().alias("held_out"), "score",
                                                (F.col("score") >= 0.5).cast("int").alias("predicted"))
