@@ -19,9 +19,9 @@ from addrforge.tables import read_table
 WINDOW = 2048
 END_OF_TEXT = 1
 #: Words whose ids one Python process remembers, before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 #: Rests of documents that are packed together: at most so many, and so many bytes of ids.
-BLOCK_PIECES, BLOCK_BYTES = 16_384, 48 << 20
+BLOCK_PIECES, BLOCK_BYTES = 16_384, 24 << 20
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from addrforge.tables import read_table
 
 #: Labelled documents that training reads at most, of each label.
-TRAINING_DOCUMENTS = 3_000
+TRAINING_DOCUMENTS = 2_000
 #: Landmark fragments at most, and clean fragments in one round of training.
 LANDMARKS, CLEAN_FRAGMENTS = 160, 6_000
 #: Subsequences of three characters; each character they span lowers their weight to this part.
@@ -35,7 +35,7 @@ COST = 20.0
 #: How much more often than in clean documents a fragment occurs in toxic ones to tell them.
 LEAST_TIMES = 20
 #: Fragments whose scores one Python process remembers while it reads a part of the texts.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 #: Fragments of documents that are scored at once.
 BATCH_FRAGMENTS = 500_000
@@ -237,8 +237,9 @@ def train(rows: Iterable[tuple[str | None, int]]) -> ToxicityModel:
     the clean fragments that it finds most toxic, and fits again. Without a document of either
     label every text scores as the labels go (one half if there are none)."""
     toxic, others = [], []
+    met: dict[str, str] = {}  # one string for each fragment, however many documents hold it
     for text, label in rows:
-        (toxic if label else others).append(set(fragments(text or "")))
+        (toxic if label else others).append({met.setdefault(word, word) for word in fragments(text or "")})
     clean = Counter(word for words in others for word in words)
     flat = np.zeros(CLASSES ** ORDER, dtype=np.float32)
     found = _witnesses(toxic, clean, len(others))
