@@ -133,7 +133,7 @@ def assemble_captures(records: DataFrame, payloads: bool = True) -> DataFrame:
     """One nested row per capture: ``capture_id`` (of its response or revisit), ``request``,
     ``response`` and ``metadata``, brought together through the id that request and metadata are
     concurrent to. ``payload_bytes`` and ``payload_sha1`` are those of the full payload: a revisit
-    takes them from the response that it refers to, and keeps that in ``refers_to``.
+    takes them from the response that it refers to; ``refers_to`` is that one's metadata.
 
     A capture without request or metadata has null there; requests and metadata without a capture
     are left out. Records that repeat an id count once. Without ``payloads`` none is moved."""
@@ -143,15 +143,14 @@ def assemble_captures(records: DataFrame, payloads: bool = True) -> DataFrame:
         part(["uri", "date", "http_head"], "request").alias("request"),
         part(["type", *shown, "refers_to", "payload_bytes", "payload_sha1"], "response", "revisit").alias("response"),
         part(["fields"], "metadata").alias("m")).filter("response is not null")
-    stored = captures.filter("response.type = 'response'").select(
-        F.col("capture_id").alias("stored"), F.struct(F.col("response.payload_bytes").alias("bytes"), F.col("response.payload_sha1").alias("sha1"),
-                                                      F.col("m.fields").alias("fields")).alias("full"))
-    full = captures.join(stored, F.col("response.refers_to") == F.col("stored"), "left")
-    return full.select(
-        "capture_id", "request", "response", F.col("m.fields").alias("metadata"),
-        F.when(F.col("response.refers_to").isNull(), F.col("response.payload_bytes")).otherwise(F.col("full.bytes")).alias("payload_bytes"),
-        F.when(F.col("response.refers_to").isNull(), F.col("response.payload_sha1")).otherwise(F.col("full.sha1")).alias("payload_sha1"),
-        F.col("full.fields").alias("refers_to"))
+    responses, revisits = (captures.filter(F.col("response.type") == kind) for kind in ("response", "revisit"))
+    full = responses.select(F.col("capture_id").alias("stored"), "response.payload_bytes", "response.payload_sha1",
+                            F.col("m.fields").alias("refers_to"))
+    same = ["capture_id", "request", "response", F.col("m.fields").alias("metadata"), "payload_bytes", "payload_sha1"]
+    # only revisits look for another record: responses would all meet at the key null
+    return responses.withColumns({name: F.col(f"response.{name}") for name in ("payload_bytes", "payload_sha1")}).select(
+        *same, F.lit(None).cast("map<string,string>").alias("refers_to")).unionAll(
+        revisits.join(full, F.col("response.refers_to") == F.col("stored"), "left").select(*same, "refers_to"))
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
