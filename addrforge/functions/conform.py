@@ -25,7 +25,9 @@ UNIT_DESIGNATORS = ["unit", "apartment", "apt", "suite", "ste", "building", "bld
 UNIT_PATTERN = r"(?isU)\s((?:" + "|".join(UNIT_DESIGNATORS) + r")\b.*|#.*)$"
 LEADING_NUMBER = r"^([0-9]+)"
 MPH_TO_KPH = 1.60934
-MAX_REGEX_GROUPS = 9
+#: An opening bracket inside a character class, with the class up to it: Python reads it as a
+#: plain character, Java as a nested class.
+CLASS_BRACKET = r"(?<!\\)(\[\^?\]?(?:\\.|[^\[\]\\])*)\["
 
 
 def _lit(v) -> Column:
@@ -40,6 +42,8 @@ def translate_pattern(pattern: str) -> str:
     p = re.sub(r"\(\?P=(\w+)\)", r"\\k<\1>", p)
     p = re.sub(r"\{,(\d+)\}", r"{0,\1}", p)
     p = p.replace(r"\Z", r"\z")
+    while (escaped := re.sub(CLASS_BRACKET, r"\1\\[", p)) != p:
+        p = escaped
     return "(?U)" + p
 
 
@@ -49,6 +53,8 @@ def translate_pattern_col(pattern: Column) -> Column:
     p = F.regexp_replace(p, r"\(\?P=(\w+)\)", r"\\k<$1>")
     p = F.regexp_replace(p, r"\{,(\d+)\}", "{0,$1}")
     p = F.replace(p, F.lit("\\Z"), F.lit("\\z"))
+    brackets = F.sequence(F.lit(0), F.length(p) - F.length(F.replace(p, F.lit("["), F.lit(""))))
+    p = F.aggregate(brackets, p, lambda done, _: F.regexp_replace(done, CLASS_BRACKET, r"$1\\["))
     return F.concat(F.lit("(?U)"), p)
 
 
@@ -152,13 +158,8 @@ def strip_postfix(v: Column, p: Column) -> Column:
 def regexp_compiled(v: Column, java_pattern: Column, groups: Column, replace: Column) -> Column:
     """regexp on cleaned text with a pattern already translated to Java syntax and its group
     count known; a null replacement means extraction."""
-    extracted = F.concat(
-        F.when(groups == 0, F.call_function("regexp_extract", v, java_pattern, F.lit(0))).otherwise(""),
-        *[
-            F.when(groups >= g, F.call_function("regexp_extract", v, java_pattern, F.lit(g))).otherwise("")
-            for g in range(1, MAX_REGEX_GROUPS + 1)
-        ],
-    )
+    numbers = F.when(groups == 0, F.array(F.lit(0))).otherwise(F.sequence(F.lit(1), F.greatest(groups, F.lit(1))))
+    extracted = F.array_join(F.transform(numbers, lambda g: F.call_function("regexp_extract", v, java_pattern, g)), "")
     return F.when(replace.isNull(), extracted).otherwise(F.regexp_replace(v, java_pattern, replace))
 
 

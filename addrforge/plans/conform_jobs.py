@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from addrforge.functions import conform as cf
 from addrforge.operators import catalog as cat
 from addrforge.operators.conform import ADDRESS_ATTRIBUTES, conform_features, conform_specs
-from addrforge.operators.joins import join_small
 from addrforge.session import cut_lineage, scratch_dir
 from addrforge.sources.geojson import read_geojson_points, write_geojson_points
 from addrforge.tables import read_table
@@ -187,7 +186,7 @@ def _collection_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_variant_get("doc", "$.coverage.country", "string").alias("country"),
         F.try_variant_get("doc", "$.coverage.state", "string").alias("state"),
     ).dropDuplicates(["source_path"])
-    rows = join_small(conformed_addresses(spark, data_dir), regions, ["source_path"], "left")
+    rows = conformed_addresses(spark, data_dir).join(regions, ["source_path"], "left")
     return rows.select("country", "state", "source_path", "layer_name", "feature_id", "number", "street",
                        "unit", "city", "postcode", "accuracy", "lon", "lat")
 
@@ -199,13 +198,14 @@ def build_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the collections as read back."""
     out = scratch_dir(spark, "collections")
     rows = _collection_rows(spark, data_dir)
-    rows.write.mode("overwrite").partitionBy("country", "state").parquet(os.path.join(out, "collections"))
+    # rebalanced so that a region has as many files as its size asks for
+    rows.hint("rebalance", "country", "state").write.mode("overwrite").partitionBy("country", "state").parquet(os.path.join(out, "collections"))
     status = cat.entry_status(read_table(spark, data_dir, "manifests"))
     left_out = status.filter(F.col("failed") | F.col("skip") | ~F.col("has_conform")).select(
         "path", "layer", "layer_name",
         F.when(F.col("failed"), "failed").when(F.col("skip"), "skipped").otherwise("source problem").alias("reason"))
     left_out.write.mode("overwrite").parquet(os.path.join(out, "left_out"))
-    back = spark.read.parquet(os.path.join(out, "collections"))
+    back = spark.read.schema(rows.schema).parquet(os.path.join(out, "collections"))
     return back.select("country", "state", "source_path", "layer_name", "feature_id", "number", "street",
                        "unit", "city", "postcode", "accuracy", "lon", "lat")
 
@@ -223,8 +223,8 @@ def split_by_region(spark: SparkSession, data_dir: str, known: tuple[str, ...] =
     # the dropped rows are counted while the known ones are written: one pass over the data
     dropped = Observation("dropped_regions")
     tagged = rows.withColumn("_known", is_known).observe(dropped, F.count_if(~F.col("_known")).alias("rows"))
-    tagged.filter("_known").drop("_known").write.mode("overwrite").partitionBy("country").parquet(out)
-    written = spark.read.parquet(out).groupBy("country").agg(F.count("*").alias("rows"))
+    tagged.filter("_known").drop("_known").hint("rebalance", "country").write.mode("overwrite").partitionBy("country").parquet(out)
+    written = spark.read.schema(rows.schema).parquet(out).groupBy("country").agg(F.count("*").alias("rows"))
     n_dropped = int(dropped.get["rows"] or 0)
     lost = spark.createDataFrame([(None, n_dropped)] if n_dropped else [], "country string, rows long")
     return written.unionByName(lost)

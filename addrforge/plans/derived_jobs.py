@@ -43,13 +43,9 @@ def locate_records(records: DataFrame, parcels: DataFrame) -> DataFrame:
     return located.select("house_id", "face_key", "lon", "lat", "located_by")
 
 
-def split_comma_lines(lines: DataFrame, default_city: str | None = None) -> DataFrame:
-    """City and street from comma-separated lines whose house number and unit are also given
-    in their own columns (``house``, ``building``)."""
-    kwargs = {} if default_city is None else {"default_city": default_city}
-    parts = split_comma_address(F.col("line"), [F.col("house"), F.col("building")], **kwargs)
-    return lines.select("feature_id", "line", "house", "building",
-                        parts["city"].alias("city"), parts["street"].alias("street"))
+def split_comma_lines(lines: DataFrame) -> DataFrame:
+    """City, street and house parts of comma-separated address lines."""
+    return lines.withColumn("parts", split_comma_address(F.col("line"))).select("feature_id", "line", "parts.*")
 
 
 def promote_notes(records: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from addrforge.functions.geometry import degrees_to_dms, dms_to_degrees as dms_t
 from addrforge.functions.geometry import lonlat_to_mercator, mercator_to_pixels, wkt_point
 from addrforge.functions.text import null_if_in, strip
 from addrforge.operators.cleaning import flatten_nested, pivot_designators
-from addrforge.operators.joins import join_small, snapshot_as_of
+from addrforge.operators.joins import snapshot_as_of
 from addrforge.operators.windows import keep_first
 from addrforge.session import scratch_dir
 from addrforge.tables import read_table
@@ -63,7 +63,7 @@ def snapshot_addresses_of(versions: DataFrame, houses: DataFrame, streets: DataF
         "municipality_code", "street_code", pt["x"].alias("lon"), pt["y"].alias("lat"))
     street = streets.select("municipality_code", "street_code", F.col("name").alias("street"))
     joined = latest.select("unit_id", "house_id", "floor", "door").join(house, "house_id", "left")
-    joined = join_small(joined, street, ["municipality_code", "street_code"], "left")
+    joined = joined.join(street, ["municipality_code", "street_code"], "left")
     return joined.select(
         "unit_id", "house_id", "number", "street", compose_unit(F.col("floor"), F.col("door")).alias("unit"),
         "postcode", "place_name", "lon", "lat")
@@ -75,8 +75,8 @@ def enrich_units(units: DataFrame, houses: DataFrame, streets: DataFrame) -> Dat
     house = houses.select("house_id", house_number("number_text").alias("number"),
                           "municipality_code", "street_code")
     street = streets.select("municipality_code", "street_code", F.col("name").alias("street"))
-    joined = join_small(units.select("unit_id", "house_id", "valid_from", "floor", "door"), house, "house_id", "left")
-    joined = join_small(joined, street, ["municipality_code", "street_code"], "left")
+    joined = units.select("unit_id", "house_id", "valid_from", "floor", "door").join(house, "house_id", "left")
+    joined = joined.join(street, ["municipality_code", "street_code"], "left")
     return joined.select("unit_id", "house_id", "valid_from", "floor", "door", "number", "street")
 
 
@@ -128,7 +128,7 @@ def enrich_house_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     streets = _streets(spark, data_dir).select(
         "municipality_code", "street_code", F.col("name").alias("street_name"), "type_en")
     houses = read_table(spark, data_dir, "house_numbers").select("house_id", "municipality_code", "street_code")
-    return join_small(houses, streets, ["municipality_code", "street_code"], "left").select(
+    return houses.join(streets, ["municipality_code", "street_code"], "left").select(
         "house_id", "street_name", "type_en")
 
 
@@ -216,7 +216,7 @@ def split_by_gazetteer_of(texts: DataFrame, key: str, text: str, names: DataFram
     )
     gaz = names.select(F.lower("name").alias("_low"), F.col("name").alias("locality")).groupBy("_low").agg(
         F.min("locality").alias("locality"))
-    hits = join_small(suffixes.withColumn("_low", F.lower("suffix")), gaz, ["_low"], "inner")
+    hits = suffixes.withColumn("_low", F.lower("suffix")).join(gaz, ["_low"], "inner")
     best = hits.groupBy(key).agg(F.max_by(F.struct("i", "locality"), F.length("suffix")).alias("b"))
     out = texts.join(best, key, "left")
     prefix = F.array_join(F.slice(F.split(F.col(text), " "), 1, F.col("b.i") + 1), " ")

@@ -1,50 +1,36 @@
-"""Attributes from stored web pages of property (assessor) records.
+"""Attributes from stored web pages that show records as tables of labels and values.
 
-The pages are a table (one row per fetched page), so extraction is a projection over it with
-regular-expression array functions: no per-page Python and no shuffle."""
+The pages are a table (one row per fetched page), so reading them is a projection over array
+functions: no per-page Python and no shuffle."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Label/value cells in the two table layouts such record viewers use:
-# <th class="leftheader">Label</th><td>Value</td> and <td class=ftrfld>label</td><td class=ftrval>Value</td>
-FIELD_PATTERN = (r'<(?:th class="leftheader"|td class=ftrfld)>([^<]*)</(?:th|td)>\s*'
-                 r'<td(?: class=ftrval)?>([\s\S]*?)</td>')
-NOT_FOUND = r"(?i)none found"
+TABLE_ROW = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
+CELL = r"(?is)<t[hd]\b[^>]*>(.*?)</t[hd]\s*>"
 
 
-def _value_text(v: Column) -> Column:
-    """Cell HTML to text: line breaks to newlines, tags removed, non-breaking spaces to spaces,
-    lines trimmed and empty ones dropped."""
-    text = F.regexp_replace(F.regexp_replace(F.regexp_replace(v, r"(?i)<br\s*/?>", "\n"), r"<[^>]*>", ""),
-                            "&nbsp;", " ")
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda s: F.trim(s)), lambda s: s != "")
-    return F.array_join(lines, "\n")
+def cell_text(cell: Column) -> Column:
+    """The text of a table cell: a line for each part between line breaks, without markup."""
+    plain = lambda part: F.trim(F.regexp_replace(F.regexp_replace(part, "<[^>]*>", ""), r"(?:&nbsp;|\s)+", " "))
+    return F.array_join(F.filter(F.transform(F.split(cell, r"(?i)<br\s*/?>"), plain), lambda part: part != ""), "\n")
 
 
 def with_labeled_fields(pages: DataFrame, html: str = "html", out: str = "fields") -> DataFrame:
-    """Add ``out`` = ``map<label, value>`` of every label/value pair on a page; a repeated label
-    keeps its last value. Null for pages that report no record.
-
-    Labels and cleaned values are computed in one projection and paired up in the next, so each
-    page's cells are parsed once (a lambda that referred back to the parsing expressions would
-    re-run them for every element)."""
-    page = F.col(html)
-    staged = pages.withColumns({
-        "_labels": F.transform(F.regexp_extract_all(page, F.lit(FIELD_PATTERN), 1),
-                               lambda s: F.trim(F.regexp_replace(s, "&nbsp;", " "))),
-        "_values": F.transform(F.regexp_extract_all(page, F.lit(FIELD_PATTERN), 2), _value_text),
-    })
-    staged = staged.withColumn("_pairs", F.reverse(F.arrays_zip(F.col("_labels").alias("k"), F.col("_values").alias("v"))))
-    staged = staged.withColumn("_keys", F.transform(F.col("_pairs"), lambda q: q["k"]))
-    keys = F.col("_keys")
-    last = F.filter(F.col("_pairs"), lambda p, i: F.array_position(keys, p["k"]) == i + 1)
-    return staged.withColumn(out, F.when(page.isNotNull() & ~page.rlike(NOT_FOUND),
-                                         F.map_from_entries(F.reverse(last)))).drop("_labels", "_values", "_pairs", "_keys")
+    """Add ``out``, a map from label to value for every table row of two cells. A repeated label
+    keeps its last value; pages without such rows give null."""
+    rows = F.regexp_extract_all(F.col(html), F.lit(TABLE_ROW), 1)
+    staged = pages.withColumn("_cells", F.transform(rows, lambda row: F.regexp_extract_all(row, F.lit(CELL), 1)))
+    pairs = F.transform(F.filter("_cells", lambda cells: F.size(cells) == 2), lambda cells: F.struct(
+        cell_text(cells[0]).alias("label"), cell_text(cells[1]).alias("value")))
+    staged = staged.withColumn("_pairs", pairs)
+    later = lambda i: F.slice("_pairs", i + 2, F.greatest(F.size("_pairs"), F.lit(0)))
+    last = F.filter("_pairs", lambda pair, i: ~F.exists(later(i), lambda other: other["label"] == pair["label"]))
+    return staged.withColumn(out, F.when(F.size("_pairs") > 0, F.map_from_entries(last))).drop("_cells", "_pairs")
 
 
 def first_line(text: Column) -> Column:
-    """The first line of a multi-line value (the street address of an address cell)."""
+    """The first line of a value of several lines (the street address of an address cell)."""
     return F.get(F.split(text, "\n"), 0)

@@ -10,38 +10,26 @@ from addrforge.sources.pages import with_labeled_fields
 
 
 def test_split_comma_address(spark):
-    rows = [("город Тверь, ул. Ленина, 12, 3", "12", "3"),
-            ("ул. Ленина, 12", "12", None),
-            ("Lindsay Rd", "", ""),
-            ("12", "12", None),
-            (None, None, None),
-            ("деревня Луговая , Полевая", None, None)]
-    df = spark.createDataFrame(rows, "line string, house string, bldg string")
-    got = [tuple(r[0]) if r[0] else None for r in df.select(
-        split_comma_address(F.col("line"), [F.col("house"), F.col("bldg")]).alias("s")).collect()]
-    assert got == [("город Тверь", "ул. Ленина"), ("г. Москва", "ул. Ленина"), ("г. Москва", "Lindsay Rd"),
-                   (None, None), None, ("деревня Луговая", "Полевая")]
+    rows = [("City of Tver, Lenin St, 12, 3",), ("Lenin St, 12",), ("town of  Ely ,, High Rd ",), ("12",), ("",), (None,)]
+    got = [r[0] and tuple(r[0]) for r in spark.createDataFrame(rows, "line string").select(split_comma_address(F.col("line"))).collect()]
+    assert got == [("Tver", "Lenin St", "12, 3"), (None, "Lenin St", "12"), ("Ely", "High Rd", None), (None, None, "12"), (None, None, None), None]
 
 
 def test_promote_block_lot(spark):
-    rows = [("12", "MZ 4 LT 7"), ("S/N", "Manzana 3 Lote 12"), ("s / n", "lote 5"), ("8", "frente a la escuela"),
-            ("9", ""), (None, "mz 2"), ("10", None), ("3", "LOTE 2 esquina")]
-    df = spark.createDataFrame(rows, "n string, o string")
+    rows = [("12", "MZ 4 LT 7"), ("S/N", "Manzana 3 Lote 12"), ("s / n", "lote 5-B"), ("8", "frente a la escuela"),
+            ("9", ""), (None, "mz. 2"), ("10", None), ("3", "LOTE 2 esquina"), ("4", "lote")]
     num, notes = promote_block_lot(F.col("n"), F.col("o"))
-    got = [tuple(r) for r in df.select(num, notes).collect()]
-    assert got == [("12 MZ 4 LT 7", ""), ("Manzana 3 Lote 12", ""), ("lote 5", ""), ("8", "frente a la escuela"),
-                   ("9", ""), (" mz 2", ""), ("10", None), ("3", "LOTE 2 esquina")]
+    got = [tuple(r) for r in spark.createDataFrame(rows, "n string, o string").select(num, notes).collect()]
+    assert got == [("12 MZ 4 LT 7", ""), ("Manzana 3 Lote 12", ""), ("lote 5-B", ""), ("8", "frente a la escuela"),
+                   ("9", ""), ("mz. 2", ""), ("10", None), ("3", "LOTE 2 esquina"), ("4", "lote")]
 
 
 def test_labeled_fields(spark):
     # invented page fragments for the test
-    page = ('<th class="leftheader">Parcel&nbsp;Number</th><td>12-3</td>'
-            '<td class=ftrfld>Site Address</td><td class=ftrval>5 MAIN ST<br>  HAVANA IL <br/><br></td>'
-            '<th class="leftheader">Owner</th><td>A</td><th class="leftheader">Owner</th><td><b>B</b></td>')
-    df = spark.createDataFrame([(page,), ("<p>None Found</p>",), (None,), ("<p>nothing</p>",)], "html string")
-    got = [r["fields"] for r in with_labeled_fields(df).collect()]
-    assert got[0] == {"Parcel Number": "12-3", "Site Address": "5 MAIN ST\nHAVANA IL", "Owner": "B"}
-    assert got[1] is None and got[2] is None and got[3] == {}
+    page = ("<table><tr class=a><th>Parcel&nbsp;Number</th><td>12-3</td></tr><tr><td>Site Address</td><td>5 MAIN ST<br>  HAVANA IL <br/><br></td></tr>"
+            "<tr><th>Owner</th><td>A</td></tr><tr><th>Owner</th><td><b>B</b></td></tr><tr><td>only one</td></tr></table>")
+    got = [r["fields"] for r in with_labeled_fields(spark.createDataFrame([(page,), ("<p>None Found</p>",), (None,)], "html string")).collect()]
+    assert got == [{"Parcel Number": "12-3", "Site Address": "5 MAIN ST\nHAVANA IL", "Owner": "B"}, None, None]
 
 
 def test_decode_delta_rings(spark):
