@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 _FILE = "_metadata.file_path"
 _BLOCK = "_metadata.file_block_start"
-MAX_COLUMNS = 1024  # widest header row probed when discovering column names
 
 
 def _with_line_numbers(raw: DataFrame) -> DataFrame:
@@ -60,7 +59,9 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "
     if not files:
         raise ValueError(f"no files at {paths}")
     probe_line = header_line if header_line is not None else skiplines
-    head = reader(MAX_COLUMNS).csv(sorted(files)[0]).limit(probe_line + 1).collect()
+    lines = spark.read.text(sorted(files)[0]).limit(probe_line + 1).collect()
+    widest = max((line[0].count(sep) for line in lines), default=0) + 1
+    head = reader(widest).csv(sorted(files)[0]).limit(probe_line + 1).collect()
     if len(head) <= probe_line:
         raise ValueError(f"{sorted(files)[0]} has no line {probe_line + 1}")
     probe = list(head[probe_line])
