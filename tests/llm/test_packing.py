@@ -1,7 +1,5 @@
 """Packing: ids equal those of the tokenizer, every id lies in one piece, windows are filled."""
 
-import os
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
