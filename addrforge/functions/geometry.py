@@ -35,6 +35,10 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _lit(value: Column | float) -> Column:
+    return value if isinstance(value, Column) else F.lit(value)
+
+
 def let(value: Column, body) -> Column:
     """``body(v)`` with ``v`` bound to ``value`` evaluated once. A lambda that mentions a
     computed array directly re-evaluates it for every element it visits; binding it to a lambda
@@ -262,7 +266,7 @@ def with_area_centroid(df: DataFrame, geometry: str, out: str) -> DataFrame:
     ))).drop(f"_{out}_o", f"_{out}_r", f"_{out}_t")
 
 
-def with_line_point(df: DataFrame, line: str, out: str, fraction: float = 0.5) -> DataFrame:
+def with_line_point(df: DataFrame, line: str, out: str, fraction: Column | float = 0.5) -> DataFrame:
     """Add ``out`` = ``struct<x,y,length>``: the point at ``fraction`` of a polyline's planar
     length, walking segment by segment from the first vertex."""
     ln = F.col(line)
@@ -278,7 +282,7 @@ def with_line_point(df: DataFrame, line: str, out: str, fraction: float = 0.5) -
         F.sqrt((s["bx"] - s["ax"]) * (s["bx"] - s["ax"]) + (s["by"] - s["ay"]) * (s["by"] - s["ay"])).alias("len"))))
     sc = F.col(f"_{out}_s")
     staged = staged.withColumn(f"_{out}_L", F.aggregate(sc, F.lit(0.0), lambda acc, s: acc + s["len"]))
-    target = F.col(f"_{out}_L") * F.lit(fraction)
+    target = F.col(f"_{out}_L") * _lit(fraction)
 
     def walk(acc: Column, s: Column) -> Column:
         hit = acc["x"].isNull() & (acc["done"] + s["len"] >= target) & (s["len"] > 0)

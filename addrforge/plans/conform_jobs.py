@@ -15,6 +15,8 @@ from addrforge.functions import conform as cf
 from addrforge.operators import catalog as cat
 from addrforge.operators.conform import ADDRESS_ATTRIBUTES, conform_features, conform_specs
 from addrforge.session import cut_lineage, scratch_dir
+from addrforge.plans.catalog_jobs import run_status
+from addrforge.sources import geojson
 from addrforge.sources.geojson import read_geojson_points, write_geojson_points
 from addrforge.tables import read_table
 
@@ -138,10 +140,17 @@ def mph_to_kph(spark: SparkSession, data_dir: str) -> DataFrame:
 def acceptance_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each entry's inline acceptance cases through its own conform; one row per case and
     expected attribute with the actual value and whether it matches exactly."""
-    manifests = read_table(spark, data_dir, "manifests")
-    parsed = cat.parse_manifests(manifests)
-    entries = cat.explode_entries(parsed).select(
+    results = acceptance_of(_named_entries(read_table(spark, data_dir, "manifests")))
+    return results.drop("layer")
+
+
+def _named_entries(manifests: DataFrame) -> DataFrame:
+    return cat.explode_entries(cat.parse_manifests(manifests)).select(
         "path", F.try_variant_get("entry", "$.name", "string").alias("layer_name"), "entry", "idx", "layer")
+
+
+def acceptance_of(entries: DataFrame) -> DataFrame:
+    """The acceptance cases of ``entries``, run: one row per case and expected attribute."""
     test = F.try_variant_get("entry", "$.test", "variant")
     enabled = F.coalesce(F.try_variant_get(test, "$.enabled", "boolean"), F.lit(True))
     has_conform = F.try_variant_get("entry", "$.conform", "variant").isNotNull()
@@ -165,17 +174,85 @@ def acceptance_results(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature_id", F.create_map(*[x for a in ADDRESS_ATTRIBUTES for x in (F.lit(a), F.col(a))]).alias("actual"))
     return (
         cases.join(actual, "feature_id")
-        .select("path", "layer_name", "case_index", F.explode("expected").alias("attribute", "expected"), "actual")
+        .select("path", "layer", "layer_name", "case_index", F.explode("expected").alias("attribute", "expected"), "actual")
         .select(
-            "path", "layer_name", "case_index", "attribute", "expected",
+            "path", "layer", "layer_name", "case_index", "attribute", "expected",
             F.coalesce(F.try_element_at("actual", F.col("attribute")), F.lit("")).alias("actual"),
         )
         .withColumn("passed", F.coalesce(F.col("expected") == F.col("actual"), F.lit(False)))
     )
 
 
+def changed_source_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check a contribution: run only the entries that differ from the previous snapshot, write the
+    features of those that succeed and report each one's result in words."""
+    manifests = read_table(spark, data_dir, "manifests")
+    keys = ["path", "layer", "layer_name"]
+    # as one struct, keys with a null name match each other
+    key = F.struct(*keys).alias("key")
+    changed = cut_lineage(cat.changed_entries(manifests).select(key, "change"))
+
+    cases = acceptance_of(_named_entries(manifests).withColumn("key", key).join(changed, "key", "left_semi"))
+    broken = cases.filter(~F.col("passed")).select(key).distinct().withColumn("broken", F.lit(True))
+    status = run_status(spark, data_dir).select(key, "features", "verdict").dropDuplicates(["key"])
+    result = (
+        F.when((F.col("verdict") == "failed") | F.col("broken"), "Failed")
+        .when(F.col("verdict") == "no features", "No features")
+        .when(F.col("verdict") == "skipped", "Skipped")
+        .when(F.col("verdict") == "source problem", "Missing conform object")
+        .otherwise(F.concat(F.format_number("features", 0), F.lit(" features")))
+    )
+    report = cut_lineage(changed.join(status, "key", "left").join(broken, "key", "left").select(
+        "key.*", "change", "features", result.alias("result")))
+
+    passed = report.filter(F.col("result").rlike("^[0-9]")).select(key)
+    runnable = cat.runnable_entries(manifests).withColumn("key", key).join(passed, "key", "left_semi")
+    rows = conform_features(read_table(spark, data_dir, "source_features"), cut_lineage(conform_specs(runnable)))
+    write_geojson_points(rows, scratch_dir(spark, "changed"), ["source_path", "layer_name"])
+    return report
+
+
 # ---------------------------------------------------------------- collections and reports
 
+def write_geojson_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed addresses as one FeatureCollection file per source, read back."""
+    rows = conformed_addresses(spark, data_dir)
+    out = scratch_dir(spark, "feature-collections")
+    geojson.write_geojson_collections(rows, out, by="source_path", order="feature_id")
+    properties = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in rows.schema if f.name not in ("lon", "lat"))
+    return geojson.read_geojson_collections(spark, out, properties).select(*CONFORM_COLUMNS)
+
+
+#: The deepest zoom level of the map, and the latitude where its square world ends.
+MAX_ZOOM = 14
+MAP_LATITUDE = 85.05112878
+
+
+def tile_counts(rows: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
+    """Rows and distinct sources per web-map tile at every zoom level up to ``max_zoom``.
+
+    Rows are counted once, by source and deepest tile; a tile's parents follow from its number."""
+    inside = rows.filter(F.col("lon").between(-180, 180) & F.col("lat").between(-MAP_LATITUDE, MAP_LATITUDE))
+    size, lat = 2 ** max_zoom, F.radians("lat")
+    across = (F.col("lon") + 180) / 360 * size
+    down = (1 - F.log(F.tan(lat) + 1 / F.cos(lat)) / F.pi()) / 2 * size
+
+    def tile(position):
+        return F.greatest(F.lit(0), F.least(F.lit(size - 1), F.floor(position))).cast("int")
+
+    deepest = inside.groupBy(tile(across).alias("tx"), tile(down).alias("ty"), "source_path").agg(F.count("*").alias("n"))
+    levels = deepest.withColumn("z", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
+    up = F.pow(F.lit(2), max_zoom - F.col("z"))
+    per_source = levels.groupBy("z", F.floor(F.col("tx") / up).cast("int").alias("x"),
+                                F.floor(F.col("ty") / up).cast("int").alias("y"), "source_path").agg(F.sum("n").alias("n"))
+    return per_source.groupBy("z", "x", "y").agg(F.sum("n").alias("addresses"), F.count("*").alias("sources"))
+
+
+def map_tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collected addresses per web-map tile, the data behind the tiled world map."""
+    return tile_counts(conformed_addresses(spark, data_dir).select("source_path", "lon", "lat"))
+
+
 def _collection_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed rows tagged with their manifest's country and state. Only runnable entries
     (parsable, valid, with a conform, not skipped) produce conformed rows, so every entry that

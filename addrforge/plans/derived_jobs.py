@@ -1,6 +1,5 @@
 """Jobs over inputs that arrive in shapes the register tables do not carry: delta-encoded
-building outlines, address records with block-face keys, comma-separated address lines,
-census notes and stored assessor pages. Each takes the input DataFrame (and the lookup
+building outlines, comma-separated address lines, census notes and stored assessor pages. Each takes the input DataFrame (and the lookup
 tables it needs) and returns the result; nothing is collected."""
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from addrforge.functions.geometry import all_vertices, bbox, decode_delta_rings
 from addrforge.operators.cleaning import promote_block_lot, split_comma_address
-from addrforge.operators.joins import locate_by_segment, resolve_references
+from addrforge.operators.joins import resolve_references
 from addrforge.session import spread
 from addrforge.sources.pages import first_line, with_labeled_fields
 
@@ -29,20 +28,6 @@ def decoded_outlines(shapes: DataFrame, key: str = "building_id", text: str = "s
         box["x_max"].alias("lon_max"), box["y_max"].alias("lat_max"))
 
 
-def parcel_faces(parcels: DataFrame) -> DataFrame:
-    """Block faces from parcels: the shell of each parcel's first part as a line, keyed by the
-    parcel number (parcels without a number have no face)."""
-    return parcels.filter(F.trim("pid") != "").select(
-        F.col("pid").alias("face_key"), F.get(F.get(F.col("geometry.parts"), 0), 0).alias("line"))
-
-
-def locate_records(records: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Each address record located by its own WKT fix, else by the midpoint of its block face,
-    else not at all; ``located_by`` says which."""
-    located = locate_by_segment(records, F.col("fix_wkt"), "face_key", parcel_faces(parcels), "face_key", "line")
-    return located.select("house_id", "face_key", "lon", "lat", "located_by")
-
-
 def split_comma_lines(lines: DataFrame) -> DataFrame:
     """City, street and house parts of comma-separated address lines."""
     return lines.withColumn("parts", split_comma_address(F.col("line"))).select("feature_id", "line", "parts.*")

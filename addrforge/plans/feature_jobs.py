@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from addrforge.functions.geometry import mercator_to_lonlat, wkt_geometry
 from addrforge.functions.geometry import all_finite
-from addrforge.functions.text import clean, strip, zero_pad
-from addrforge.operators.cleaning import harmonize_names, require_fields as require_values
+from addrforge.functions.text import clean, conscription_number, number_range, strip, zero_pad
+from addrforge.operators.cleaning import harmonize_names, normalized_field_name
+from addrforge.operators.cleaning import require_fields as require_values
 from addrforge.operators.cleaning import scrub_pair, swap_when_misplaced
 from addrforge.operators.windows import keep_first
-from addrforge.session import spread
+from addrforge.session import scratch_dir, spread
+from addrforge.sources.csv_sink import read_csv, write_csv
 from addrforge.tables import read_table
 
 STATEWIDE_SOURCE = "sources/xa/r01/statewide.json"
@@ -101,6 +103,46 @@ def harmonize_field_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return harmonize_names(fields, "field", FIELD_ALIASES).select("source_path", "field", "normalized", "standard")
 
 
+#: The fixed header of the spreadsheet export, after the feature's id and source.
+EXPORT_FIELDS = ("address", "number", "street", "city", "postcode", "id", "lon", "lat")
+
+
+def with_standard_fields(features: DataFrame) -> DataFrame:
+    """``features`` with one column per standard name: the value of the raw field that stands for it,
+    the smallest field name counting where several do; '' for a missing or null value."""
+    aliases = F.create_map(*[F.lit(x) for pair in FIELD_ALIASES.items() for x in pair])
+    named = F.transform(F.array_sort(F.map_keys("props")), lambda k: F.struct(
+        F.try_element_at(aliases, normalized_field_name(k)).alias("standard"), k.alias("field")))
+    rows = features.withColumn("_named", named)
+
+    def value(name: str) -> Column:
+        field = F.get(F.filter("_named", lambda n: n["standard"] == name), 0)["field"]
+        return F.coalesce(F.try_element_at("props", field), F.lit("")).alias(name)
+
+    return rows.select("feature_id", "source_path", *[value(name) for name in EXPORT_FIELDS])
+
+
+def harmonized_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sources' raw fields under one header, as compressed CSV that spreadsheets open as UTF-8;
+    returns the files as read back."""
+    rows = with_standard_fields(_features(spark, data_dir)).dropDuplicates(["feature_id"])
+    out = scratch_dir(spark, "harmonized-csv")
+    write_csv(rows, out, bom=True, compression="gzip")
+    back = read_csv(spark, out, rows.columns)
+    return back.withColumn("feature_id", F.col("feature_id").cast("long"))
+
+
+def national_number_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """House numbers as a range or lot ('12-18', 'LOT 7') and in the conscription style ('1024/7b')."""
+    n, s, a = (clean(_p(k)) for k in ("NUM", "SUB", "SUFFIX"))
+    first, last = F.nullif(n, F.lit("")), F.nullif(s, F.lit(""))
+    return _with_key(spark, data_dir, "NUM").select(
+        "feature_id",
+        F.coalesce(number_range(first, last, lot=last), F.lit("")).alias("range_or_lot"),
+        F.coalesce(conscription_number(n, s, a), F.lit("")).alias("conscription"),
+    ).dropDuplicates(["feature_id"])
+
+
 def compose_house_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """House numbers composed from main and sub numbers ('12-3', sub omitted when empty or all
     zeros) and from main number and letter suffix."""

@@ -83,6 +83,19 @@ def building_parcel_join(spark: SparkSession, data_dir: str) -> DataFrame:
         "building_id", "parcel_id", F.coalesce("parcels", F.lit(0)).cast("long").alias("parcels"))
 
 
+def grade_address_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each register address graded by what its point lies on: 1 for a building, else 2 for a parcel,
+    else 5; with the smallest id of each kind."""
+    points = _house_points(spark, data_dir).select("house_id", "x", "y")
+    houses = points.select("house_id")
+    for table, key in (("buildings", "building_id"), ("parcels", "parcel_id")):
+        shapes = spread(read_table(spark, data_dir, table)).select(key, "geometry")
+        on = points_in_polygons(points, "x", "y", shapes, "geometry").groupBy("house_id").agg(F.min(key).alias(key))
+        houses = houses.join(on, "house_id", "left")
+    grade = F.when(F.col("building_id").isNotNull(), 1).when(F.col("parcel_id").isNotNull(), 2).otherwise(5)
+    return houses.select("house_id", grade.alias("accuracy"), "building_id", "parcel_id")
+
+
 def with_interior_point(df: DataFrame, geometry: str, out: str) -> DataFrame:
     """Add ``out`` = ``struct<x,y>``: a point strictly inside the geometry's first part.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,14 +38,19 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", bom: bool = False, compr
     prefix = (BOM if bom else "") + header
 
     def with_header(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = True
-        for b in batches:
-            if first:
-                yield pd.DataFrame({"line": [prefix]})
-                first = False
-            yield b
+        yield pd.DataFrame({"line": [prefix]})
+        yield from batches
     lines = csv_lines(df, sep).mapInPandas(with_header, "line string")
     writer = lines.write.mode("overwrite")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
+
+
+def read_csv(spark: SparkSession, path: str, columns: list[str], sep: str = ",") -> DataFrame:
+    """The files of :func:`write_csv` as text columns, with '' for missing values. Values come back
+    exactly, line breaks included."""
+    raw = spark.read.schema(", ".join(f"`{c}` string" for c in columns)).csv(
+        path, sep=sep, header=True, quote='"', escape='"', multiLine=True, encoding="UTF-8",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])

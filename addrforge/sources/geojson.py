@@ -9,12 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from addrforge.operators.conform import ADDRESS_ATTRIBUTES
 
+#: First and last line of a FeatureCollection file.
+COLLECTION_HEAD = '{"type":"FeatureCollection","features":['
+COLLECTION_TAIL = "]}"
+
 _POINT_FEATURE = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("properties", T.StructType(
@@ -106,28 +110,48 @@ def read_geojson(spark: SparkSession, paths: str | Sequence[str], whole_files: b
     )
 
 
-def write_geojson_collections(df: DataFrame, path: str, x: str = "lon", y: str = "lat") -> None:
-    """Write FeatureCollection files: one collection per partition of ``df``, so collections
-    are written in parallel and each stays as large as one partition. Feature JSON is built by
-    Spark; the task only joins its features into one document."""
-    props = [c for c in df.columns if c not in (x, y)]
-    features = df.select(point_feature_json(props, x, y).alias("f"))
-
-    def collect_partition(batches):
-        import pandas as pd
-
-        parts = [b["f"] for b in batches]
-        texts = pd.concat(parts) if parts else pd.Series([], dtype=object)
-        yield pd.DataFrame({"value": ['{"type":"FeatureCollection","features":[' + ",".join(texts) + "]}"]})
-    features.mapInPandas(collect_partition, "value string").write.mode("overwrite").text(path)
-
-
-def read_geojson_collections(spark: SparkSession, path: str) -> DataFrame:
-    """Point features from FeatureCollection files, one collection per line or per file."""
-    doc = T.StructType([T.StructField("features", T.ArrayType(_POINT_FEATURE))])
-    raw = spark.read.schema(doc).json(path)
-    f = F.explode("features").alias("f")
-    return raw.select(f).select(
+def geometry_json(geometry: Column) -> Column:
+    """A stored Polygon, MultiPolygon or LineString as GeoJSON text, every vertex in stored order;
+    null stays null."""
+    parts = F.transform(geometry["parts"], lambda rings: F.transform(
+        rings, lambda ring: F.transform(ring, lambda p: F.array(p["x"], p["y"]))))
+    first = F.get(parts, 0)
+    coordinates = (F.when(geometry["type"] == "MultiPolygon", F.to_json(parts))
+                   .when(geometry["type"] == "Polygon", F.to_json(first))
+                   .otherwise(F.to_json(F.get(first, 0))))
+    return F.concat(F.lit('{"type":"'), geometry["type"], F.lit('","coordinates":'), coordinates, F.lit("}"))
+
+
+def write_geojson_features(df: DataFrame, path: str, properties: Sequence[str], geometry: str = "geometry") -> None:
+    """Write one Feature per line with its full geometry (null where there is none)."""
+    values = F.to_json(F.struct(*properties), {"ignoreNullFields": "false"})
+    shape = F.coalesce(geometry_json(F.col(geometry)), F.lit("null"))
+    line = F.concat(F.lit('{"type":"Feature","properties":'), values, F.lit(',"geometry":'), shape, F.lit("}"))
+    df.select(line.alias("value")).write.text(path)
+
+
+def write_geojson_collections(df: DataFrame, path: str, by: str, order: str, x: str = "lon", y: str = "lat") -> None:
+    """Write one FeatureCollection file for each value of ``by``, its features in the order of the
+    unique column ``order``.
+
+    A collection is written line by line, one feature each, as the sorted rows stream by: a task holds
+    no collection in memory, however large."""
+    at = Window.partitionBy("_by").orderBy("_order")
+    feature = point_feature_json([c for c in df.columns if c not in (x, y)], x, y)
+    lines = df.select(F.col(by).alias("_by"), F.col(order).alias("_order"), feature.alias("_feature")).withColumns({
+        "_head": F.when(F.row_number().over(at) == 1, COLLECTION_HEAD + "\n").otherwise(""),
+        "_tail": F.when(F.lead("_order").over(at).isNull(), "\n" + COLLECTION_TAIL).otherwise(","),
+    })
+    lines.select("_by", F.concat("_head", "_feature", "_tail").alias("value")).write.partitionBy("_by").text(path)
+
+
+def read_geojson_collections(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Point features from the files of :func:`write_geojson_collections`, properties by ``schema``.
+    As each line holds one feature, large files are read by many tasks."""
+    feature = f"struct<properties: struct<{schema}>, geometry: struct<coordinates: array<double>>>"
+    lines = spark.read.text(path).filter(~F.col("value").isin(COLLECTION_HEAD, COLLECTION_TAIL))
+    f = F.from_json(F.regexp_replace("value", ",$", ""), feature)
+    return lines.select(f.alias("f")).select(
         "f.properties.*",
         F.get(F.col("f.geometry.coordinates"), 0).alias("lon"),
         F.get(F.col("f.geometry.coordinates"), 1).alias("lat"),

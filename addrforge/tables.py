@@ -17,6 +17,8 @@ TABLES = (
     "coord_harvest",
     "parcels",
     "buildings",
+    "street_segments",
+    "census_addresses",
 )
 
 

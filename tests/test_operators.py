@@ -61,13 +61,14 @@ def test_rings_to_geometry_by_winding(spark):
 
 def test_locate_by_segment(spark):
     addresses = spark.createDataFrame(
-        [("a", "POINT (1 2)", "k1"), ("b", None, "k1"), ("c", "LINESTRING (0 0, 1 1)", "k1"),
-         ("d", "", "k2"), ("e", None, None), ("f", " ", "zz")], "id string, fix string, key string")
+        [("a", True, (1.0, 2.0), "k1"), ("b", False, None, "k1"), ("c", True, (1.0, None), "k1"),
+         ("d", False, None, "k2"), ("e", False, None, None), ("f", False, None, "zz")],
+        "id string, has_fix boolean, fix struct<x: double, y: double>, key string")
     faces = spark.createDataFrame([("k1", [(0.0, 0.0), (4.0, 0.0)]), ("k2", [(0.0, 0.0), (0.0, 2.0), (2.0, 2.0)])],
                                   "key string, line array<struct<x:double,y:double>>")
-    out = locate_by_segment(addresses, F.col("fix"), "key", faces, "key", "line")
+    out = locate_by_segment(addresses, F.col("has_fix"), F.col("fix"), "key", faces, "key", "line")
     got = {r["id"]: (r["located_by"], r["lon"], r["lat"]) for r in out.collect()}
-    assert got == {"a": ("fix", 1.0, 2.0), "b": ("face", 2.0, 0.0), "c": ("malformed", None, None),
+    assert got == {"a": ("gps", 1.0, 2.0), "b": ("face", 2.0, 0.0), "c": ("malformed", None, None),
                    "d": ("face", 0.0, 2.0), "e": ("none", None, None), "f": ("none", None, None)}
 
 
