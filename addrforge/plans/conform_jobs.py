@@ -173,13 +173,15 @@ def acceptance_of(entries: DataFrame) -> DataFrame:
     actual = conform_features(feats, specs, dedupe=False).select(
         "feature_id", F.create_map(*[x for a in ADDRESS_ATTRIBUTES for x in (F.lit(a), F.col(a))]).alias("actual"))
     return (
-        cases.join(actual, "feature_id")
+        cases.join(actual, "feature_id", "left")
         .select("path", "layer", "layer_name", "case_index", F.explode("expected").alias("attribute", "expected"), "actual")
         .select(
             "path", "layer", "layer_name", "case_index", "attribute", "expected",
             F.coalesce(F.try_element_at("actual", F.col("attribute")), F.lit("")).alias("actual"),
+            F.col("actual").isNotNull().alias("ran"),
         )
-        .withColumn("passed", F.coalesce(F.col("expected") == F.col("actual"), F.lit(False)))
+        .withColumn("passed", F.coalesce(F.col("ran") & (F.col("expected") == F.col("actual")), F.lit(False)))
+        .drop("ran")
     )
 
 

@@ -1,7 +1,7 @@
 """Text files whose character set is unknown.
 
-Each file gets the first charset that decodes all of its bytes: the one detected from its first
-100 kB (when a detector is installed), then a fixed list of candidates. Detection is a small
+Each file gets the first charset that decodes all of its bytes: the one detected from its
+whole content (when a detector is installed), then a fixed list of candidates. Detection is a small
 per-file task; the files are then read by Spark's own CSV reader, one scan per charset found,
 and the scans are unioned by column name."""
 
@@ -21,7 +21,6 @@ except ImportError:
 
 # charsets tried, in order, after the detected one
 CANDIDATES = ("utf-8", "big5", "big5hkscs", "cp950", "latin1")
-SAMPLE_BYTES = 100_000
 # Java names of the Python codecs above, for Spark's reader
 JAVA_CHARSETS = {
     "utf-8": "UTF-8", "big5": "Big5", "big5hkscs": "Big5-HKSCS", "cp950": "x-windows-950",
@@ -44,7 +43,7 @@ def pick_charset(content: bytes, candidates: Sequence[str] = CANDIDATES, detect:
     """The first of (detected, *candidates) that decodes every byte of ``content``."""
     order = []
     if detect and _detect is not None:
-        best = _detect(content[:SAMPLE_BYTES]).best()
+        best = _detect(content).best()
         order.append(_canonical(best.encoding) if best is not None else None)
     order += [_canonical(c) for c in candidates]
     for name in order:

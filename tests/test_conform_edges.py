@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from addrforge.functions.conform import count_groups_col, regexp_compiled, translate_pattern_col
-from addrforge.operators.conform import with_feature_coordinates
+from addrforge.operators.conform import conform_features, conform_specs, with_feature_coordinates
 
 
 def test_regexp_joins_all_groups_and_takes_python_classes(spark):
@@ -22,3 +22,18 @@ def test_coordinates_by_format_and_system(spark):
         "props", F.create_map(F.lit("X"), F.lit("1.5"), F.lit("Y"), F.lit("2.5")))
     out = with_feature_coordinates(df, F.col("fmt"), F.col("props"), F.lit("X"), F.lit("Y"), F.col("wkt"), F.col("srs"))
     assert all((r.lon, r.lat) == (r.x, r.y) for r in out.collect())
+
+
+def test_chains_and_functions_from_manifests_and_an_invalid_pattern(spark):
+    chain = """{"function": "chain", "variable": "v", "functions": [
+        {"function": "postfixed_street", "field": "A"}, {"function": "remove_postfix", "field": "oa:v", "field_to_remove": "U"}]}"""
+    good = """{"conform": {"number": {"function": "mph_to_kph", "field": "S"}, "street": %s,
+        "unit": {"function": "get", "field": "A", "index": 2}, "city": {"function": "map", "field": "U", "mapping": {"#4": "Town"}}}}"""
+    bad = '{"conform": {"number": {"function": "regexp", "field": "A", "pattern": "([0-9]+"}}}'
+    entries = spark.createDataFrame([("good", "l", good % chain), ("bad", "l", bad)], "path string, layer_name string, e string")
+    props = {"A": "12 Main St #4", "U": "#4", "S": "35"}
+    features = spark.createDataFrame([(1, "good", "l", props), (2, "bad", "l", props)],
+                                     "feature_id long, source_path string, layer_name string, props map<string,string>")
+    features = features.withColumns({"geom_wkt": F.lit(None).cast("string"), "srs": F.lit(None).cast("string")})
+    out = conform_features(features, conform_specs(entries.withColumn("entry", F.parse_json("e")))).collect()
+    assert [(r.feature_id, r.number, r.street, r.unit, r.city) for r in out] == [(1, "56", "Main St", "St", "Town")]
