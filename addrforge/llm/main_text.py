@@ -22,41 +22,159 @@ WINDOW = 3
 LEAST_PEAK = 0.2
 
 #: Elements whose content is no text of the page.
-HIDDEN = "script style noscript template svg math iframe object video audio canvas head title select textarea button"
-#: Elements that hold something other than the article.
+HIDDEN = "script style noscript template svg math iframe object video audio canvas title select textarea button"
+#: Hidden elements that hold no markup.
+RAW = "script style noscript iframe title textarea"
+#: Elements that hold something other than the article; so does a header outside an article.
 ASIDE = "nav aside footer form dialog menu"
-#: Words in class, id or role that say the same of any element.
-ASIDE_WORDS = """ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent
-notice notices alert popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar aside footer header masthead
+#: Whole names in class, id or role that say the same of any element ("_" reads as "-").
+ASIDE_NAMES = """ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent
+notice notices alert popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar aside footer masthead
 comment comments reply replies disqus share sharing social related recommended newsletter subscribe signup login search widget
-pagination pager toolbar complementary contentinfo form"""
+pagination pager toolbar complementary contentinfo form ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle cookie-banner
+cookie-bar cookie-consent cookie-notice site-header site-footer page-footer site-nav main-nav main-menu nav-menu nav-bar top-nav
+left-sidebar right-sidebar sidebar-left sidebar-right widget-area comment-form comment-list comments-area disqus-thread share-buttons
+social-links social-share related-posts related-articles newsletter-signup search-form login-form"""
 #: Elements that begin and end a line.
 BLOCKS = """address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4
 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody tfoot thead tr ul"""
 #: Elements without an end tag.
 VOID = "area base br col embed hr img input link meta param source track wbr"
+#: Elements whose end tag may be missing, by what they are ended as: a start tag ends open elements of these kinds.
+KINDS = {"p": "p", "li": "li", "dt": "dd", "dd": "dd", "td": "td", "th": "td", "tr": "tr", "tbody": "tbody", "thead": "tbody",
+         "tfoot": "tbody", "option": "option"}
+ENDS = {"li": ("li",), "dt": ("dd",), "dd": ("dd",), "td": ("td",), "th": ("td",), "tr": ("tr", "td"), "option": ("option",),
+        **dict.fromkeys(("tbody", "thead", "tfoot"), ("tbody", "tr", "td"))}
+#: Elements inside which a start tag does not end those kinds if they were open before.
+SHIELDS = {"ul": ("li",), "ol": ("li",), "menu": ("li",), "dl": ("dd",), "td": ("p", "li", "dd"), "th": ("p", "li", "dd"),
+           "table": ("p", "li", "dd", "td", "tr", "tbody")}
 
-_hidden, _aside, _blocks, _void = (frozenset(x.split()) for x in (HIDDEN, ASIDE, BLOCKS, VOID))
-_aside_words = frozenset(ASIDE_WORDS.split())
+_hidden, _raw, _aside, _aside_names, _blocks, _void = (frozenset(x.split()) for x in (HIDDEN, RAW, ASIDE, ASIDE_NAMES, BLOCKS, VOID))
+_headings = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+_table_parts = frozenset(("table", "tbody", "thead", "tfoot", "tr", "td", "th"))
 #: A comment, declaration or tag: slash, name, attributes.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-WORDS = re.compile(r"[a-z]+")
+LINK = re.compile(r"(?:^|\s)href\s*=", re.I)
 
 
-def _says_aside(attributes: str) -> bool:
-    if "=" not in attributes:
-        return False
-    return any(not _aside_words.isdisjoint(WORDS.findall("".join(m.groups("")).lower())) for m in NAMES.finditer(attributes))
+class Element:
+    """An element of a page; ``length`` counts the characters in it that are no link."""
+
+    __slots__ = ("name", "hidden", "aside", "in_article", "length")
+
+    def __init__(self, name: str, attributes: str = "", in_article: bool = False):
+        self.name, self.in_article, self.length = name, in_article, 0
+        self.hidden = name in _hidden
+        self.aside = name in _aside or name == "header" and not in_article
+        if not self.aside and "=" in attributes and name not in ("html", "body", "main"):
+            names = {n for m in NAMES.finditer(attributes) for n in "".join(m.groups("")).lower().replace("_", "-").split()}
+            self.aside = not _aside_names.isdisjoint(names) or "header" in names and not in_article and name not in _headings
+
+
+#: Stands for the end of a line, and for the end of the element opened last.
+LINE, END = object(), object()
+
+
+def read_elements(page: str) -> tuple[list, int, int]:
+    """The page as a list of texts, elements (where they begin), ``END`` and ``LINE``. Every element
+    ends, at the latest with the one around it. Also the length of all text, and of that in articles
+    (or ``main``) outside anything aside."""
+    items: list = []
+    stack = [Element("")]
+    where: dict[str, list[int]] = {name: [] for name in ("article", "main", "table", "td", "th")}
+    kinds: dict[str, list[int]] = {kind: [] for kind in KINDS.values()}
+    blocks, asides, links, in_articles = [0], 0, 0, 0
+    at, size = 0, len(page)
+
+    def end_from(first: int) -> None:
+        nonlocal asides, links, in_articles
+        while len(stack) > first:
+            element = stack.pop()
+            name = element.name
+            where[name].pop()
+            if name in _blocks:
+                blocks.pop()
+            for kind in SHIELDS.get(name, ()):
+                kinds[kind].pop()
+            if name in KINDS:
+                kinds[KINDS[name]].pop()
+            asides -= element.aside
+            links -= name == "a"
+            if name in ("article", "main") and not asides and not element.aside and not element.in_article:
+                in_articles += element.length
+            if not element.hidden:
+                stack[-1].length += element.length
+            items.append(END)
+
+    while at < size:
+        tag = MARKUP.search(page, at)
+        text = page[at:tag.start() if tag else size]
+        if text:
+            items.append(text)
+            if not links:
+                stack[-1].length += len(text.strip())
+        if not tag:
+            break
+        at = tag.end()
+        closing, name, attributes = tag[1] or tag[4], tag[2] or tag[5], tag[3] or tag[6] or ""
+        if not name:
+            continue
+        name = name.lower()
+        if closing:
+            first = where[name][-1] if where.get(name) else 0
+            if name != "table" and where["table"] and first < where["table"][-1]:
+                first = 0  # opened outside this table
+            if name not in _table_parts and first < max(where["td"][-1:] + where["th"][-1:], default=0):
+                first = 0  # opened outside this cell
+            if name not in _blocks and name not in _table_parts and first < blocks[-1] and not stack[first].aside:
+                first = 0  # the block inside goes on
+            if first:
+                end_from(first)
+            elif name in _blocks:
+                items.append(LINE)
+            continue
+        if name in _raw:
+            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
+            at = end.end() if end else size
+            continue
+        for kind in ENDS.get(name, ()) + (("p",) if name in _blocks else ()):
+            if kinds[kind] and kinds[kind][-1]:
+                end_from(kinds[kind][-1])
+        if name in _void or attributes.endswith("/"):
+            items.append(LINE if name in _blocks else " " if name == "br" else "")
+            continue
+        if name == "a" and not LINK.search(attributes):
+            continue
+        element = Element(name, attributes, bool(where["article"] or where["main"]))
+        place = len(stack)
+        where.setdefault(name, []).append(place)
+        if name in _blocks:
+            blocks.append(place)
+        for kind in SHIELDS.get(name, ()):
+            kinds[kind].append(0)
+        if name in KINDS:
+            kinds[KINDS[name]].append(place)
+        asides += element.aside
+        links += name == "a"
+        stack.append(element)
+        items.append(element)
+    end_from(1)
+    return items, stack[0].length, in_articles
 
 
 def text_lines(page: str) -> list[str]:
     """The page without markup: one line for each block of text, and blank lines where something
-    other than content was, or where an article begins or ends."""
+    other than content was, or where an article begins or ends.
+
+    An element that looks aside but holds most of the page's text is content, unless it stands
+    beside an article. An article inside something aside is content, and so is what follows it, as
+    an end tag may be missing."""
     lines: list[str] = []
     current: list[str] = []
-    articles, skipped, depth = 0, "", 0
-    at, size = 0, len(page)
+    items, length, in_articles = read_elements(page)
+    opened: list[Element] = []
+    articles, skipped = 0, None
 
     def end_line(blank: bool = False) -> None:
         text = " ".join(html.unescape("".join(current)).split())
@@ -66,53 +184,42 @@ def text_lines(page: str) -> list[str]:
         if blank and not articles:
             lines.extend([""] * WINDOW)
 
-    while at < size:
-        tag = MARKUP.search(page, at)
-        if not skipped:
-            current.append(page[at:tag.start() if tag else size])
-        if not tag:
-            break
-        at = tag.end()
-        closing, name, attributes = tag[1] or tag[4], tag[2] or tag[5], tag[3] or tag[6] or ""
-        if not name:
-            continue
-        name = name.lower()
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-            if name in ("article", "main") and not closing and skipped not in _hidden and not _says_aside(attributes) and not articles:
-                depth = 0  # an end tag was missing
-            if depth > 0:
-                continue
-            skipped = ""
-            if name not in ("article", "main"):
-                end_line(blank=True)
-                continue
-        if not closing and name not in _void and not attributes.endswith("/"):
-            if name in _hidden:
-                if name in ("script", "style", "textarea", "title", "noscript", "iframe"):  # holds no markup
-                    end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
-                    at = end.end() if end else size
-                    continue
-                skipped, depth = name, 1
-                continue
-            if name in _aside or name == "header" and not articles or name not in ("html", "body", "article", "main") and _says_aside(attributes) or (
-                    name == "article" and _says_aside(attributes)):
+    for item in items:
+        if item is END:
+            element = opened.pop()
+            if element is skipped:
+                skipped = None
                 end_line(blank=True)
-                skipped, depth = name, 1
+            elif skipped:
                 continue
-        if name in ("article", "main"):
-            if closing:
+            elif element.name in ("article", "main"):
                 end_line()
                 articles = max(0, articles - 1)
                 end_line(blank=True)
-            else:
+            elif element.name in _blocks:
+                end_line()
+        elif isinstance(item, Element):
+            opened.append(item)
+            article = item.name in ("article", "main") and not item.aside
+            if skipped and not (article and not articles and not skipped.hidden):
+                continue
+            skipped = None
+            most = 2 * item.length > length and (item.in_article or not in_articles)
+            if item.hidden or item.aside and not most:
+                end_line(blank=not item.hidden)
+                skipped = item
+            elif item.name in ("article", "main"):
                 end_line(blank=True)
                 articles += 1
-        elif name in _blocks:
-            end_line()
-        elif name in ("br", "td", "th"):
-            current.append(" ")
+            elif item.name in _blocks:
+                end_line()
+            elif item.name in ("td", "th"):
+                current.append(" ")
+        elif not skipped:
+            if item is LINE:
+                end_line()
+            else:
+                current.append(item)
     end_line()
     return lines
 

@@ -64,6 +64,16 @@ def test_main_text_leaves_out_what_is_no_article():
     assert len(main_text.main_text("<p>" + "word " * 200_000)) == 999_999
 
 
+def test_main_text_skips_only_what_is_aside():
+    story = "A long story that goes on. " * 9
+    page = f'<body><div class="content no-sidebar"><h1 class="entry-header">Head</h1><p>{story}</div><div class="sidebar">Links</div>'
+    assert main_text.main_text(page) == f"Head\n{story.strip()}"
+    assert main_text.main_text(f'<form class="search"><p>{story}</form><footer>f</footer>') == story.strip()
+    page = """<article><h1>Head</h1><p class="notice">Note<p>After<ul><li class="ad">Buy<li>Kept</ul>
+    <table><tr><td class="ad">Buy<td>cell<tr><td>next</table></article>"""
+    assert main_text.main_text(page) == "Head\nAfter\nKept\ncell\nnext"
+
+
 def test_toxicity_survives_inserted_characters(spark):
     random = np.random.default_rng(1)
     syllables = ["ba", "lo", "ti", "ren", "mu", "sha", "ko", "vel"]
