@@ -18,8 +18,8 @@ from addrforge.tables import read_table
 
 #: Lines in the sliding window, and the blank lines that part passages.
 WINDOW = 3
-#: A passage counts if its densest window has at least this part of the page's densest.
-LEAST_PEAK = 0.2
+#: A passage is a menu if no window in it has so many characters, and more than this part are links.
+LEAST_PEAK, MOST_LINKS = 60, 0.7
 
 #: Elements whose content is no text of the page.
 HIDDEN = "script style noscript template svg math iframe object video audio canvas title select textarea button"
@@ -163,30 +163,38 @@ def read_elements(page: str) -> tuple[list, int, int]:
     return items, stack[0].length, in_articles
 
 
-def text_lines(page: str) -> list[str]:
+def text_lines(page: str) -> tuple[list[str], list[int]]:
     """The page without markup: one line for each block of text, and blank lines where something
-    other than content was, or where an article begins or ends.
+    other than content was, or where an article begins or ends. Also how many characters of each
+    line are links outside articles and headings.
 
     An element that looks aside but holds most of the page's text is content, unless it stands
     beside an article. An article inside something aside is content, and so is what follows it, as
     an end tag may be missing."""
     lines: list[str] = []
+    linked: list[int] = []
     current: list[str] = []
     items, length, in_articles = read_elements(page)
     opened: list[Element] = []
-    articles, skipped = 0, None
+    articles, skipped, links, headings, in_links = 0, None, 0, 0, 0
 
     def end_line(blank: bool = False) -> None:
+        nonlocal in_links
         text = " ".join(html.unescape("".join(current)).split())
         current.clear()
         if text:
             lines.append(text)
+            linked.append(in_links)
+        in_links = 0
         if blank and not articles:
             lines.extend([""] * WINDOW)
+            linked.extend([0] * WINDOW)
 
     for item in items:
         if item is END:
             element = opened.pop()
+            links -= element.name == "a"
+            headings -= element.name in _headings
             if element is skipped:
                 skipped = None
                 end_line(blank=True)
@@ -200,6 +208,8 @@ def text_lines(page: str) -> list[str]:
                 end_line()
         elif isinstance(item, Element):
             opened.append(item)
+            links += item.name == "a"
+            headings += item.name in _headings
             article = item.name in ("article", "main") and not item.aside
             if skipped and not (article and not articles and not skipped.hidden):
                 continue
@@ -220,17 +230,19 @@ def text_lines(page: str) -> list[str]:
                 end_line()
             else:
                 current.append(item)
+                if links and not headings and not articles:
+                    in_links += len(item.strip())
     end_line()
-    return lines
+    return lines, linked
 
 
 def main_text(page: str | None) -> str:
     """The main text of a whole page, one line for each block; empty if there is none.
 
     The window at a line sums the text of that line and the next ones. A passage surges at a line
-    with text after blank ones and dives where the whole window is blank. Passages that stay far
-    below the densest are left out."""
-    lines = text_lines(page or "")
+    with text after blank ones and dives where the whole window is blank. Sparse passages of little
+    but links are left out, unless there is nothing else."""
+    lines, linked = text_lines(page or "")
     lengths = [len(line) for line in lines] + [0] * WINDOW
     passages, start, peak = [], None, 0
     for i in range(len(lines) + 1):
@@ -242,8 +254,8 @@ def main_text(page: str | None) -> str:
             if not window:
                 passages.append((peak, start, i))
                 start = None
-    most = max((p[0] for p in passages), default=0)
-    return "\n".join(line for peak, a, b in passages if peak >= LEAST_PEAK * most for line in lines[a:b] if line)
+    content = [(a, b) for peak, a, b in passages if peak >= LEAST_PEAK or sum(linked[a:b]) <= MOST_LINKS * sum(lengths[a:b])]
+    return "\n".join(line for a, b in content or [p[1:] for p in passages] for line in lines[a:b] if line)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -74,6 +74,13 @@ def test_main_text_skips_only_what_is_aside():
     assert main_text.main_text(page) == "Head\nAfter\nKept\ncell\nnext"
 
 
+def test_main_text_keeps_short_passages_beside_long_ones():
+    story, ad = "A long story that goes on. " * 90, '<div class="ad">Buy</div>'
+    page = f'<div><a href="/">Home</a> <a href="/b">About</a></div>{ad}<h1><a href="/s">Head</a></h1>{ad}<p>{story}</p>{ad}<p>Short end.</p>'
+    assert main_text.main_text(page) == f"Head\n{story.strip()}\nShort end."
+    assert main_text.main_text(f"<article>{story}</article><article><a href='/x'>Brief</a></article>") == f"{story.strip()}\nBrief"
+
+
 def test_toxicity_survives_inserted_characters(spark):
     random = np.random.default_rng(1)
     syllables = ["ba", "lo", "ti", "ren", "mu", "sha", "ko", "vel"]
