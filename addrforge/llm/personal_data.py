@@ -5,7 +5,8 @@ alone. Numbers that touch can hide each other (a phone number before a card numb
 overlong number), and a number seen once in full may come again in part. The random field labels
 every token with a digit or an at sign. Neighbouring tokens share potentials, and so do distant
 tokens with the same characters, so one clear occurrence settles the others; messages pass around
-each document until they agree. What it finds is added to what the rules find."""
+each document until they agree. Numbers written in groups, which no single token tells, are cut out
+of runs of digits by their groups and check digit. What is found so is added to what the rules find."""
 
 from __future__ import annotations
 
@@ -30,6 +31,11 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: Digits in each group of a card number, as printed on cards.
+CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3), (4, 4, 4, 1), (4, 4, 5)}
+#: How the numbers of card issuers begin.
+ISSUER = re.compile(r"[3-6]|2[2-7]")
+GROUP = re.compile(r"[0-9]+")
 #: A token with a digit or an at sign.
 TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 TRIMMED = ".,;:!?\"'<>[]{}"
@@ -177,10 +183,64 @@ def train(texts: Iterable[str | None]) -> TokenField:
     return TokenField(node, share(near), share(skip))
 
 
+def _cut(text: str, start: int, end: int, any_groups: bool = False) -> list[Span]:
+    """Cards in a run of digits, and phone numbers beside them: those that together cover the most
+    digits. Without a card there are none. Cards may have ``any_groups`` of three digits or more if
+    the run then holds nothing else, as some numbers in a long table pass the check by chance."""
+    groups = [m.span() for m in GROUP.finditer(text, start, end)]
+    best: list[tuple[int, Span | None, int]] = [(0, None, 0)] * (len(groups) + 1)  # digits covered from a group on, first span, next group
+    cards = False
+    for i in range(len(groups) - 1, -1, -1):
+        best[i] = (best[i + 1][0], None, i + 1)
+        begin = groups[i][0]
+        phone = begin > start and text[begin - 1] == "+"
+        sizes: tuple[int, ...] = ()
+        for j in range(i, len(groups)):
+            a, b = groups[j]
+            sizes += (b - a,)
+            n = sum(sizes)
+            if n > 19 or any_groups and b - a < 3 or j > i and "+" in text[groups[j - 1][1]:a]:
+                break
+            kind = None
+            usual = j == i or (any_groups or sizes in CARD_GROUPS) and ISSUER.match(text, begin)
+            if n >= 13 and usual and CARD.fullmatch(text, begin, b) and _is_card(text[begin:b]):
+                kind, cards = "card", True
+            elif phone and 9 <= n <= 15:
+                kind = "phone"
+            if kind and n + best[j + 1][0] > best[i][0]:
+                best[i] = (n + best[j + 1][0], (kind, begin - (kind == "phone"), b), j + 1)
+    out, i = [], 0
+    while cards and i < len(groups):
+        _, span, i = best[i]
+        if span:
+            out.append(span)
+    whole = best[0][0] == sum(b - a for a, b in groups)
+    if not whole and not any_groups and (loose := _cut(text, start, end, True)):
+        return loose
+    return out if any(kind == "card" for kind, _, _ in out) and (whole or not any_groups) else []
+
+
+def grouped_spans(text: str, found: list[Span]) -> list[Span]:
+    """Cards (and phone numbers beside them) in matches that the rules dropped, as they hold more
+    than one number."""
+    known = set(found)
+    runs = [m.span() for m in CARD.finditer(text) if m.end() - m.start() > 13 and ("card", *m.span()) not in known]
+    if not runs:
+        return []
+    runs += [m.span() for m in PHONE.finditer(text) if ("phone", *m.span()) not in known]
+    out: list[Span] = []
+    at = 0
+    for start, end in sorted(runs, key=lambda r: (r[0], -r[1])):
+        if start >= at:
+            out += _cut(text, start, end)
+            at = end
+    return [(k, a, b) for k, a, b in out if not any(c < b and a < d for _, c, d in found)]
+
+
 def field_spans(text: str, field: TokenField, found: list[Span]) -> list[Span]:
-    """What the random field adds to ``found``. Neighbouring tokens of one kind are one span; it
-    must be a valid address or card, or have the digits of a phone number or repeat part of one
-    that the rules found."""
+    """What the random field and the groups of numbers add to ``found``. Neighbouring phone tokens
+    are one span. A span must be a valid address or card, or have the digits of a phone number or
+    repeat part of one that the rules found."""
     spans = tokens(text)
     if not spans:
         return []
@@ -192,7 +252,8 @@ def field_spans(text: str, field: TokenField, found: list[Span]) -> list[Span]:
         elif label:
             runs.append([label, start, end])
     known = {_digits(text[a:b]) for k, a, b in found if k == "phone"}
-    out = []
+    out = grouped_spans(text, found)
+    taken = found + out
     for label, start, end in runs:
         kind, word = KINDS[label - 1], text[start:end]
         digits = _digits(word)
@@ -201,7 +262,7 @@ def field_spans(text: str, field: TokenField, found: list[Span]) -> list[Span]:
         else:
             right = {"email": lambda: bool(rule_spans(word)), "ip": lambda: bool(IP.fullmatch(word)) and _is_ip(word),
                      "card": lambda: bool(CARD.fullmatch(word)) and _is_card(word)}[kind]()
-        if right and not any(a < end and start < b for _, a, b in found):
+        if right and not any(a < end and start < b for _, a, b in taken):
             out.append((kind, start, end))
     return out
 

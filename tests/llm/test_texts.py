@@ -44,6 +44,19 @@ def test_field_finds_numbers_that_hide_each_other(spark):
     assert (masked[4].text, masked[4].n_chars) == ("a [EMAIL] b", 11)
 
 
+def test_cards_in_groups_do_not_hide_each_other():
+    """Made-up card numbers that only pass their check digit."""
+    field = personal_data.train([f"call {PHONE} now", f"card {CARD} is", "in 1999 there were 12 of 300"] * 40)
+    one, two, three = "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005"
+    for numbers in ([one, two], [one, one, three], [PHONE, one], ["+1 269 555 3296", three, two], ["12", one], [CARD, one], ["41111111 11111111", two]):
+        text = f"see:{' '.join(numbers)} there"
+        found = personal_data.rule_spans(text)
+        found += personal_data.field_spans(text, field, found)
+        assert [text[a:b] for _, a, b in sorted(found, key=lambda s: s[1])] == [n for n in numbers if n != "12"]
+    years = "from 1999 2000 2001 2002 2003 2004 2005 2006 2007 2008 on"
+    assert personal_data.field_spans(years, field, []) == []
+
+
 def test_fingerprints_tell_edits_from_other_texts():
     random = np.random.default_rng(3)
     one, two = (" ".join("".join(random.choice(list(letters), 6)) for _ in range(500)) for letters in ("abcdefghij", "klmnopqrst"))
