@@ -9,9 +9,6 @@ from addrforge.llm import mixing, packing, personal_data, simhash, toxicity
 from addrforge.llm.storage import saved
 from addrforge.tables import read_table
 
-#: The part of all tokens that the corpus keeps, so that sources beyond their target weight shrink.
-CORPUS_SHARE = 0.8
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are not toxic, as learned from the labels beside them."""
@@ -30,8 +27,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in the target proportions; none is repeated."""
-    mixed = mixing.mix_to_weights(docs, mixing.document_levels(), mixing.WEIGHTS, budget=CORPUS_SHARE, max_epochs=1)
+    """As many tokens as there are, in the target proportions: what is short is repeated, and a
+    corpus that has them already stays whole."""
+    mixed = mixing.mix_to_weights(docs, mixing.document_levels(), mixing.WEIGHTS)
     return mixed.select(*docs.columns)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from addrforge.llm import chat, mixing, warc
 from addrforge.llm.storage import shared_path
 
@@ -50,3 +51,13 @@ def test_shortages_go_to_siblings_first(spark):
     assert mixed.columns == [*docs.columns, "epoch"]
     assert mixed.select("doc_id", "epoch").distinct().count() == mixed.count()
     assert mixing.mix_to_weights(docs.limit(0), {"lang": F.col("lang")}, {}).count() == 0
+
+
+def test_corpus_on_target_stays_whole(spark):
+    """Notes, articles and books hold 20, 50 and 30 % of the words, and English 40 % of each."""
+    texts = ["w " * 400] * 25 + ["w " * 5_000] * 5 + ["w " * 15_000]
+    rows = [(text, lang, "web") for lang in ("en", "en", "de", "fr", "es") for text in texts]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    assert sorted(r.doc_id for r in mixed.select("doc_id").collect()) == list(range(len(rows)))
