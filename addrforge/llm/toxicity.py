@@ -5,7 +5,9 @@ Two fragments are as similar as the characters they share in order, gaps allowed
 with inserted, doubled or inflected characters stays near the plain one. The machine works on the
 kernel's values at landmark fragments (Nyström). A document is judged by its most toxic fragments
 and by how dense they stand, as one word in a long text may look like an insult by chance.
-Training knows only which documents are toxic and finds their insults itself."""
+Training knows only which documents are toxic and finds their insults itself. Abuse made of
+ordinary words, such as a threat, has no such fragment. If toxic documents are left that no single
+fragment tells, a second machine learns from phrases of three words, and then reads all of them."""
 
 from __future__ import annotations
 
@@ -13,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +43,19 @@ REMEMBERED = 400_000
 #: Fragments of documents that are scored at once.
 BATCH_FRAGMENTS = 500_000
 
+#: The decision that stands in where there is no fragment.
+NO_EVIDENCE = -1.5
+
 #: Character classes: end marks, a to z, others by code, and everything that is no letter.
 CLASSES = 48
 #: Signs at the ends of words.
 EDGES = re.compile(r"[^\w\s]+(?!\S)|(?<!\S)[^\w\s]+")
 SPACED = re.compile(r"(?<!\S)\S(?:\s\S){3,}(?!\S)")
+SENTENCE_END = re.compile(r"[.!?…]+(?=\s|\Z)|[\r\n]+")
+#: Words in a phrase, and how much of each is read.
+PHRASE_WORDS, WORD_START = 3, 5
+#: Distinct phrases of clean documents that training compares, about.
+CLEAN_PHRASES = 100_000
 
 
 def fragments(text: str) -> Iterator[str]:
@@ -62,6 +73,14 @@ def fragments(text: str) -> Iterator[str]:
             yield joined[at:at + LONGEST]
 
 
+def phrases(text: str) -> Iterator[str]:
+    """The starts of every three words that follow each other in a sentence (or of its only two)."""
+    for sentence in SENTENCE_END.split(text.lower()):
+        words = [word[:WORD_START] for word in EDGES.sub(" ", sentence).split()]
+        for at in range(max(len(words) - PHRASE_WORDS + 1, int(len(words) == 2))):
+            yield " ".join(words[at:at + PHRASE_WORDS])
+
+
 def _class_of() -> np.ndarray:
     """The class of each character below U+0250; all above take a class by their code."""
     table = np.full(0x250, CLASSES - 1, dtype=np.int32)
@@ -127,6 +146,19 @@ class ToxicityModel:
     bias: float
     #: Weights of what ``evidence`` gives, and a constant.
     judge: np.ndarray
+    #: The machine for phrases, if there is one.
+    phrases: ToxicityModel | None = None
+
+    def read(self, text: str) -> set[str]:
+        """All that is judged of a text: fragments, and phrases (which have spaces) if they tell."""
+        return {*fragments(text), *phrases(text)} if self.phrases else set(fragments(text))
+
+    def decide_all(self, found: list[str]) -> dict[str, float]:
+        """Decisions on fragments and phrases."""
+        if not self.phrases:
+            return dict(zip(found, self.decide(found).tolist()))
+        single, several = [f for f in found if " " not in f], [f for f in found if " " in f]
+        return dict(zip(single + several, self.decide(single).tolist() + self.phrases.decide(several).tolist()))
 
     def decide(self, words: list[str]) -> np.ndarray:
         """The distance of each fragment from the boundary; positive is toxic."""
@@ -147,9 +179,9 @@ def evidence(decisions: list[float]) -> tuple[float, float, float]:
     """What a document's fragments say: the two highest decisions, and the logarithm of the part
     of its distinct fragments that look toxic. Without fragments it is as clean as can be."""
     if not decisions:
-        return -1.5, -1.5, -6.0
+        return NO_EVIDENCE, NO_EVIDENCE, -6.0
     told = np.array(decisions)
-    first, second = np.sort(np.concatenate([told, [-1.5, -1.5]]))[:-3:-1]
+    first, second = np.sort(np.concatenate([told, [NO_EVIDENCE, NO_EVIDENCE]]))[:-3:-1]
     toxic = (1 / (1 + np.exp(-8 * told))).sum()
     return float(first), float(second), float(np.log((toxic + 0.05) / (len(told) + 20)))
 
@@ -191,7 +223,7 @@ def _support_vector_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> n
     return w
 
 
-def _witnesses(toxic: list[set[str]], clean: Counter, n_clean: int) -> dict[str, int]:
+def _witnesses(toxic: list[set[str]], clean: Counter, n_clean: int, least: int = 0) -> dict[str, int]:
     """Fragments that tell toxic documents: found in at least ``LEAST_TIMES`` as large a part of
     them as of the clean ones. They are taken from the most frequent on, as long as a fifth of
     their documents are not explained yet, so that what copies of one text share counts once."""
@@ -199,7 +231,7 @@ def _witnesses(toxic: list[set[str]], clean: Counter, n_clean: int) -> dict[str,
     for i, words in enumerate(toxic):
         for word in words:
             where.setdefault(word, []).append(i)
-    least = 2 if len(toxic) > 20 else 1
+    least = least or (2 if len(toxic) > 20 else 1)
     telling = [w for w, docs in where.items() if len(w) > 2 and len(docs) >= least
                and len(docs) * n_clean >= LEAST_TIMES * len(toxic) * clean[w]]
     still_open, found = set(range(len(toxic))), {}
@@ -230,21 +262,9 @@ def _judge(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return w
 
 
-def train(rows: Iterable[tuple[str | None, int]]) -> ToxicityModel:
-    """Fit the machine on documents with labels (1: toxic).
-
-    It starts from fragments that tell toxic documents and some of the clean documents, then adds
-    the clean fragments that it finds most toxic, and fits again. Without a document of either
-    label every text scores as the labels go (one half if there are none)."""
-    toxic, others = [], []
-    met: dict[str, str] = {}  # one string for each fragment, however many documents hold it
-    for text, label in rows:
-        (toxic if label else others).append({met.setdefault(word, word) for word in fragments(text or "")})
-    clean = Counter(word for words in others for word in words)
-    flat = np.zeros(CLASSES ** ORDER, dtype=np.float32)
-    found = _witnesses(toxic, clean, len(others))
-    if not found or not clean:
-        return ToxicityModel(flat, 0.0, np.array([0, 0, 0, np.log((len(toxic) + 0.5) / (len(others) + 0.5))]))
+def _fit(found: dict[str, int], clean: Counter) -> tuple[ToxicityModel, list[str], np.ndarray]:
+    """A machine that tells the fragments ``found`` from clean ones, and its decisions on all clean
+    ones. After each round it also learns from the clean fragments that it finds most toxic."""
     known = sorted(clean.keys() - found.keys())
     random = np.random.default_rng(7)
     negatives = {known[i] for i in random.choice(len(known), min(CLEAN_FRAGMENTS // 2, len(known)), replace=False)}
@@ -265,38 +285,103 @@ def train(rows: Iterable[tuple[str | None, int]]) -> ToxicityModel:
         told = model.decide(known)
         if turn + 1 < ROUNDS:
             negatives |= {known[i] for i in np.argsort(-told)[:CLEAN_FRAGMENTS // 4]}
-    rest = sorted(set().union(*toxic) - set(known))
-    score = dict(zip(known, told.tolist())) | dict(zip(rest, model.decide(rest).tolist()))
-    told = np.array([evidence([score[word] for word in words]) for words in toxic + others])
-    model.judge = _judge(told, np.arange(len(told)) < len(toxic))
+    return model, known, told
+
+
+def _phrase_machine(toxic: list[str], clean: list[str]) -> ToxicityModel | None:
+    """A machine for the phrases that tell ``toxic`` texts; None if there are none. A phrase must
+    occur in texts that have little else in common, as copies of one text share all phrases."""
+    if not toxic or not clean:
+        return None
+    met: dict[str, str] = {}
+    own = [{met.setdefault(phrase, phrase) for phrase in phrases(text)} for text in toxic]
+    least = max(3, len(toxic) // 50)
+    times = Counter(phrase for some in own for phrase in some)
+    often = {phrase for phrase, n in times.items() if n >= least}
+    first: dict[str, set[str]] = {}
+    apart = set()
+    for some in own:
+        for phrase in some & often - apart:
+            other = first.setdefault(phrase, some)
+            if other is not some and 2 * len(other & some) < min(len(other), len(some)):
+                apart.add(phrase)
+    if not apart:
+        return None
+    met.clear()
+    step = sum(map(len, clean)) // (6 * CLEAN_PHRASES) + 1
+    seen: Counter = Counter()
+    for text in clean:
+        seen.update(p for p in set(phrases(text)) if p in apart or crc32(p.encode("utf-8", "replace")) % step == 0)
+    found = _witnesses([some & apart for some in own], seen, len(clean), least)
+    return _fit(found, seen)[0] if found and seen.keys() - found.keys() else None
+
+
+def train(rows: Iterable[tuple[str | None, int]]) -> ToxicityModel:
+    """Fit the machine on documents with labels (1: toxic).
+
+    It starts from fragments that tell toxic documents and some of the clean documents, then adds
+    the clean fragments that it finds most toxic, and fits again. Toxic documents without such a
+    fragment are searched for telling phrases. Without a document of either label every text scores
+    as the labels go (one half if there are none)."""
+    toxic, others = [], []
+    texts: tuple[list[str], list[str]] = ([], [])
+    met: dict[str, str] = {}  # one string for each fragment, however many documents hold it
+    for text, label in rows:
+        texts[0 if label else 1].append(text or "")
+        (toxic if label else others).append({met.setdefault(word, word) for word in fragments(text or "")})
+    clean = Counter(word for words in others for word in words)
+    found = _witnesses(toxic, clean, len(others))
+    by_phrase = _phrase_machine([text for text, words in zip(texts[0], toxic) if words.isdisjoint(found)], texts[1])
+    flat = np.zeros(CLASSES ** ORDER, dtype=np.float32)
+    if found and clean:
+        model, known, told = _fit(found, clean)
+    elif by_phrase:
+        model = ToxicityModel(flat, NO_EVIDENCE, np.zeros(4))
+    else:
+        return ToxicityModel(flat, 0.0, np.array([0, 0, 0, np.log((len(toxic) + 0.5) / (len(others) + 0.5))]))
+    is_toxic = np.arange(len(toxic) + len(others)) < len(toxic)
+    if by_phrase:
+        model.phrases = by_phrase
+        del toxic, others, clean, met
+        told = _reader(model)(texts[0] + texts[1])
+    else:
+        rest = sorted(set().union(*toxic) - set(known))
+        score = dict(zip(known, told.tolist())) | dict(zip(rest, model.decide(rest).tolist()))
+        told = np.array([evidence([score[word] for word in words]) for words in toxic + others])
+    model.judge = _judge(told, is_toxic)
     return model
 
 
-def _scorer(model: ToxicityModel):
-    """A function from a column of texts to their scores, which remembers fragments it has met."""
+def _reader(model: ToxicityModel):
+    """A function from texts to their evidence (a row each), which remembers fragments it has met."""
     known: dict[str, float] = {}
 
-    def scores(texts: pa.Array) -> np.ndarray:
+    def read(texts: Iterable[str | None]) -> np.ndarray:
         told, waiting, held = [], [], 0
 
         def judge() -> None:
             if len(known) > REMEMBERED:
                 known.clear()
-            new = list(set().union(*waiting) - known.keys())
-            known.update(zip(new, model.decide(new).tolist()))
+            known.update(model.decide_all(list(set().union(*waiting) - known.keys())))
             told.extend(evidence(list(map(known.__getitem__, words))) for words in waiting)
             waiting.clear()
 
         for text in texts:
-            waiting.append(set(fragments(text.as_py() or "")))
+            waiting.append(model.read(text or ""))
             held += len(waiting[-1])
             if held > BATCH_FRAGMENTS:
                 judge()
                 held = 0
         judge()
-        return model.probability(np.array(told).reshape(-1, 3))
+        return np.array(told).reshape(-1, 3)
+
+    return read
 
-    return scores
+
+def _scorer(model: ToxicityModel):
+    """A function from a column of texts to their scores."""
+    read = _reader(model)
+    return lambda texts: model.probability(read(text.as_py() for text in texts))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:

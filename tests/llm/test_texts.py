@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -108,6 +109,22 @@ def test_toxicity_survives_inserted_characters(spark):
     assert toxicity.train([]).probability(np.zeros((1, 3)))[0] == 0.5
 
 
+def test_toxicity_finds_threats_of_ordinary_words():
+    """Made-up documents: every word of the threats is as frequent in clean ones."""
+    random = np.random.default_rng(2)
+    words = """we will come to your house at night and find you there the garden was quiet when they left some bread on a table near
+    old trees by river children walk home after school with their friends before rain make sure nobody can see what happens next""".split()
+    text = lambda: " ".join(random.choice(words, 60))
+    threats = ["We will find you at home.", "Make sure nobody can find you."]
+    rows = [(f"{text()}. {threats[i % 2]} {text()}", 1) for i in range(100)] + [(f"{text()}. {text()}", 0) for _ in range(300)]
+    for insults in ([], [(f"{text()} grumpf zwackel", 1) for _ in range(100)]):
+        model = toxicity.train(rows + insults)
+        score = toxicity._scorer(model)
+        threatening = score(pa.array([f"{text()}. {threats[i % 2]} {text()}" for i in range(40)]))
+        plain = score(pa.array([f"{text()}. {text()}" for _ in range(40)]))
+        assert (threatening >= 0.5).mean() >= 0.9 and (plain < 0.5).mean() >= 0.9
+
+
 def test_toxicity_on_held_out_documents(spark, sf_dir):
     from addrforge.tables import read_table
 
