@@ -19,11 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from addrforge.llm.training import fitted
 from addrforge.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 #: Documents that the random field learns from at most; their labels come from the rules.
 TRAINING_DOCUMENTS = 3_000
+#: Characters of the longest text that it learns from.
+TRAINING_LENGTH = 30_000
 MESSAGE_ROUNDS = 12
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -267,11 +270,12 @@ def field_spans(text: str, field: TokenField, found: list[Span]) -> list[Span]:
     return out
 
 
-
-def training_texts(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> Iterator[str | None]:
-    """Texts of at most ``most`` documents, chosen by a hash of their ids."""
+def trained_field(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> TokenField:
+    """The field fitted on at most ``most`` documents, chosen by a hash of their ids, without texts
+    beyond ``TRAINING_LENGTH``."""
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
-    return (r[0] for r in docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text").limit(most).collect())
+    texts = docs.select("doc_id", "text").filter(F.length("text") <= TRAINING_LENGTH).join(F.broadcast(chosen), "doc_id")
+    return fitted(texts.select("text").limit(most), lambda rows: train(text for text, in rows))
 
 
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
@@ -334,7 +338,7 @@ def mask_personal_data(docs: DataFrame, field: TokenField) -> DataFrame:
 def find_in_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and digests of the personal data in all ``documents``."""
     docs = read_table(spark, data_dir, "documents")
-    found = find_personal_data(docs, train(training_texts(docs)))
+    found = find_personal_data(docs, trained_field(docs))
     order = F.array(*map(F.lit, KINDS))
     joined = lambda spans: F.array_join(F.transform(F.array_sort(F.transform(spans, lambda s: F.struct(
         F.array_position(order, s["kind"]).alias("order"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))),

@@ -109,15 +109,15 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that with the smallest
-    ``doc_id``, once if its row is repeated. Rows without ``doc_id`` cannot name a group and are
-    kept only if none of their group has one."""
+    """``docs`` with one document of each near-duplicate group: that with the smallest ``doc_id``, once
+    if its row is repeated. Rows without ``doc_id`` can't be told apart and all stay.
+
+    Texts are shuffled once, by ``doc_id``, where repeated rows then lie side by side."""
     groups = simhash_groups(docs, shingle_words, max_bits)
-    first = saved(groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(), "simhash-kept")
+    first = saved(groups.filter("doc_id = component_id").select("doc_id").distinct(), "simhash-kept")
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    names = docs.columns
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").withColumn(
-        "__copy", rank).filter("__copy = 1").select(*names)
+    named = docs.join(first, docs["doc_id"] == first["doc_id"], "left_semi").withColumn("__copy", rank).filter("__copy = 1")
+    return named.select(*docs.columns).unionAll(docs.filter("doc_id is null"))
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,10 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from addrforge.llm.training import fitted
 from addrforge.tables import read_table
 
 #: Labelled documents that training reads at most, of each label.
 TRAINING_DOCUMENTS = 2_000
+#: Characters of the longest text that training reads.
+TRAINING_LENGTH = 30_000
 #: Landmark fragments at most, and clean fragments in one round of training.
 LANDMARKS, CLEAN_FRAGMENTS = 160, 6_000
 #: Subsequences of three characters; each character they span lowers their weight to this part.
@@ -409,13 +412,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.mapInArrow(batches, docs.schema)
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> list[tuple[str | None, int]]:
+def training_sample(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Texts and labels of at most ``most`` toxic and as many clean documents, chosen by a hash of
-    their ids; labels other than 0 and 1 are left out."""
+    their ids; labels other than 0 and 1 and texts beyond ``TRAINING_LENGTH`` are left out."""
     chosen = [labels.filter(F.col("toxic") == label).select("doc_id", "toxic").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label in (0, 1)]
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic")
-    return [(text, toxic) for text, toxic in rows.collect()]
+    short = docs.select("doc_id", "text").filter(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_LENGTH)
+    return short.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic")
 
 
 def held_out() -> Column:
@@ -425,7 +428,7 @@ def held_out() -> Column:
 
 def trained_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The machine fitted on those ``labels`` that are not held out."""
-    return train(training_sample(docs, labels.filter(~held_out())))
+    return fitted(training_sample(docs, labels.filter(~held_out())), train)
 
 
 def score_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,8 @@ def test_documents_group_like_brute_force(spark):
     kept = keep_one_per_group(docs.union(docs.limit(1)))
     assert sorted(x.doc_id for x in kept.collect()) == sorted(set(groups_of(len(texts), linked)))
     assert kept.columns == docs.columns
+    nameless = spark.createDataFrame([(None, "One two", "x"), (None, None, None)], docs.schema)
+    assert sorted(x.text or "" for x in keep_one_per_group(docs.filter("doc_id > 1").union(nameless)).filter("doc_id is null").collect()) == ["", "One two"]
     assert simhash_groups(docs.limit(0)).count() == 0
 
 
