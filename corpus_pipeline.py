@@ -23,7 +23,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data masked."""
-    return personal_data.mask_personal_data(docs, personal_data.train(personal_data.training_texts(docs)))
+    return personal_data.mask_personal_data(docs, personal_data.trained_field(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
