@@ -9,6 +9,7 @@ back along the bitmaps to the documents, as their scores."""
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 from hashlib import sha256
 
@@ -39,8 +40,12 @@ class _Different(Exception):
     """The tokens don't spell the text."""
 
 
-class Aligner(dict):
-    """Aligns texts, a part at a time, and remembers short parts.
+#: Links (64-bit pair numbers), groups as text, and the numbers of groups and tokens.
+Alignment = tuple[bytes, str, int, int, int]
+
+
+class Aligner:
+    """Aligns texts, a part at a time, and remembers short parts that were met lately.
 
     Both tokenizers start a token at a single space between two other characters, so both end one
     before it, and no link crosses it. Each part is aligned as if it stood alone after a space."""
@@ -54,50 +59,60 @@ class Aligner(dict):
         self.second = SentencePieceProcessor(model_file=piece_file)
         self.second_bytes = [bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
                              for i, piece in enumerate(map(self.second.id_to_piece, range(self.second.get_piece_size())))]
+        self.recent: dict[str, Alignment] = {}
+        self.older: dict[str, Alignment] = {}
 
-    def __missing__(self, part: str) -> tuple[bytes, str, int, int, int]:
-        a = np.frombuffer(self.first.ids(" " + part), dtype="<u4").tolist()
-        b = self.second.encode(part)
-        found = self.aligned(" " + part, a, b)
-        if len(part) <= LONGEST_PART:
-            if len(self) >= REMEMBERED_PARTS:
-                self.clear()
-            self[part] = found
-        return found
-
-    def aligned(self, text: str, a: list[int], b: list[int]) -> tuple[bytes, str, int, int, int]:
-        """Links (as 64-bit pair numbers), groups as text, and the numbers of groups and tokens."""
+    def aligned(self, text: str, a: list[int], b: list[int]) -> Alignment:
         first, second = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
         if not b"".join(first) == b"".join(second) == text.encode():
             raise _Different
-        links, groups = [], []
+        links, groups = array("q"), []
         i = j = start_a = start_b = 0
-        end_a, end_b = len(first[0]), len(second[0])
+        ahead = len(first[0]) - len(second[0])  # bytes from the end of token j to that of token i
         while True:
             links.append(a[i] * SECOND_IDS + b[j])
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[start_a:i + 1]))}|{','.join(map(str, b[start_b:j + 1]))}")
-                i, j = i + 1, j + 1
-                if i == len(a):
-                    return np.array(links, dtype="<i8").tobytes(), ";".join(groups), len(groups), len(a), len(b)
-                start_a, start_b = i, j
-                end_a, end_b = end_a + len(first[i]), end_b + len(second[j])
-            elif end_a < end_b:
+            if ahead < 0:
                 i += 1
-                end_a += len(first[i])
-            else:
+                ahead += len(first[i])
+            elif ahead:
                 j += 1
-                end_b += len(second[j])
+                ahead -= len(second[j])
+            else:
+                groups.append(f"{a[i]}|{b[j]}" if i == start_a and j == start_b else
+                              f"{','.join(map(str, a[start_a:i + 1]))}|{','.join(map(str, b[start_b:j + 1]))}")
+                start_a, start_b = i, j = i + 1, j + 1
+                if i == len(a):
+                    return links.tobytes(), ";".join(groups), len(groups), i, j
+                ahead = len(first[i]) - len(second[j])
+
+    def _learn(self, parts: set[str]) -> None:
+        new = []
+        for part in parts:
+            if part in self.older:
+                self.recent[part] = self.older[part]
+            else:
+                new.append(part)
+        for part, b in zip(new, self.second.encode(new, num_threads=1)):
+            self.recent[part] = self.aligned(" " + part, array("I", self.first.ids(" " + part)).tolist(), b)
 
-    def align(self, text: str) -> tuple[bytes, str, int, int, int]:
-        """Links, checksum of the groups, and the numbers of groups and tokens of a whole text; nothing
-        for an empty text or one that the tokens don't spell."""
+    def align(self, text: str) -> Alignment:
+        """The alignment of a whole text, with a checksum in place of its groups; nothing for an empty
+        text or one that the tokens don't spell."""
         if not text:
             return b"", "", 0, 0, 0
+        if len(self.recent) >= REMEMBERED_PARTS:
+            self.recent, self.older = {}, self.recent
+        parts = Encoder.CUT.split(text)
+        missing = {part for part in parts if part not in self.recent}
         try:
-            links, groups, *numbers = zip(*map(self.__getitem__, Encoder.CUT.split(text)))
+            self._learn(missing)
+            links, groups, *numbers = zip(*map(self.recent.__getitem__, parts))
         except _Different:
             return b"", "", 0, 0, 0
+        finally:
+            for part in missing:
+                if len(part) > LONGEST_PART:
+                    self.recent.pop(part, None)
         return b"".join(links), sha256(";".join(groups).encode()).hexdigest(), *map(sum, numbers)
 
 
