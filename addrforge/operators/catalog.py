@@ -103,7 +103,15 @@ def _violation(cond: Column, pointer: Column | str, keyword: str) -> Column:
     return F.when(cond, F.struct(ptr.alias("pointer"), F.lit(keyword).alias("keyword")))
 
 
-def _entry_violations(entry: Column, pointer: Column) -> Column:
+def _accuracy_map_ok(accuracy: Column) -> Column:
+    """Whether an accuracy is a map from a field's values to whole numbers from 1 to 5."""
+    mapping = _vget(accuracy, "$.mapping", "map<string,double>")
+    whole = lambda v: v.isNotNull() & (v == F.floor(v)) & v.between(1, 5)
+    return F.coalesce((_vget(accuracy, "$.function") == "map") & _vget(accuracy, "$.field").isNotNull()
+                      & F.forall(F.map_values(mapping), whole) & whole(F.coalesce(_vget(accuracy, "$.else", "double"), F.lit(5.0))), F.lit(False))
+
+
+def _entry_violations(entry: Column, pointer: Column, mapped_accuracy: bool = False) -> Column:
     def at(name: str) -> Column:
         return F.concat(pointer, F.lit("/" + name))
 
@@ -130,6 +138,8 @@ def _entry_violations(entry: Column, pointer: Column) -> Column:
         ~acc_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
         | (acc_value != F.floor(acc_value)) | (acc_value < 1) | (acc_value > 5)
     )
+    if mapped_accuracy:
+        bad_accuracy = bad_accuracy & ~_accuracy_map_ok(accuracy)
     keys = F.map_keys(_vget(entry, "$", "map<string,variant>"))
     extra = F.filter(keys, lambda k: ~k.isin(*ENTRY_PROPERTIES))
     fixed = F.array(
@@ -178,18 +188,19 @@ def catalog_violations(manifests: DataFrame, snapshot: str = "current") -> DataF
     return unparseable.unionByName(file_level).unionByName(entry_level).distinct()
 
 
-def entry_status(manifests: DataFrame, snapshot: str = "current") -> DataFrame:
+def entry_status(manifests: DataFrame, snapshot: str = "current", mapped_accuracy: bool = False) -> DataFrame:
     """Catalog rows plus ``pointer``, the ``entry`` variant and ``failed``: whether the entry
     or its file breaks a rule. One pass: rules are evaluated on each exploded entry and its
     file's document, with no join back to a violations table.
 
-    Unparseable files appear as one row with layer 'addresses', null name and failed true."""
+    Unparseable files appear as one row with layer 'addresses', null name and failed true. With
+    ``mapped_accuracy`` an accuracy may also be looked up row by row."""
     parsed = parse_manifests(manifests, snapshot)
     entries = explode_entries(parsed).select(
         "path", "layer", "pointer", *catalog_columns(F.col("doc"), F.col("entry")),
         F.col("entry"),
         ((F.size(_file_violations(F.col("doc"))) > 0)
-         | (F.size(_entry_violations(F.col("entry"), F.col("pointer"))) > 0)).alias("failed"),
+         | (F.size(_entry_violations(F.col("entry"), F.col("pointer"), mapped_accuracy)) > 0)).alias("failed"),
     )
     broken = parsed.filter(F.col("doc").isNull()).select(
         "path", F.lit("addresses").alias("layer"), F.lit("").alias("pointer"),
@@ -197,10 +208,10 @@ def entry_status(manifests: DataFrame, snapshot: str = "current") -> DataFrame:
     return entries.unionByName(broken, allowMissingColumns=True)
 
 
-def runnable_entries(manifests: DataFrame, layer: str = "addresses") -> DataFrame:
+def runnable_entries(manifests: DataFrame, layer: str = "addresses", mapped_accuracy: bool = False) -> DataFrame:
     """Current entries of a layer that parse, have a conform, are not skipped and break no
     rule: the entries a conform run processes."""
-    return entry_status(manifests).filter(
+    return entry_status(manifests, mapped_accuracy=mapped_accuracy).filter(
         (F.col("layer") == layer) & F.col("has_conform") & ~F.col("skip") & ~F.col("failed")
     )
 

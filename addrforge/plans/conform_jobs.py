@@ -24,21 +24,30 @@ CONFORM_COLUMNS = ("source_path", "layer_name", "feature_id", "number", "street"
                    "district", "region", "postcode", "id", "accuracy", "lon", "lat")
 
 
+def conformed(manifests: DataFrame, features: DataFrame, mapped_accuracy: bool = False) -> DataFrame:
+    """Conformed rows of the features of every runnable address entry (lazy; nothing is written)."""
+    specs = cut_lineage(conform_specs(cat.runnable_entries(manifests, "addresses", mapped_accuracy)))
+    return conform_features(features, specs)
+
+
 def conformed_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conformed rows of every runnable address entry (lazy; nothing is written)."""
-    manifests = read_table(spark, data_dir, "manifests")
-    specs = cut_lineage(conform_specs(cat.runnable_entries(manifests, "addresses")))
-    return conform_features(read_table(spark, data_dir, "source_features"), specs)
+    return conformed(read_table(spark, data_dir, "manifests"), read_table(spark, data_dir, "source_features"))
 
 
-def conform_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conform every valid address entry's raw features to the standard schema and write one
-    GeoJSON feature per line, one folder per entry. Returns the features as read back."""
+def written_by_entry(addresses: DataFrame) -> DataFrame:
+    """Write conformed addresses as one GeoJSON feature per line, one folder per entry, and return the
+    features as read back."""
+    spark = addresses.sparkSession
     out = scratch_dir(spark, "conformed")
-    write_geojson_points(conformed_addresses(spark, data_dir), out, ["source_path", "layer_name"])
+    write_geojson_points(addresses, out, ["source_path", "layer_name"])
     return read_geojson_points(spark, out).select(*CONFORM_COLUMNS)
 
 
+def conform_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conform every valid address entry's raw features to the standard schema and write them."""
+    return written_by_entry(conformed_addresses(spark, data_dir))
+
+
 # ---------------------------------------------------------------- function-level jobs
 
 def _with_key(spark: SparkSession, data_dir: str, key: str) -> DataFrame:

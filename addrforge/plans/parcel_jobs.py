@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from addrforge.functions.geometry import bbox, ring_edges, with_area_centroid
 from addrforge.functions.geometry import with_line_point, wkt_point
+from addrforge.operators.nearest import nearest_points
 from addrforge.operators.spatial import points_in_polygons, polygons_intersecting
 from addrforge.operators.windows import interval_gaps, merge_intervals
+from addrforge.plans import register_jobs
 from addrforge.plans.register_jobs import house_number
 from addrforge.session import scratch_dir, spread
 from addrforge.tables import read_table
@@ -96,6 +98,18 @@ def grade_address_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return houses.select("house_id", grade.alias("accuracy"), "building_id", "parcel_id")
 
 
+def reverse_geocode_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each building with the nearest address of the register, from its area centroid, and the distance.
+    A footprint without area has none."""
+    buildings = spread(read_table(spark, data_dir, "buildings")).select("building_id", "geometry")
+    centres = with_area_centroid(buildings, "geometry", "c").select("building_id", F.col("c.x").alias("lon"), F.col("c.y").alias("lat"))
+    points = _house_points(spark, data_dir).select("house_id", F.col("x").alias("lon"), F.col("y").alias("lat"))
+    found = nearest_points(centres, points, "building_id", "house_id")
+    houses = register_jobs.enrich_house_streets(spark, data_dir).join(register_jobs.house_number_sentinels(spark, data_dir), "house_id")
+    named = found.join(houses.select("house_id", "number", F.col("street_name").alias("street")), "house_id", "left")
+    return centres.select("building_id").join(named, "building_id", "left").select("building_id", "house_id", "number", "street", "metres")
+
+
 def with_interior_point(df: DataFrame, geometry: str, out: str) -> DataFrame:
     """Add ``out`` = ``struct<x,y>``: a point strictly inside the geometry's first part.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from addrforge.functions.geometry import degrees_to_dms, dms_to_degrees as dms_text_to_degrees
 from addrforge.functions.geometry import lonlat_to_mercator, mercator_to_pixels, wkt_point
+from addrforge.functions.projections import with_degrees
 from addrforge.functions.text import null_if_in, strip
 from addrforge.operators.cleaning import flatten_nested, pivot_designators
 from addrforge.operators.joins import snapshot_as_of
@@ -132,6 +133,20 @@ def enrich_house_streets(spark: SparkSession, data_dir: str) -> DataFrame:
         "house_id", "street_name", "type_en")
 
 
+def assemble_register(houses: DataFrame, streets: DataFrame) -> DataFrame:
+    """A flat address list from houses located in national grids: written as CSV with a header, and
+    returned as read back. ``houses`` has ``srs``, ``easting`` and ``northing`` beside the register's
+    columns; a house without them, or in an unknown grid, has no degrees but stays in the list."""
+    spark = houses.sparkSession
+    names = distinct_streets(streets).select("municipality_code", "street_code", F.col("name").alias("street"))
+    flat = with_degrees(houses, F.col("srs"), F.col("easting"), F.col("northing")).join(
+        names, ["municipality_code", "street_code"], "left").select(
+        "house_id", house_number("number_text").alias("number"), "street", F.col("place_name").alias("city"), "postcode", "lon", "lat")
+    out = scratch_dir(spark, "grid-register")
+    flat.write.csv(out, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return spark.read.schema(flat.schema).csv(out, header=True, escape='"', multiLine=True)
+
+
 def street_labels(streets: DataFrame) -> DataFrame:
     """English (name then type) and French (type then name) labels and the row's label."""
     english = F.concat_ws(" ", "name", "type_en")

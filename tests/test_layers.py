@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from addrforge.functions.projections import grid_to_lonlat
+from addrforge.functions.projections import with_degrees
 from addrforge.operators.layers import conform_layer, conform_value
 from addrforge.plans import access_jobs, conform_jobs, feature_jobs, layer_jobs
 from addrforge.sources.geojson import write_geojson_features
@@ -70,7 +70,7 @@ def test_tiles_add_up_at_every_zoom(spark):
 def test_grid_metres_to_degrees(spark):
     df = spark.createDataFrame([("EPSG:3826", 150000.0, 3000000.0), ("EPSG:25832", 500000.0, 0.0), ("EPSG:9999", 1.0, 2.0)],
                                "srs string, e double, n double")
-    rows = df.select(*grid_to_lonlat(F.col("srs"), F.col("e"), F.col("n"))).collect()
+    rows = with_degrees(df, F.col("srs"), F.col("e"), F.col("n")).select("lon", "lat").collect()
     assert tuple(rows[0]) == pytest.approx((119.9914332, 27.1107228), abs=5e-8)
     assert tuple(rows[1]) == pytest.approx((9, 0)) and tuple(rows[2]) == (None, None)
 

@@ -41,3 +41,20 @@ def test_dms_text_examples(spark):
     df = spark.createDataFrame([("23 30 0 S",), ("46 37 30 O",), ("10 0 0 N",), ("5 30 0 L",), ("bad",), (None,)], "t string")
     got = [r[0] for r in df.select(dms_to_degrees(F.col("t"))).collect()]
     assert got == [-23.5, -46.625, 10.0, 5.5, None, None]
+
+
+def test_national_grids_reach_their_control_points(spark):
+    from pyspark.sql import functions as F
+
+    from addrforge.functions.projections import with_degrees
+
+    points = [("EPSG:31256", -100000.0, 300000.0, 14.9964904, 47.8308516),
+              ("EPSG:27700", 651409.903, 313177.27, 1.7160520, 52.6579786),
+              ("EPSG:32633", 500000.0, 0.0, 15.0, 0.0), ("EPSG:32733", 500000.0, 10000000.0, 15.0, 0.0),
+              ("EPSG:25839", 500000.0, 0.0, None, None), ("EPSG:326x3", 1.0, 1.0, None, None), (None, 1.0, 1.0, None, None), ("EPSG:2193", None, 1.0, None, None)]
+    df = spark.createDataFrame(points, "srs string, e double, n double, x double, y double")
+    for r in with_degrees(df, F.col("srs"), F.col("e"), F.col("n")).collect():
+        if r.x is None:
+            assert (r.lon, r.lat) == (None, None)
+        else:
+            assert abs(r.lon - r.x) < 1e-7 and abs(r.lat - r.y) < 1e-7
