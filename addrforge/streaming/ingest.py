@@ -6,18 +6,20 @@ runs drain what is there and stop, like a batch job that remembers its progress.
 (checkpoint) and the output live under one folder per as-of time: a run for another as-of time
 starts afresh instead of mixing two versions of the world.
 
-Repeated records are dropped with Spark's stateful de-duplication, keyed by the record id: the
-state store keeps every id seen so far, partitioned by id hash across the cluster, so memory per
-task stays bounded however long the stream runs.
+Repeated records are dropped by their id: the state store keeps every id seen so far, partitioned by
+id hash across the cluster, so memory per task stays bounded however long the stream runs. Where the
+first delivery counts and later ones differ, a stateful operator picks it by file and row order.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from addrforge.operators import catalog as cat
 from addrforge.operators.conform import conform_features, conform_specs
@@ -75,8 +77,39 @@ def ingest_incremental(spark: SparkSession, delivered: str, manifests: DataFrame
     return output
 
 
+#: When a row was delivered, as text in that order: when its file arrived, the file, and the row's place there.
+DELIVERED = "_delivered"
+
+
+def with_delivery(stream: DataFrame) -> DataFrame:
+    """A stream of Parquet files with each row's delivery order."""
+    return stream.withColumn(DELIVERED, F.format_string(
+        "%020d %s %020d", F.unix_micros("_metadata.file_modification_time"), "_metadata.file_path", "_metadata.row_index"))
+
+
+class EarliestDelivery(StatefulProcessor):
+    """Passes on the earliest delivered row of each key, once, whatever else comes with it or later."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "seen boolean")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        if not self.seen.exists():
+            self.seen.update((True,))
+            yield min(rows, key=lambda row: row[DELIVERED])
+
+    def close(self) -> None:
+        pass
+
+
+def keep_earliest(stream: DataFrame, key: str) -> DataFrame:
+    """The earliest delivered row of each ``key``, across micro-batches and restarts, however many files
+    one micro-batch reads. Rows without a key are one. Only the keys seen are kept as state."""
+    rows = with_delivery(stream)
+    return rows.groupBy(key).transformWithState(EarliestDelivery(), rows.schema, "Append", "None").drop(DELIVERED)
+
+
 def stream_dedupe_enrich(stream: DataFrame, key: str, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Drop rows whose ``key`` was already seen in this or an earlier micro-batch (across
-    restarts too, through the checkpointed state), then enrich the rest with static lookups
-    through stream-static joins."""
-    return enrich(stream.dropDuplicates([key]))
+    """Drop rows whose ``key`` was delivered before, in this or an earlier micro-batch, then enrich the
+    rest with static lookups through stream-static joins."""
+    return enrich(keep_earliest(stream, key))
