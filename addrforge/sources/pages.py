@@ -23,12 +23,12 @@ def with_labeled_fields(pages: DataFrame, html: str = "html", out: str = "fields
     keeps its last value; pages without such rows give null."""
     rows = F.regexp_extract_all(F.col(html), F.lit(TABLE_ROW), 1)
     staged = pages.withColumn("_cells", F.transform(rows, lambda row: F.regexp_extract_all(row, F.lit(CELL), 1)))
-    pairs = F.transform(F.filter("_cells", lambda cells: F.size(cells) == 2), lambda cells: F.struct(
-        cell_text(cells[0]).alias("label"), cell_text(cells[1]).alias("value")))
-    staged = staged.withColumn("_pairs", pairs)
-    later = lambda i: F.slice("_pairs", i + 2, F.greatest(F.size("_pairs"), F.lit(0)))
-    last = F.filter("_pairs", lambda pair, i: ~F.exists(later(i), lambda other: other["label"] == pair["label"]))
-    return staged.withColumn(out, F.when(F.size("_pairs") > 0, F.map_from_entries(last))).drop("_cells", "_pairs")
+    pairs = F.transform(F.filter("_cells", lambda cells: F.size(cells) == 2), lambda cells, i: F.struct(
+        cell_text(cells[0]).alias("label"), i.alias("i"), cell_text(cells[1]).alias("value")))
+    staged = staged.withColumn("_pairs", F.array_sort(pairs))  # equal labels side by side, the last one last
+    last = F.filter("_pairs", lambda pair, i: ~F.get("_pairs", i + 1)["label"].eqNullSafe(pair["label"]))
+    entries = F.transform(last, lambda pair: F.struct(pair["label"], pair["value"]))
+    return staged.withColumn(out, F.when(F.size("_pairs") > 0, F.map_from_entries(entries))).drop("_cells", "_pairs")
 
 
 def first_line(text: Column) -> Column:

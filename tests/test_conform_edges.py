@@ -16,7 +16,8 @@ def test_regexp_joins_all_groups_and_takes_python_classes(spark):
 
 
 def test_coordinates_by_format_and_system(spark):
-    rows = [(None, "EPSG:4326", "POINT (3 4)", 3.0, 4.0), ("geojson", "EPSG:31256", "POINT (2500 341000)", None, None),
+    rows = [(None, "EPSG:4326", "POINT (3 4)", 3.0, 4.0), ("geojson", "EPSG:31256", "POINT (2500 341000)", 16.3657699, 48.2073986),
+            ("geojson", "EPSG:3359", "POINT (2500 341000)", None, None),
             ("geojson", "EPSG:3857", "POINT (0 0)", 0.0, 0.0), ("csv", None, None, 1.5, 2.5)]
     df = spark.createDataFrame(rows, "fmt string, srs string, wkt string, x double, y double").withColumn(
         "props", F.create_map(F.lit("X"), F.lit("1.5"), F.lit("Y"), F.lit("2.5")))
