@@ -17,6 +17,7 @@ from addrforge.functions.geometry import lonlat_to_mercator, mercator_to_pixels,
 from addrforge.functions.projections import with_degrees
 from addrforge.functions.text import null_if_in, strip
 from addrforge.operators.cleaning import flatten_nested, pivot_designators
+from addrforge.operators.hulls import convex_areas
 from addrforge.operators.joins import snapshot_as_of
 from addrforge.operators.windows import keep_first
 from addrforge.session import scratch_dir
@@ -147,6 +148,16 @@ def assemble_register(houses: DataFrame, streets: DataFrame) -> DataFrame:
     return spark.read.schema(flat.schema).csv(out, header=True, escape='"', multiLine=True)
 
 
+def postcode_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The convex area of each postcode's address points, with the numbers of its addresses and points."""
+    houses = read_table(spark, data_dir, "house_numbers").select("postcode", wkt_point("point_wkt").alias("p"))
+    counts = houses.groupBy("postcode").agg(F.count("*").alias("addresses"), F.count("p").alias("located"))
+    areas = convex_areas(houses.select("postcode", "p.x", "p.y"), "postcode").withColumnRenamed("postcode", "of")
+    none = F.array().cast("array<struct<x:double,y:double>>")
+    return counts.join(areas, F.col("postcode").eqNullSafe(F.col("of")), "left").select(
+        "postcode", "addresses", "located", F.coalesce("corners", none).alias("corners"), F.coalesce("area", F.lit(0.0)).alias("area"))
+
+
 def street_labels(streets: DataFrame) -> DataFrame:
     """English (name then type) and French (type then name) labels and the row's label."""
     english = F.concat_ws(" ", "name", "type_en")
