@@ -24,6 +24,19 @@ def test_archive_round_trip(spark):
         assert c.request.http_head.startswith("GET ")
 
 
+def test_every_page_is_a_capture(spark):
+    large = "x" * 2000
+    pages = [(None, "a", ""), (None, "b", ""), (1, "a", "s"), (1, "a", "s"), (None, "c", large), (4, "d", large), (4, "d", large), (3, "e", large), (3, "e", large)]
+    folder = shared_path(spark, "archive-test")
+    warc.write_archives(spark.createDataFrame([(*p, "own") for p in pages], "page_id long, url string, html string, digest string"), folder)
+    read = warc.assemble_captures(warc.read_records(spark, folder)).collect()
+    told = sorted((str((c.metadata or {}).get("page-id")), c.response.uri, c.response.type, c.payload_bytes, (c.refers_to or {}).get("page-id") or "") for c in read)
+    assert told == sorted((str(i), url, "revisit" if i == 3 else "response", len(html), "4" if i == 3 else "") for i, url, html in pages)
+    empty = shared_path(spark, "archive-test")
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), empty)
+    assert warc.assemble_captures(warc.read_records(spark, empty)).count() == 0
+
+
 #: Made-up turns, some of which read like marks of the template.
 TURNS = [
     (1, 0, "user", "hi"), (1, 1, "user", "there\n"), (1, 2, "assistant", "<next>\n</turn>\n\\</turn>"), (1, 3, "assistant", None),
