@@ -21,49 +21,96 @@ from addrforge.tables import read_table
 
 LEAST_COSINE = 0.98
 TREES = 3
-#: Vectors that the trees are fitted on at most; all vectors are then sorted into their leaves.
+#: Vectors that the trees are fitted on, about; all vectors are then sorted into their leaves.
 SAMPLE = 20_000
-#: Vectors of one label that a leaf should hold, and the most that one task compares with as many.
+#: Vectors that a leaf should hold at most, and the most that one task compares with as many.
 LEAF, BLOCK = 1_000, 2_048
-#: Overlap on either side of a cut, as a part of the greatest distance of near vectors.
-SPILL = 0.3
+#: Overlap on either side of a cut. The unit is how far near vectors typically lie apart along a
+#: random direction; about one such pair in 200 is parted by a cut, and each tree cuts elsewhere.
+SPILL = 0.75
+#: Drawn vectors that a part of the space needs to get cuts of its own, and the largest share of
+#: them that may lie in the overlap of a cut.
+LEAST_DRAWN, MOST_OVERLAP = 32, 0.4
 SEED = 11
 
 
 @dataclass
 class Tree:
-    """A cut: direction and place, then what lies below and above it. ``None`` is a leaf."""
-
-    direction: np.ndarray
-    cut: float
-    below: "Tree | None"
-    above: "Tree | None"
-
-
-def grow(sample: np.ndarray, leaves: float, random: np.random.Generator) -> Tree | None:
-    """A tree with about so many leaves, cut at the medians of a sample of unit vectors."""
-    if leaves < 2 or len(sample) < 16:
-        return None
-    direction = random.standard_normal(sample.shape[1])
-    direction /= np.linalg.norm(direction)
-    told = sample @ direction
-    cut = float(np.median(told))
-    if told.min() == told.max():
-        return None
-    return Tree(direction, cut, grow(sample[told <= cut], leaves / 2, random), grow(sample[told > cut], leaves / 2, random))
-
-
-def leaves_of(tree: Tree | None, unit: np.ndarray, spill: float) -> Iterator[tuple[int, np.ndarray]]:
-    """Each leaf's number with the rows of ``unit`` that lie in it, those near a cut in several."""
-    stack = [(tree, 1, np.arange(len(unit)))]
+    """Where to cut a part of the space along each direction, and what lies below and above its
+    first cut. Without these, both sides go on with the same places."""
+
+    cuts: np.ndarray
+    below: "Tree | None" = None
+    above: "Tree | None" = None
+
+
+def grow(told: np.ndarray, spill: float, level: int = 0) -> Tree:
+    """A tree fitted on drawn vectors, given by their places along one direction for each level.
+
+    Each cut lies where the fewest vectors are near it, within the middle of them. If too many are,
+    as in a clump of copies, that level has no cut (it lies at infinity)."""
+    places = np.quantile(told, np.linspace(0.35, 0.65, 7), axis=0)
+    near = np.stack([(np.abs(told - place) <= spill).mean(0) for place in places])
+    best = near.argmin(0)
+    every = np.arange(told.shape[1])
+    tree = Tree(np.where(near[best, every] <= MOST_OVERLAP, places[best, every], np.inf))
+    if level < told.shape[1]:
+        low = told[:, level] <= tree.cuts[level]
+        if min(low.sum(), (~low).sum()) >= LEAST_DRAWN:
+            tree.below, tree.above = grow(told[low], spill, level + 1), grow(told[~low], spill, level + 1)
+        elif low.all() and level + 1 < told.shape[1]:
+            tree.below = grow(told, spill, level + 1)
+    return tree
+
+
+def leaves_of(tree: Tree, told: np.ndarray, spill: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each leaf's number with the rows of ``told`` that lie in it, those near a cut in several."""
+    stack = [(tree, 0, 1, np.arange(len(told)))]
     while stack:
-        node, number, rows = stack.pop()
-        if node is None or not len(rows):
+        node, level, number, rows = stack.pop()
+        if level == told.shape[1] or not len(rows):
             yield number, rows
             continue
-        told = unit[rows] @ node.direction
-        stack.append((node.below, 2 * number, rows[told <= node.cut + spill]))
-        stack.append((node.above, 2 * number + 1, rows[told > node.cut - spill]))
+        place, cut = told[rows, level], node.cuts[level]
+        stack.append((node.below or node, level + 1, 2 * number, rows[place <= cut + spill]))
+        stack.append((node.above or node, level + 1, 2 * number + 1, rows[place > cut - spill]))
+
+
+class Forest:
+    """Trees for the unit vectors of one length: for each label that was drawn often enough its own,
+    and common ones for the others. ``share`` is the part of all vectors that was drawn."""
+
+    def __init__(self, drawn: np.ndarray, labels: pd.Series, share: float, least: float, trees: int, leaf: int, seed: int):
+        self.spill = SPILL * np.sqrt((2 - 2 * least) / drawn.shape[1])
+        often = {label: rows for label, rows in labels.groupby(labels).indices.items() if len(rows) >= LEAST_DRAWN}
+        levels = {label: levels_for(len(rows) / share, leaf) for label, rows in often.items()}
+        rare = levels_for(LEAST_DRAWN / share, leaf)
+        random = np.random.default_rng(seed)
+        self.directions = random.standard_normal((trees, max([rare, *levels.values()]), drawn.shape[1]))
+        self.directions /= np.linalg.norm(self.directions, axis=2, keepdims=True)
+        self.common = self.fit(drawn, rare)
+        self.own = {label: self.fit(drawn[rows], levels[label]) for label, rows in often.items()}
+
+    def fit(self, drawn: np.ndarray, levels: int) -> tuple[int, list[Tree]]:
+        return levels, [grow(drawn @ d[:levels].T, self.spill) for d in self.directions] if levels else []
+
+    def leaves(self, unit: np.ndarray, label: object) -> list[list[int]]:
+        """For each vector of a label the sorted numbers of its leaves in all trees."""
+        levels, trees = self.own.get(label, self.common)
+        if not trees:
+            return [[0]] * len(unit)
+        found: list[list[int]] = [[] for _ in range(len(unit))]
+        for i, tree in enumerate(trees):
+            for number, rows in leaves_of(tree, unit @ self.directions[i, :levels].T, self.spill):
+                for row in rows:
+                    found[row].append(i << 48 | number)
+        return [sorted(x) for x in found]
+
+
+def levels_for(vectors: float, leaf: int) -> int:
+    """How often to cut so many vectors. Leaves grow with the root of their number up to ``leaf``,
+    so that small labels are divided as well."""
+    return max(0, round(1.2 * np.log2(vectors / min(leaf, 4 * np.sqrt(vectors)))))
 
 
 def units(vectors: pd.Series) -> np.ndarray:
@@ -128,27 +175,19 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE, tree
         F.min("vec_id").alias("node"), F.count("*").alias("copies")).withColumnRenamed("embedding", "vector"), "vectors")
 
     sizes = nodes.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n")).collect()
-    most = {r["size"]: r["n"] for r in sizes}  # a row for each length of vector
-    random = np.random.default_rng(seed)
-    forest: dict[int, list[Tree | None]] = {}
-    labels = max(1, nodes.select(F.approx_count_distinct("label")).first()[0]) if most else 1
-    for size, n in most.items():
-        drawn = nodes.filter(F.size("vector") == size).orderBy(F.xxhash64("node", F.lit(seed))).limit(sample).select("vector").toPandas()
-        unit = units(drawn["vector"])
-        forest[size] = [grow(unit, n / labels / leaf, random) for _ in range(trees)]
-    # near vectors are at most this far apart, on a random direction by the root of their length less
-    reach = np.sqrt(2 - 2 * least)
+    forests: dict[int, Forest] = {}
+    for size, n in sizes:  # a row for each length of vector
+        share = min(1.0, sample / n)
+        chance = F.pmod(F.xxhash64("node", "label", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+        drawn = nodes.filter((F.size("vector") == size) & (chance < share)).select("vector", "label").toPandas()
+        if len(drawn):
+            forests[size] = Forest(units(drawn["vector"]), drawn["label"], share, least, trees, leaf, seed)
 
     def place(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            for size, some in part.groupby(part["vector"].map(len)):
-                unit = units(some["vector"])
-                own = [[] for _ in range(len(some))]
-                for i, tree in enumerate(forest[size]):
-                    for number, at in leaves_of(tree, unit, SPILL * reach):
-                        for row in at:
-                            own[row].append(i << 32 | number)
-                yield some.assign(leaves=[sorted(x) for x in own])
+            for (size, label), some in part.groupby([part["vector"].map(len), "label"]):
+                forest = forests.get(size)
+                yield some.assign(leaves=forest.leaves(units(some["vector"]), label) if forest else [[0]] * len(some))
 
     with_leaves = StructType([*nodes.schema.fields, StructField("leaves", ArrayType(LongType()))])
     placed = saved(nodes.mapInPandas(place, with_leaves), "vector-leaves")

@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from addrforge.llm.components import connected_components
 from addrforge.llm.simhash import keep_one_per_group, near_pairs, simhash, simhash_groups
-from addrforge.llm.vectors import near_duplicate_vectors
+from addrforge.llm.vectors import Forest, near_duplicate_vectors
 
 
 def groups_of(n, linked):
@@ -79,3 +80,24 @@ def test_vectors_link_like_brute_force(spark, leaf):
     assert [found[i].n_links for i in range(len(rows))] == near.sum(1).tolist()
     assert [found[i].component_id for i in range(len(rows))] == groups_of(len(rows), np.argwhere(near).tolist())
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 906))
+
+
+def test_forest_with_few_trees_finds_nearly_all_links(spark):
+    """Labels of very different sizes, a clump of near copies, and a sample that misses most rows."""
+    r = np.random.default_rng(8)
+    base = r.standard_normal((1_500, 32))
+    vectors = np.concatenate([base, base[:1_000] + 0.08 * r.standard_normal((1_000, 32)), base[0] + 0.05 * r.standard_normal((300, 32))])
+    labels = np.array([*(["hot"] * 1_200 + ["b", "c", "d"] * 100), *(["hot"] * 1_000), *(["hot"] * 300)])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.98) & (labels[:, None] == labels[None, :])
+    np.fill_diagonal(near, False)
+    forest = Forest(unit[::5], pd.Series(labels[::5]), 0.2, 0.98, trees=3, leaf=100, seed=1)
+    leaves = forest.leaves(unit[labels == "hot"], "hot")
+    assert max(np.unique([x for own in leaves for x in own], return_counts=True)[1]) < (labels == "hot").sum() / 2
+    rows = [(i, v.tolist(), str(label), 7) for i, (v, label) in enumerate(zip(vectors, labels))]
+    schema = "vec_id long, embedding array<double>, label string, leaf int"
+    found = near_duplicate_vectors(spark.createDataFrame(rows, schema), leaf=100, sample=500).collect()
+    links = {x.vec_id: x.n_links for x in found}
+    assert all(links[i] <= n for i, n in enumerate(near.sum(1)))  # none below the least cosine, none twice
+    assert sum(links.values()) >= 0.99 * near.sum()
+    assert near_duplicate_vectors(spark.createDataFrame([], schema)).count() == 0
