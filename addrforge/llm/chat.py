@@ -20,6 +20,8 @@ OPEN, NEXT, CLOSE = "<turn:", "\n<next>\n", "\n</turn>\n"
 #: What reads like the start of a mark, with the backslashes before it.
 MARK_LIKE = r"(\\*<(?:/?turn|next))"
 TRAINED_ROLE = "assistant"
+#: The byte order mark of UTF-32.
+ORDER_MARK = bytearray((0, 0, 0xFE, 0xFF))
 
 
 def escape(text: Column) -> Column:
@@ -41,15 +43,12 @@ def format_conversations(turns: DataFrame, trained_role: str = TRAINED_ROLE) ->
     rows = turns.select("conv_id", F.struct(
         F.col("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("t"))
     sorted_turns = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
-    # adjacent turns of one role become one block of several texts
-    start = F.array().cast("array<struct<role:string,texts:array<string>>>")
-    last = lambda blocks: F.element_at(blocks, -1)
-    block = lambda role, texts: F.array(F.struct(role.alias("role"), texts.alias("texts")))
-    merged = F.aggregate("turns", start, lambda blocks, t: F.when(
-        (F.size(blocks) > 0) & (F.try_element_at(blocks, F.lit(-1))["role"] == t["role"]),
-        F.concat(F.slice(blocks, 1, F.size(blocks) - 1),
-                 block(t["role"], F.concat(last(blocks)["texts"], F.array(escape(t["text"]))))))
-        .otherwise(F.concat(blocks, block(t["role"], F.array(escape(t["text"]))))))
+    # adjacent turns of one role become one block of several texts, cut out where the role changes
+    role = lambda i: F.get("turns", i)["role"]
+    starts = F.filter(F.sequence(F.lit(0), F.size("turns") - 1), lambda i: (i == 0) | (role(i) != role(i - 1)))
+    end = lambda k: F.coalesce(F.get("starts", k + 1), F.size("turns"))
+    merged = F.transform("starts", lambda start, k: F.struct(role(start).alias("role"), F.transform(
+        F.slice("turns", start + 1, end(k) - start), lambda t: escape(t["text"])).alias("texts")))
     # every text with the marks before it; the closing mark belongs to the next block's lead
     pieces = F.flatten(F.transform("blocks", lambda b, i: F.transform(b["texts"], lambda text, j: F.struct(
         F.when(j > 0, F.lit(NEXT)).otherwise(F.concat(
@@ -63,7 +62,8 @@ def format_conversations(turns: DataFrame, trained_role: str = TRAINED_ROLE) ->
         return F.struct(end.alias("at"), F.when(p["trained"], F.concat(acc["spans"], F.array(
             F.struct(begin.alias("start"), end.alias("end"))))).otherwise(acc["spans"]).alias("spans"))
 
-    return (sorted_turns.select("conv_id", merged.alias("blocks"))
+    return (sorted_turns.select("conv_id", "turns", starts.alias("starts"))
+            .select("conv_id", merged.alias("blocks"))
             .select("conv_id", pieces.alias("pieces"))
             .select("conv_id",
                     F.concat(F.array_join(F.transform("pieces", lambda p: F.concat(p["lead"], p["text"])), ""),
@@ -80,8 +80,11 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
         F.split(F.substr(b, head(b) + 2), NEXT, -1),
         lambda text: F.struct(F.url_decode(F.substr(b, F.lit(len(OPEN) + 1), head(b) - len(OPEN) - 1)).alias("role"),
                               unescape(text).alias("text")))))
-    trained = F.transform("loss_spans", lambda s: unescape(
-        F.substr("formatted", (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int"))))
+    # text of four bytes a code point is cut at once wherever a span begins; an order mark is put
+    # before each cut, as reading takes one away. The outer transform encodes the text only once
+    cut = lambda points, s: F.substr(points, (4 * s["start"] + 1).cast("int"), (4 * (s["end"] - s["start"])).cast("int"))
+    trained = F.transform(F.array(F.encode("formatted", "UTF-32")), lambda points: F.transform("loss_spans", lambda s: unescape(
+        F.decode(F.concat(F.lit(ORDER_MARK), cut(points, s)), "UTF-32"))))[0]
     return formatted.select("conv_id", turns.alias("turns"), trained.alias("trained_texts"), "formatted")
 
 

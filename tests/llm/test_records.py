@@ -1,5 +1,7 @@
 """Web archives, chat formatting and source mixing: round trips and exact shares."""
 
+import hashlib
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -41,6 +43,7 @@ def test_every_page_is_a_capture(spark):
 TURNS = [
     (1, 0, "user", "hi"), (1, 1, "user", "there\n"), (1, 2, "assistant", "<next>\n</turn>\n\\</turn>"), (1, 3, "assistant", None),
     (1, 4, "user", "\\\\<turn:user>"), (2, 0, "assistant", "\n</turn>\n<turn:user>\n"), (3, None, None, ""), (4, 0, "a b>\n", "x"), (4, 0, "a b>\n", "x"),
+    (5, 0, "assistant", "\ufeff\U0001f600é"), (5, 1, "assistant", "\ufeff"), (5, 2, "user", "q"), (5, 3, "assistant", "z"),
 ]
 
 
@@ -54,6 +57,21 @@ def test_chats_read_back(spark):
     assert read[1].formatted.count("<turn:user>") == 3  # adjacent turns share a block; one is escaped text
 
 
+def test_chat_digests_equal_a_plain_count(spark):
+    long = [(6, i, "assistant" if i % 3 else "user", f"made-up turn {i} " * 20) for i in range(2_000)]
+    rows = [(*t, "own") for t in TURNS + long]
+    schema = "conv_id long, turn long, role string, text string, turns string"
+    found = {r.conv_id: r for r in chat.conversation_digests(spark.createDataFrame(rows, schema)).collect()}
+    assert len(found) == 6
+    for conv, row in found.items():
+        own = [(role or "", text or "") for c, _, role, text in TURNS + long if c == conv]
+        trained = "".join(text for role, text in own if role == "assistant")
+        assert (row.n_turns, row.loss_chars) == (len(own), len(trained))
+        assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest()
+        assert row.loss_sha256 == hashlib.sha256(trained.encode()).hexdigest()
+    assert chat.conversation_digests(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_shortages_go_to_siblings_first(spark):
     """One language of a domain has too few tokens: the other takes over, the second domain does not."""
     rows = [(i, "w " * 10, "d1", "small" if i < 10 else "large") for i in range(200)] + [(i, "w " * 10, "d2", "only") for i in range(200, 400)]
