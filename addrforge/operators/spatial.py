@@ -48,17 +48,10 @@ def prepare_polygons(polygons: DataFrame, geometry: str, cell: float) -> DataFra
     return staged.withColumn("_level", level.otherwise(F.lit(MAX_LEVELS - 1)))
 
 
-def _cell_rows(df: DataFrame, cell: float, levels: list[int], box: str = "_box", level_col: str | None = "_level") -> DataFrame:
-    """Explode each row into the cells its box covers (at its own level, or at every level in
-    ``levels`` when ``level_col`` is None)."""
+def _cell_rows(df: DataFrame, cell: float) -> DataFrame:
+    """Explode each row into the cells that its box covers at the grid level ``_cl``."""
     size = F.lit(cell) * F.pow(F.lit(float(LEVEL_FACTOR)), F.col("_cl"))
-    if level_col is None:
-        df = df.withColumn("_cl", F.explode(F.array(*[F.lit(k) for k in levels])))
-    else:
-        df = df.withColumn("_cl", F.col(level_col))
-    b = F.col(box)
-    x0, x1 = F.floor(b["x_min"] / size), F.floor(b["x_max"] / size)
-    y0, y1 = F.floor(b["y_min"] / size), F.floor(b["y_max"] / size)
+    x0, x1, y0, y1, _ = _cells_at(F.col("_box"), size)
     return (df.withColumn("_cx", F.explode(F.sequence(x0, x1)))
               .withColumn("_cy", F.explode(F.sequence(y0, y1))))
 
@@ -76,7 +69,7 @@ def points_in_polygons(points: DataFrame, x: str, y: str, polygons: DataFrame, g
     cell = cell or grid_cell_size(polygons, geometry)
     prepared = prepare_polygons(polygons, geometry, cell)
     levels = used_levels(prepared)
-    poly_cells = _cell_rows(prepared, cell, levels).drop(geometry)
+    poly_cells = _cell_rows(prepared.withColumn("_cl", F.col("_level")), cell).drop(geometry)
     pts = points.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
     pts = pts.withColumn("_cl", F.explode(F.array(*[F.lit(k) for k in levels])))
     size = F.lit(cell) * F.pow(F.lit(float(LEVEL_FACTOR)), F.col("_cl"))
@@ -91,16 +84,28 @@ def points_in_polygons(points: DataFrame, x: str, y: str, polygons: DataFrame, g
 def polygons_intersecting(left: DataFrame, left_geometry: str, right: DataFrame, right_geometry: str,
                           cell: float | None = None) -> DataFrame:
     """Inner spatial join of polygons that share any point (overlap, touching edges or
-    corners, containment). Each pair appears once: candidates meeting in several cells are
-    kept only in the cell holding the lower-left corner of their boxes' intersection."""
+    corners, containment).
+
+    Polygons of both sides stand in a few cells at the grid level of their own size, and in the
+    parent cells at every coarser level that the other side uses. A pair meets at the coarser of
+    its two levels, so a country among parcels costs a few rows for each parcel, on either side.
+    Candidates that meet in several cells are kept only in the cell holding the lower-left corner
+    of their boxes' intersection, so each pair appears once."""
     cell = cell or grid_cell_size(right, right_geometry)
-    r = prepare_polygons(right, right_geometry, cell)
-    levels = used_levels(r)
-    r_cells = _cell_rows(r, cell, levels).drop(right_geometry).withColumnRenamed("_box", "_rbox") \
-        .withColumnRenamed("_edges", "_redges").drop("_level")
-    lft = left.withColumn("_lbox", bbox(F.col(left_geometry))).withColumn("_ledges", geometry_edges(F.col(left_geometry)))
-    l_cells = _cell_rows(lft, cell, levels, box="_lbox", level_col=None).drop(left_geometry)
-    cand = l_cells.join(r_cells, ["_cl", "_cx", "_cy"], "inner")
+    lft, rgt = prepare_polygons(left, left_geometry, cell), prepare_polygons(right, right_geometry, cell)
+    # parent cells never meet parent cells: those of the left meet only polygons at home there ("_up")
+    own, up = F.array(F.struct(F.col("_level").alias("_cl"), F.lit(False).alias("_up"))), lambda levels: F.transform(
+        F.filter(F.array(*[F.lit(k) for k in levels]).cast("array<int>"), lambda k: k > F.col("_level")),
+        lambda k: F.struct(k.alias("_cl"), F.lit(True).alias("_up")))
+    at_home = F.array(*[F.struct(F.col("_level").alias("_cl"), F.lit(x).alias("_up")) for x in (False, True)])
+    below = F.transform(up(used_levels(lft)), lambda p: F.struct(p["_cl"].alias("_cl"), F.lit(False).alias("_up")))
+
+    def cells(polygons: DataFrame, geometry: str, places: Column, side: str) -> DataFrame:
+        rows = polygons.withColumn("_at", F.explode(places)).withColumns({"_cl": F.col("_at._cl"), "_up": F.col("_at._up")})
+        return _cell_rows(rows, cell).drop(geometry, "_at", "_level").withColumnsRenamed({"_box": f"_{side}box", "_edges": f"_{side}edges"})
+
+    cand = cells(lft, left_geometry, F.concat(own, up(used_levels(rgt))), "l").join(
+        cells(rgt, right_geometry, F.concat(at_home, below), "r"), ["_up", "_cl", "_cx", "_cy"])
     lb, rb = F.col("_lbox"), F.col("_rbox")
     boxes_meet = (lb["x_min"] <= rb["x_max"]) & (rb["x_min"] <= lb["x_max"]) & \
                  (lb["y_min"] <= rb["y_max"]) & (rb["y_min"] <= lb["y_max"])
@@ -109,4 +114,4 @@ def polygons_intersecting(left: DataFrame, left_geometry: str, right: DataFrame,
     iy = F.greatest(lb["y_min"], rb["y_min"])
     owner = (F.floor(ix / size) == F.col("_cx")) & (F.floor(iy / size) == F.col("_cy"))
     hits = cand.filter(boxes_meet & owner).filter(polygons_intersect(F.col("_ledges"), F.col("_redges")))
-    return hits.drop("_cl", "_cx", "_cy", "_lbox", "_rbox", "_ledges", "_redges")
+    return hits.drop("_up", "_cl", "_cx", "_cy", "_lbox", "_rbox", "_ledges", "_redges")
