@@ -18,8 +18,9 @@ from addrforge.tables import read_table
 
 #: Lines in the sliding window, and the blank lines that part passages.
 WINDOW = 3
-#: A passage is a menu if no window in it has so many characters, and more than this part are links.
-LEAST_PEAK, MOST_LINKS = 60, 0.7
+#: A passage is a menu if no window in it has so many characters, and it holds at least so many
+#: links that make up more than this part of it. A single link is a sentence of its own.
+LEAST_PEAK, MENU_LINKS, MENU_PART = 60, 2, 0.7
 
 #: Elements whose content is no text of the page.
 HIDDEN = "script style noscript template svg math iframe object video audio canvas title select textarea button"
@@ -163,32 +164,35 @@ def read_elements(page: str) -> tuple[list, int, int]:
     return items, stack[0].length, in_articles
 
 
-def text_lines(page: str) -> tuple[list[str], list[int]]:
+def text_lines(page: str) -> tuple[list[str], list[int], list[int]]:
     """The page without markup: one line for each block of text, and blank lines where something
     other than content was, or where an article begins or ends. Also how many characters of each
-    line are links outside articles and headings.
+    line are links outside articles and headings, and how many links these are.
 
     An element that looks aside but holds most of the page's text is content, unless it stands
     beside an article. An article inside something aside is content, and so is what follows it, as
     an end tag may be missing."""
     lines: list[str] = []
     linked: list[int] = []
+    counts: list[int] = []
     current: list[str] = []
     items, length, in_articles = read_elements(page)
     opened: list[Element] = []
-    articles, skipped, links, headings, in_links = 0, None, 0, 0, 0
+    articles, skipped, links, headings, in_links, anchors = 0, None, 0, 0, 0, 0
 
     def end_line(blank: bool = False) -> None:
-        nonlocal in_links
+        nonlocal in_links, anchors
         text = " ".join(html.unescape("".join(current)).split())
         current.clear()
         if text:
             lines.append(text)
             linked.append(in_links)
-        in_links = 0
+            counts.append(anchors)
+        in_links = anchors = 0
         if blank and not articles:
             lines.extend([""] * WINDOW)
             linked.extend([0] * WINDOW)
+            counts.extend([0] * WINDOW)
 
     for item in items:
         if item is END:
@@ -225,6 +229,7 @@ def text_lines(page: str) -> tuple[list[str], list[int]]:
                 end_line()
             elif item.name in ("td", "th"):
                 current.append(" ")
+            anchors += item.name == "a"
         elif not skipped:
             if item is LINE:
                 end_line()
@@ -233,16 +238,16 @@ def text_lines(page: str) -> tuple[list[str], list[int]]:
                 if links and not headings and not articles:
                     in_links += len(item.strip())
     end_line()
-    return lines, linked
+    return lines, linked, counts
 
 
 def main_text(page: str | None) -> str:
     """The main text of a whole page, one line for each block; empty if there is none.
 
     The window at a line sums the text of that line and the next ones. A passage surges at a line
-    with text after blank ones and dives where the whole window is blank. Sparse passages of little
-    but links are left out, unless there is nothing else."""
-    lines, linked = text_lines(page or "")
+    with text after blank ones and dives where the whole window is blank. Sparse passages of
+    several links and little else are left out, unless there is nothing else."""
+    lines, linked, links = text_lines(page or "")
     lengths = [len(line) for line in lines] + [0] * WINDOW
     passages, start, peak = [], None, 0
     for i in range(len(lines) + 1):
@@ -254,7 +259,8 @@ def main_text(page: str | None) -> str:
             if not window:
                 passages.append((peak, start, i))
                 start = None
-    content = [(a, b) for peak, a, b in passages if peak >= LEAST_PEAK or sum(linked[a:b]) <= MOST_LINKS * sum(lengths[a:b])]
+    content = [(a, b) for peak, a, b in passages if peak >= LEAST_PEAK or sum(links[a:b]) < MENU_LINKS
+               or sum(linked[a:b]) <= MENU_PART * sum(lengths[a:b])]
     return "\n".join(line for a, b in content or [p[1:] for p in passages] for line in lines[a:b] if line)
 
 

@@ -67,6 +67,18 @@ def test_fingerprints_tell_edits_from_other_texts():
     assert fingerprints.digest(None) == fingerprints.digest("") and fingerprints.likeness(*[fingerprints.digest("")] * 2) == 1
 
 
+def test_main_text_keeps_single_links_but_no_menus(spark):
+    story = "A passage that says enough to count as the text of a page of its own."
+    page = (f'<p>{story}</p><div class="ad">Buy</div><p><a href="/r">Read the full report here</a></p><div class="ad">Buy</div>'
+            '<div><a href="/">Home</a> <a href="/n">News</a></div>')
+    rows = [(1, page, "old"), (1, page, "old"), (None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    found = main_text.extract_main_text(pages)
+    assert found.columns == ["page_id", "text"]
+    assert sorted((r.page_id or 0, r.text) for r in found.collect()) == [(0, "")] + [(1, f"{story}\nRead the full report here")] * 2
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_main_text_leaves_out_what_is_no_article():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a>Home</a></nav>
     <div class="cookie-notice">We use cookies</div><article><h1>Head &amp; line</h1><p>First <b>bo</b>ld&nbsp; text.<p>Of.
