@@ -8,7 +8,7 @@ starts afresh instead of mixing two versions of the world.
 
 Repeated records are dropped by their id: the state store keeps every id seen so far, partitioned by
 id hash across the cluster, so memory per task stays bounded however long the stream runs. Where the
-first delivery counts and later ones differ, a stateful operator picks it by file and row order.
+first delivery counts and later ones differ, each micro-batch picks it by file and row order beforehand.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from addrforge.operators import catalog as cat
 from addrforge.operators.conform import conform_features, conform_specs
@@ -87,26 +87,32 @@ def with_delivery(stream: DataFrame) -> DataFrame:
         "%020d %s %020d", F.unix_micros("_metadata.file_modification_time"), "_metadata.file_path", "_metadata.row_index"))
 
 
-class EarliestDelivery(StatefulProcessor):
-    """Passes on the earliest delivered row of each key, once, whatever else comes with it or later."""
+def earliest_rows(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The earliest delivered row of each key among ``batches``. Later rows are let go whenever as many
+    new rows as kept ones have come, so memory follows the keys and not their repeats."""
+    def reduced(tables: list[pa.Table]) -> pa.Table:
+        rows = pa.concat_tables(tables).sort_by(DELIVERED)
+        places = pa.table({"key": rows[key], "place": pa.array(range(rows.num_rows), pa.int64())})
+        return rows.take(places.group_by("key").aggregate([("place", "min")])["place_min"])
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "seen boolean")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        if not self.seen.exists():
-            self.seen.update((True,))
-            yield min(rows, key=lambda row: row[DELIVERED])
-
-    def close(self) -> None:
-        pass
+    tables, kept, new = [], 0, 0
+    for batch in batches:
+        tables.append(pa.Table.from_batches([batch]))
+        new += batch.num_rows
+        if new > max(kept, 50_000):
+            tables = [reduced(tables)]
+            kept, new = tables[0].num_rows, 0
+    if tables:
+        yield from reduced(tables).to_batches(max_chunksize=10_000)
 
 
 def keep_earliest(stream: DataFrame, key: str) -> DataFrame:
     """The earliest delivered row of each ``key``, across micro-batches and restarts, however many files
-    one micro-batch reads. Rows without a key are one. Only the keys seen are kept as state."""
+    one micro-batch reads. Rows without a key are one. Each micro-batch is first cut to one row a key;
+    Spark's own de-duplication then drops the keys of earlier ones, with only those keys as state."""
     rows = with_delivery(stream)
-    return rows.groupBy(key).transformWithState(EarliestDelivery(), rows.schema, "Append", "None").drop(DELIVERED)
+    first = rows.repartition(key).mapInArrow(lambda batches: earliest_rows(batches, key), rows.schema)
+    return first.dropDuplicates([key]).drop(DELIVERED)
 
 
 def stream_dedupe_enrich(stream: DataFrame, key: str, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
